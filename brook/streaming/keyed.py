@@ -1,0 +1,94 @@
+"""Keyed state jobs with ``applyInPandasWithState``.
+
+Each key's state is a fixed-size row, so state grows with the number of keys
+only.  Rows reach the state function unsorted and in chunks; they are
+concatenated, sorted by ``seq`` and rows at or below the last ``seq`` seen
+are skipped, which drops redelivered copies across micro-batches.  The
+arithmetic is vectorized with NumPy over the key's rows of the batch.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+
+def _fresh_rows(pdfs, state_last_seq):
+    rows = pd.concat(list(pdfs), ignore_index=True)
+    rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
+    if state_last_seq is not None:
+        rows = rows[rows["seq"] > state_last_seq]
+    return rows
+
+
+BATCH_STATE = "open_count long, open_sum long, batch_no long, last_seq long"
+BATCH_OUT = "counter_key long, batch_no long, last_seq long, value_sum long"
+
+
+def _batch_sums(size: int):
+    def fn(key, pdfs, state):
+        if state.exists:
+            n, total, batch_no, last_seq = state.get
+        else:
+            n, total, batch_no, last_seq = 0, 0, 0, None
+        rows = _fresh_rows(pdfs, last_seq)
+        if len(rows) == 0:
+            return
+        vals = rows["value"].to_numpy(dtype=np.int64)
+        seqs = rows["seq"].to_numpy(dtype=np.int64)
+        running = total + np.cumsum(vals)
+        pos = n + np.arange(1, len(vals) + 1)
+        ends = np.nonzero(pos % size == 0)[0]
+        sums = np.diff(np.concatenate([[0], running[ends]]))
+        out = pd.DataFrame({"counter_key": key[0], "batch_no": batch_no + np.arange(1, len(ends) + 1),
+                            "last_seq": seqs[ends], "value_sum": sums})
+        done = running[ends[-1]] if len(ends) else 0
+        state.update((int((n + len(vals)) % size), int(running[-1] - done), int(batch_no + len(ends)),
+                      int(seqs[-1])))
+        yield out
+    return fn
+
+
+def count_batch_sum_stream(values: DataFrame, size: int = 10) -> DataFrame:
+    """Per counter key, the sum of every ``size`` values in seq order, then reset.
+
+    State per key: the open group's count and sum, the batch number and the
+    last seq.  Output rows are final, so the query runs in append mode.
+    """
+    return (values.select("counter_key", "seq", "value")
+            .groupBy("counter_key")
+            .applyInPandasWithState(_batch_sums(size), BATCH_OUT, BATCH_STATE, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+AVG_STATE = "profit_sum long, profit_count long, last_seq long"
+AVG_OUT = "seq long, month string, avg_profit double"
+
+
+def _running_avg(key, pdfs, state):
+    if state.exists:
+        total, count, last_seq = state.get
+    else:
+        total, count, last_seq = 0, 0, None
+    rows = _fresh_rows(pdfs, last_seq)
+    if len(rows) == 0:
+        return
+    profit = rows["profit"]
+    has = profit.notna().to_numpy()
+    vals = np.where(has, profit.fillna(0).to_numpy(dtype=np.float64), 0).astype(np.int64)
+    sums = total + np.cumsum(vals)
+    counts = count + np.cumsum(has.astype(np.int64))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        avg = np.where(counts > 0, sums.astype(np.float64) / np.maximum(counts, 1), np.nan)
+    state.update((int(sums[-1]), int(counts[-1]), int(rows["seq"].iloc[-1])))
+    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "month": key[0], "avg_profit": avg})
+
+
+def running_avg_stream(sales: DataFrame) -> DataFrame:
+    """Running average profit per month label; one accumulator per key in state."""
+    return (sales.select("month", "seq", "profit")
+            .groupBy("month")
+            .applyInPandasWithState(_running_avg, AVG_OUT, AVG_STATE, "append", GroupStateTimeout.NoTimeout))

@@ -120,13 +120,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def stream_path(path: str) -> str:
+    """The file stream source lists folders; a single stored file is read
+    through a one-name glob of its folder."""
+    if path.rstrip("/").endswith(".parquet"):
+        head, _, tail = path.rstrip("/").rpartition("/")
+        return f"{head}/{{{tail}}}"
+    return path
+
+
 def read_stream_table(spark: SparkSession, path: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder (or file) of Parquet parts of a stored feed as a stream."""
+    """Read a folder (or one file) of Parquet parts of a stored feed as a stream."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(stream_path(path))
 
 
 def once_per_delivery(df: DataFrame, name: str) -> DataFrame:
