@@ -16,25 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
-def _fresh_rows(pdfs, state_last_seq):
-    rows = pd.concat(list(pdfs), ignore_index=True)
-    rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
-    if state_last_seq is not None:
-        rows = rows[rows["seq"] > state_last_seq]
-    return rows
-
-
 BATCH_STATE = "open_count long, open_sum long, batch_no long, last_seq long"
 BATCH_OUT = "counter_key long, batch_no long, last_seq long, value_sum long"
 
 
 def _batch_sums(size: int):
+    def fresh_rows(pdfs, state_last_seq):
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
+        if state_last_seq is not None:
+            rows = rows[rows["seq"] > state_last_seq]
+        return rows
+
     def fn(key, pdfs, state):
         if state.exists:
             n, total, batch_no, last_seq = state.get
         else:
             n, total, batch_no, last_seq = 0, 0, 0, None
-        rows = _fresh_rows(pdfs, last_seq)
+        rows = fresh_rows(pdfs, last_seq)
         if len(rows) == 0:
             return
         vals = rows["value"].to_numpy(dtype=np.int64)
@@ -68,27 +67,31 @@ AVG_STATE = "profit_sum long, profit_count long, last_seq long"
 AVG_OUT = "seq long, month string, avg_profit double"
 
 
-def _running_avg(key, pdfs, state):
-    if state.exists:
-        total, count, last_seq = state.get
-    else:
-        total, count, last_seq = 0, 0, None
-    rows = _fresh_rows(pdfs, last_seq)
-    if len(rows) == 0:
-        return
-    profit = rows["profit"]
-    has = profit.notna().to_numpy()
-    vals = np.where(has, profit.fillna(0).to_numpy(dtype=np.float64), 0).astype(np.int64)
-    sums = total + np.cumsum(vals)
-    counts = count + np.cumsum(has.astype(np.int64))
-    with np.errstate(divide="ignore", invalid="ignore"):
-        avg = np.where(counts > 0, sums.astype(np.float64) / np.maximum(counts, 1), np.nan)
-    state.update((int(sums[-1]), int(counts[-1]), int(rows["seq"].iloc[-1])))
-    yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "month": key[0], "avg_profit": avg})
+def _running_avg():
+    def fn(key, pdfs, state):
+        if state.exists:
+            total, count, last_seq = state.get
+        else:
+            total, count, last_seq = 0, 0, None
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
+        if last_seq is not None:
+            rows = rows[rows["seq"] > last_seq]
+        if len(rows) == 0:
+            return
+        profit = rows["profit"]
+        has = profit.notna().to_numpy()
+        vals = np.where(has, profit.fillna(0).to_numpy(dtype=np.float64), 0).astype(np.int64)
+        sums = total + np.cumsum(vals)
+        counts = count + np.cumsum(has.astype(np.int64))
+        avg = pd.Series(sums.astype(np.float64) / np.maximum(counts, 1)).where(counts > 0, None)
+        state.update((int(sums[-1]), int(counts[-1]), int(rows["seq"].iloc[-1])))
+        yield pd.DataFrame({"seq": rows["seq"].to_numpy(), "month": key[0], "avg_profit": avg})
+    return fn
 
 
 def running_avg_stream(sales: DataFrame) -> DataFrame:
     """Running average profit per month label; one accumulator per key in state."""
     return (sales.select("month", "seq", "profit")
             .groupBy("month")
-            .applyInPandasWithState(_running_avg, AVG_OUT, AVG_STATE, "append", GroupStateTimeout.NoTimeout))
+            .applyInPandasWithState(_running_avg(), AVG_OUT, AVG_STATE, "append", GroupStateTimeout.NoTimeout))
