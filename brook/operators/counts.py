@@ -14,13 +14,13 @@ from brook.operators.running import Measure, running_aggregate
 
 
 def with_row_number(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                    name: str = "rn") -> DataFrame:
+                    name: str = "rn", dedupe_on: list[str] | None = None) -> DataFrame:
     """Add the 1-based position of each row within its key."""
-    return running_aggregate(df, keys, order, bucket, [Measure(name, "count", F.lit(1))])
+    return running_aggregate(df, keys, order, bucket, [Measure(name, "count", F.lit(1))], dedupe_on)
 
 
 def count_batches(df: DataFrame, keys: list[str], order: str, bucket: Column, size: int,
-                  aggs: list[Column]) -> DataFrame:
+                  aggs: list[Column], dedupe_on: list[str] | None = None) -> DataFrame:
     """Cut each key's rows into consecutive groups of ``size`` and reduce full groups.
 
     Returns one row per full group: the keys, ``batch_no`` (1, 2, ...),
@@ -28,7 +28,7 @@ def count_batches(df: DataFrame, keys: list[str], order: str, bucket: Column, si
     group with fewer than ``size`` rows gives nothing, like a keyed counter
     that only emits when it reaches ``size`` and then resets.
     """
-    numbered = with_row_number(df, keys, [order], bucket)
+    numbered = with_row_number(df, keys, [order], bucket, dedupe_on=dedupe_on)
     grouped = (numbered.withColumn("batch_no", F.floor((F.col("rn") - 1) / size).cast("long") + 1)
                .groupBy(*keys, "batch_no")
                .agg(F.count(F.lit(1)).alias("_n"), F.max(order).alias("last_order"), *aggs))
@@ -36,7 +36,8 @@ def count_batches(df: DataFrame, keys: list[str], order: str, bucket: Column, si
 
 
 def count_trigger_evict(df: DataFrame, keys: list[str], order: str, bucket: Column,
-                        every: int, keep: int, aggs: list[Column]) -> DataFrame:
+                        every: int, keep: int, aggs: list[Column],
+                        dedupe_on: list[str] | None = None) -> DataFrame:
     """Every ``every``-th row of a key, reduce only the key's last ``keep`` rows.
 
     A row with position ``rn`` belongs to each firing position ``f`` (a
@@ -46,7 +47,7 @@ def count_trigger_evict(df: DataFrame, keys: list[str], order: str, bucket: Colu
     """
     if every < 1 or keep < 1:
         raise ValueError("every and keep must be positive")
-    numbered = with_row_number(df, keys, [order], bucket)
+    numbered = with_row_number(df, keys, [order], bucket, dedupe_on=dedupe_on)
     first_fire = F.ceil(F.col("rn") / every).cast("long") * every
     span = (keep - 1) // every + 1
     fires = F.filter(F.transform(F.sequence(F.lit(0), F.lit(span - 1)),

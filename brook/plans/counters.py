@@ -37,9 +37,13 @@ def filter_compare(values: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
 
 
 def count_batch_sum(values: DataFrame, size: int = BATCH_SIZE, rows_per_bucket: int = 1 << 20) -> DataFrame:
-    """Per key, the sum of every ``size`` values in ``seq`` order; partial groups emit nothing."""
+    """Per key, the sum of every ``size`` values in ``seq`` order; partial groups emit nothing.
+
+    Copies of a ``seq`` may be present; they are dropped inside the row
+    numbering's partitioning.
+    """
     out = count_batches(values, ["counter_key"], "seq", seq_bucket("seq", rows_per_bucket), size,
-                        [F.sum("value").alias("value_sum")])
+                        [F.sum("value").alias("value_sum")], dedupe_on=["seq"])
     return out.select("counter_key", "batch_no", F.col("last_order").alias("last_seq"), "value_sum")
 
 
@@ -88,4 +92,4 @@ def filter_compare_from_tables(spark, tables_dir):
 
 
 def count_batch_sum_from_tables(spark, tables_dir):
-    return count_batch_sum(counters(spark, tables_dir))
+    return count_batch_sum(read_table(spark, tables_dir, "counter_feed"))

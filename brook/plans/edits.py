@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from brook.functions.time import utc_hour_label, utc_hour_start
 from brook.operators.sessions import session_reduce
-from brook.tables import once_per_delivery, read_table
+from brook.tables import read_table
 
 SESSION_GAP_US = 30 * 60 * 1_000_000
 
 
 def edits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return once_per_delivery(read_table(spark, tables_dir, "edit_events"), "edit_events")
+    """Edit events as delivered; each job uses each ``edit_id`` once."""
+    return read_table(spark, tables_dir, "edit_events")
 
 
 def edit_log_line() -> Column:
@@ -24,26 +25,28 @@ def edit_log_line() -> Column:
 
 
 def edit_feed_log(ev: DataFrame) -> DataFrame:
-    return ev.select("edit_id", "edit_ts", edit_log_line().alias("line"))
+    return ev.dropDuplicates(["edit_id"]).select("edit_id", "edit_ts", edit_log_line().alias("line"))
 
 
 def edit_lines_by_hour(ev: DataFrame) -> DataFrame:
     """Each edit's log line with its UTC hour bucket name ``yyyy-MM-dd--HH``."""
-    return ev.select(utc_hour_label("edit_ts").alias("bucket"), edit_log_line().alias("line"))
+    return ev.dropDuplicates(["edit_id"]).select(utc_hour_label("edit_ts").alias("bucket"),
+                                                 edit_log_line().alias("line"))
 
 
 def editor_sessions(ev: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Per user, sessions of edits split by more than ``gap``: count and net bytes."""
     return session_reduce(ev, ["user_name"], "edit_ts", "edit_id", gap_us,
                           [F.count(F.lit(1)).alias("edits"),
-                           F.sum(F.col("byte_diff").cast("long")).alias("bytes_net")]) \
+                           F.sum(F.col("byte_diff").cast("long")).alias("bytes_net")],
+                          dedupe_on=["edit_id"]) \
         .select("user_name", "session_start", "session_end", "edits", "bytes_net")
 
 
 def edit_hourly_volume(ev: DataFrame) -> DataFrame:
     """Per user and UTC hour: edits, bytes added and bytes removed."""
     d = F.col("byte_diff").cast("long")
-    return (ev.groupBy("user_name", utc_hour_start("edit_ts").alias("hour_start"))
+    return (ev.dropDuplicates(["edit_id"]).groupBy("user_name", utc_hour_start("edit_ts").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("edits"),
                  F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0).cast("long")).alias("bytes_added"),
                  F.coalesce(F.sum(F.when(d < 0, -d)), F.lit(0).cast("long")).alias("bytes_removed")))

@@ -10,22 +10,28 @@ seven fields, each ``seq`` once, re-sent lines counted again):
 * ``city_change``: within a customer's one-minute arrival window, the row
   making the second city change and every later row.
 
-The feed is parsed once; the two list rules are semi joins against
-size-checked replicated lists, the window rules are grouped aggregates and a
-bucketed running count, so a customer holding a large share of the feed is
-spread over many tasks.
+The feed is parsed once and never shuffled as a whole just to drop
+redelivered copies: the list rules drop copies among their (few) hits after
+a semi join against size-checked replicated lists; the velocity rule
+partitions by (customer, window) once and drops copies and counts inside it;
+the city rule drops copies inside the (customer, window, time bucket)
+partitioning of its bucketed running count.  A customer holding a large
+share of the feed is therefore spread over its windows and buckets.
+
+Each rule keeps the alert row's raw line and arrival time, so the text form
+and the daily counts need no join back to the feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.functions.text import strip_one_cr
 from brook.functions.time import utc_day
 from brook.operators.lookup import as_of_lookup, semi_lookup
-from brook.operators.running import Measure, running_aggregate, time_bucket
-from brook.plans.transactions import feed, used_transactions
+from brook.operators.running import running_transitions, time_bucket
+from brook.plans.transactions import used_transactions
 from brook.tables import read_table
 
 VELOCITY_WINDOW = "10 seconds"
@@ -43,38 +49,53 @@ ALERT_TAGS = {
 }
 
 
+def alarmed_customer_hits(used: DataFrame, alarmed: DataFrame) -> DataFrame:
+    """Used rows (each seq once) whose customer_id is on the alarm list."""
+    return semi_lookup(used, alarmed, "customer_id", "customer_id").dropDuplicates(["seq"])
+
+
+def lost_card_hits(used: DataFrame, lost: DataFrame) -> DataFrame:
+    """Used rows (each seq once) paid with a card on the lost list."""
+    return semi_lookup(used, lost, "card_id", "card_id").dropDuplicates(["seq"])
+
+
 def fraud_alarmed_customer(used: DataFrame, alarmed: DataFrame) -> DataFrame:
     """Used rows whose customer_id is on the alarm list (exact, case-sensitive)."""
-    hits = semi_lookup(used, alarmed, "customer_id", "customer_id")
-    return hits.select("seq", "customer_id", "txn_id")
+    return alarmed_customer_hits(used, alarmed).select("seq", "customer_id", "txn_id")
 
 
 def fraud_lost_card(used: DataFrame, lost: DataFrame) -> DataFrame:
     """Used rows paid with a card on the lost list (exact text, no trimming)."""
-    hits = semi_lookup(used, lost, "card_id", "card_id")
-    return hits.select("seq", "card_id", "customer_id", "txn_id")
+    return lost_card_hits(used, lost).select("seq", "card_id", "customer_id", "txn_id")
+
+
+def velocity_windows(used: DataFrame, window: Column, limit: int) -> DataFrame:
+    """Per (customer, arrival window) with more than ``limit`` rows: the count and
+    the window's first row (arrival, seq, line) in arrival order."""
+    rows = used.withColumn("w", window)
+    once = rows.repartition("customer_id", "w").dropDuplicates(["customer_id", "w", "seq"])
+    agg = (once.groupBy("customer_id", "w")
+           .agg(F.count(F.lit(1)).alias("txn_count"),
+                F.min(F.struct("arrival_ts", "seq", "line")).alias("_first")))
+    return agg.where(F.col("txn_count") > limit)
 
 
 def fraud_velocity(used: DataFrame, window: str = VELOCITY_WINDOW, limit: int = VELOCITY_LIMIT) -> DataFrame:
     """One alert per (customer, tumbling arrival window) with more than ``limit`` rows."""
-    agg = (used.groupBy("customer_id", F.window("arrival_ts", window).alias("w"))
-           .agg(F.count(F.lit(1)).alias("txn_count"), F.min(F.struct("arrival_ts", "seq")).alias("_first")))
-    return (agg.where(F.col("txn_count") > limit)
-            .select("customer_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "txn_count", F.col("_first.seq").alias("first_seq")))
+    hot = velocity_windows(used, F.window("arrival_ts", window), limit)
+    return hot.select("customer_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                      "txn_count", F.col("_first.seq").alias("first_seq"))
 
 
 def fraud_velocity_sliding(used: DataFrame, window: str = VELOCITY_WINDOW, slide: str = "1 second",
                            limit: int = VELOCITY_LIMIT) -> DataFrame:
     """The velocity rule over sliding arrival windows."""
-    agg = (used.groupBy("customer_id", F.window("arrival_ts", window, slide).alias("w"))
-           .agg(F.count(F.lit(1)).alias("txn_count"), F.min(F.struct("arrival_ts", "seq")).alias("_first")))
-    return (agg.where(F.col("txn_count") > limit)
-            .select("customer_id", F.col("w.start").alias("window_start"), "txn_count",
-                    F.col("_first.seq").alias("first_seq")))
+    hot = velocity_windows(used, F.window("arrival_ts", window, slide), limit)
+    return hot.select("customer_id", F.col("w.start").alias("window_start"), "txn_count",
+                      F.col("_first.seq").alias("first_seq"))
 
 
-def running_change_count(used: DataFrame, window: str = CITY_WINDOW) -> DataFrame:
+def city_changes(used: DataFrame, window: str = CITY_WINDOW) -> DataFrame:
     """City changes per customer and arrival window, row by row in arrival order.
 
     The walk keeps the last city; an empty last city means "unset", so
@@ -84,45 +105,49 @@ def running_change_count(used: DataFrame, window: str = CITY_WINDOW) -> DataFram
     """
     rows = (used.withColumn("window_start", F.window("arrival_ts", window).start)
             .withColumn("city_lc", F.lower("city")))
-    keys = ["customer_id", "window_start"]
-    order = ["arrival_ts", "seq"]
-    bucket = time_bucket("arrival_ts", BUCKET_US)
-    with_prev = running_aggregate(rows, keys, order, bucket,
-                                  [Measure("_prev", "prev", F.struct("arrival_ts", "seq", "city_lc"))])
-    prev_city = F.col("_prev.city_lc")
-    flagged = with_prev.withColumn(
-        "_change", F.when(prev_city.isNotNull() & (prev_city != "") & (F.col("city_lc") != prev_city), 1)
-        .otherwise(0)).drop("_prev")
-    counted = running_aggregate(flagged, keys, order, bucket,
-                                [Measure("change_count", "sum", F.col("_change").cast("long"))])
-    return counted.select("seq", "customer_id", "window_start", F.col("city_lc").alias("city"),
-                          "change_count")
+
+    def changes(prev: Column, cur: Column) -> Column:
+        return prev.isNotNull() & (prev != "") & (cur != prev)
+
+    return running_transitions(rows, ["customer_id", "window_start"], ["arrival_ts", "seq"],
+                               time_bucket("arrival_ts", BUCKET_US), F.col("city_lc"), changes,
+                               "change_count", dedupe_on=["seq"])
+
+
+def running_change_count(used: DataFrame, window: str = CITY_WINDOW) -> DataFrame:
+    """Every used row with its window, lower-cased city and change count so far."""
+    return city_changes(used, window).select("seq", "customer_id", "window_start",
+                                             F.col("city_lc").alias("city"), "change_count")
 
 
 def fraud_city_change(used: DataFrame, window: str = CITY_WINDOW, changes: int = CITY_CHANGES) -> DataFrame:
     """Rows from the ``changes``-th city change on, within each customer's window."""
-    counted = running_change_count(used, window)
+    counted = city_changes(used, window)
     return counted.where(F.col("change_count") >= changes).select(
         "seq", "customer_id", "window_start", "change_count")
 
 
-def fraud_alerts(used: DataFrame, alarmed: DataFrame, lost: DataFrame) -> DataFrame:
-    """All four rules as one frame: rule, seq, customer_id, window_start, metric."""
+ALERT_COLUMNS = ["rule", "seq", "customer_id", "window_start", "metric"]
+
+
+def alert_details(used: DataFrame, alarmed: DataFrame, lost: DataFrame) -> DataFrame:
+    """All four rules as one frame, each alert with its row's ``line`` and ``arrival_ts``."""
     no_ts = F.lit(None).cast("timestamp")
     no_metric = F.lit(None).cast("long")
     parts = [
-        fraud_alarmed_customer(used, alarmed).select(
+        alarmed_customer_hits(used, alarmed).select(
             F.lit("alarmed_customer").alias("rule"), "seq", "customer_id",
-            no_ts.alias("window_start"), no_metric.alias("metric")),
-        fraud_lost_card(used, lost).select(
+            no_ts.alias("window_start"), no_metric.alias("metric"), "line", "arrival_ts"),
+        lost_card_hits(used, lost).select(
             F.lit("lost_card").alias("rule"), "seq", "customer_id",
-            no_ts.alias("window_start"), no_metric.alias("metric")),
-        fraud_velocity(used).select(
-            F.lit("velocity").alias("rule"), F.col("first_seq").alias("seq"), "customer_id",
-            "window_start", F.col("txn_count").alias("metric")),
-        fraud_city_change(used).select(
+            no_ts.alias("window_start"), no_metric.alias("metric"), "line", "arrival_ts"),
+        velocity_windows(used, F.window("arrival_ts", VELOCITY_WINDOW), VELOCITY_LIMIT).select(
+            F.lit("velocity").alias("rule"), F.col("_first.seq").alias("seq"), "customer_id",
+            F.col("w.start").alias("window_start"), F.col("txn_count").alias("metric"),
+            F.col("_first.line").alias("line"), F.col("_first.arrival_ts").alias("arrival_ts")),
+        city_changes(used).where(F.col("change_count") >= CITY_CHANGES).select(
             F.lit("city_change").alias("rule"), "seq", "customer_id", "window_start",
-            F.col("change_count").alias("metric")),
+            F.col("change_count").alias("metric"), "line", "arrival_ts"),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -130,14 +155,18 @@ def fraud_alerts(used: DataFrame, alarmed: DataFrame, lost: DataFrame) -> DataFr
     return out
 
 
-def fraud_alert_text(alerts: DataFrame, used: DataFrame) -> DataFrame:
-    """Each alert as its tagged text line.
+def fraud_alerts(used: DataFrame, alarmed: DataFrame, lost: DataFrame) -> DataFrame:
+    """All four rules as one frame: rule, seq, customer_id, window_start, metric."""
+    return alert_details(used, alarmed, lost).select(*ALERT_COLUMNS)
+
+
+def fraud_alert_text(details: DataFrame) -> DataFrame:
+    """Each alert (from ``alert_details``) as its tagged text line.
 
-    ``L`` is the line of the alert's ``seq`` without one trailing carriage
-    return and ``C`` the alert's customer.
+    ``L`` is the alert row's line without one trailing carriage return and
+    ``C`` the alert's customer.
     """
-    lines = used.select(F.col("seq").alias("_seq"), strip_one_cr("line").alias("_line"))
-    j = alerts.join(lines, alerts["seq"] == lines["_seq"], "inner")
+    j = details.withColumn("_line", strip_one_cr("line"))
     c, ln = F.col("customer_id"), F.col("_line")
     rule = F.col("rule")
     text = (F.when(rule == "alarmed_customer",
@@ -155,17 +184,15 @@ def fraud_alert_text(alerts: DataFrame, used: DataFrame) -> DataFrame:
     return j.select("rule", "seq", text.alias("text"))
 
 
-def alert_counts_daily(alerts: DataFrame, used: DataFrame) -> DataFrame:
+def alert_counts_daily(details: DataFrame) -> DataFrame:
     """Per rule and UTC day of the alert row's arrival: alerts and distinct customers."""
-    days = used.select(F.col("seq").alias("_seq"), utc_day("arrival_ts").alias("day"))
-    j = alerts.join(days, alerts["seq"] == days["_seq"], "inner")
-    return (j.groupBy("rule", "day")
+    return (details.groupBy("rule", utc_day("arrival_ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("alerts"), F.count_distinct("customer_id").alias("customers")))
 
 
 def lookup_as_of_arrival(used: DataFrame, alarmed: DataFrame) -> DataFrame:
     """Alarmed-customer hits only when the earliest listing precedes the arrival."""
-    hits = as_of_lookup(used, alarmed, "customer_id", "listed_at", "arrival_ts")
+    hits = as_of_lookup(used, alarmed, "customer_id", "listed_at", "arrival_ts").dropDuplicates(["seq"])
     return hits.select("seq", "customer_id", "listed_at")
 
 
@@ -178,7 +205,7 @@ def run_fraud_alerts(spark: SparkSession, feed_path: str, alarmed_path: str, los
                      output_path: str) -> None:
     """Batch job: read the stored feed and both lists, write all alerts."""
     from brook.tables import ALARMED_CUSTOMERS, LOST_CARDS, TXN_LINES
-    lines = spark.read.schema(TXN_LINES).parquet(feed_path).dropDuplicates(["seq"])
+    lines = spark.read.schema(TXN_LINES).parquet(feed_path)
     alarmed = spark.read.schema(ALARMED_CUSTOMERS).parquet(alarmed_path)
     lost = spark.read.schema(LOST_CARDS).parquet(lost_path)
     write_alerts(fraud_alerts(used_transactions(lines), alarmed, lost), output_path)
@@ -250,8 +277,12 @@ FROM ({FRAUD_ALERTS_SQL}) a JOIN {_USED} u ON a.seq = u.seq GROUP BY 1, 2
 """
 
 
+def _used(spark, tables_dir):
+    return used_transactions(read_table(spark, tables_dir, "txn_lines"))
+
+
 def _inputs(spark, tables_dir):
-    used = used_transactions(feed(spark, tables_dir))
+    used = _used(spark, tables_dir)
     return used, read_table(spark, tables_dir, "alarmed_customers"), read_table(spark, tables_dir, "lost_cards")
 
 
@@ -266,19 +297,19 @@ def fraud_lost_card_from_tables(spark, tables_dir):
 
 
 def fraud_velocity_from_tables(spark, tables_dir):
-    return fraud_velocity(used_transactions(feed(spark, tables_dir)))
+    return fraud_velocity(_used(spark, tables_dir))
 
 
 def fraud_velocity_sliding_from_tables(spark, tables_dir):
-    return fraud_velocity_sliding(used_transactions(feed(spark, tables_dir)))
+    return fraud_velocity_sliding(_used(spark, tables_dir))
 
 
 def running_change_count_from_tables(spark, tables_dir):
-    return running_change_count(used_transactions(feed(spark, tables_dir)))
+    return running_change_count(_used(spark, tables_dir))
 
 
 def fraud_city_change_from_tables(spark, tables_dir):
-    return fraud_city_change(used_transactions(feed(spark, tables_dir)))
+    return fraud_city_change(_used(spark, tables_dir))
 
 
 def fraud_alerts_from_tables(spark, tables_dir):
@@ -286,13 +317,11 @@ def fraud_alerts_from_tables(spark, tables_dir):
 
 
 def fraud_alert_text_from_tables(spark, tables_dir):
-    used, alarmed, lost = _inputs(spark, tables_dir)
-    return fraud_alert_text(fraud_alerts(used, alarmed, lost), used)
+    return fraud_alert_text(alert_details(*_inputs(spark, tables_dir)))
 
 
 def alert_counts_daily_from_tables(spark, tables_dir):
-    used, alarmed, lost = _inputs(spark, tables_dir)
-    return alert_counts_daily(fraud_alerts(used, alarmed, lost), used)
+    return alert_counts_daily(alert_details(*_inputs(spark, tables_dir)))
 
 
 def lookup_as_of_arrival_from_tables(spark, tables_dir):

@@ -19,21 +19,22 @@ from pyspark.sql import functions as F
 
 from brook.functions.time import epoch_ms_to_ts, utc_hour_start
 from brook.operators.running import Measure, running_aggregate, time_bucket
-from brook.tables import once_per_delivery, read_table
+from brook.tables import read_table
 
 ARRIVAL_BUCKET_US = 60_000_000
 
 
 def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Meter readings, each ``seq`` once."""
-    return once_per_delivery(read_table(spark, tables_dir, "meter_ticks"), "meter_ticks")
+    """Meter readings as delivered; each job uses each ``seq`` once."""
+    return read_table(spark, tables_dir, "meter_ticks")
 
 
 def with_watermark(readings: DataFrame, bucket_us: int = ARRIVAL_BUCKET_US) -> DataFrame:
     """Add ``event_ts`` and ``watermark`` (null for the first reading)."""
     r = readings.withColumn("event_ts", epoch_ms_to_ts("epoch_ms"))
     return running_aggregate(r, [], ["arrival_ts", "seq"], time_bucket("arrival_ts", bucket_us),
-                             [Measure("watermark", "max", F.col("event_ts"), inclusive=False)])
+                             [Measure("watermark", "max", F.col("event_ts"), inclusive=False)],
+                             dedupe_on=["seq"])
 
 
 def watermark_ascending(readings: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def window_sliding_all_event(readings: DataFrame, size: str = "4 seconds", slide
 
 def window_tumbling_all_arrival(readings: DataFrame, size: str = "3 seconds") -> DataFrame:
     """Sum of all readings per tumbling arrival-time window; nothing is late."""
-    return (readings.groupBy(F.window("arrival_ts", size).alias("w"))
+    return (readings.dropDuplicates(["seq"]).groupBy(F.window("arrival_ts", size).alias("w"))
             .agg(F.sum(F.col("value").cast("long")).alias("value_sum"), F.count(F.lit(1)).alias("row_count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "value_sum", "row_count"))
@@ -96,7 +97,8 @@ def window_tumbling_all_arrival(readings: DataFrame, size: str = "3 seconds") ->
 
 def meter_minute_stats(readings: DataFrame, size: str = "1 minute") -> DataFrame:
     """Per meter and event-time window: count, min, max and mean of non-null values."""
-    return (readings.groupBy("meter_id", F.window(epoch_ms_to_ts("epoch_ms"), size).alias("w"))
+    return (readings.dropDuplicates(["seq"])
+            .groupBy("meter_id", F.window(epoch_ms_to_ts("epoch_ms"), size).alias("w"))
             .agg(F.count(F.lit(1)).alias("row_count"), F.min("value").alias("min_value"),
                  F.max("value").alias("max_value"), F.avg("value").alias("avg_value"))
             .select("meter_id", F.col("w.start").alias("window_start"), "row_count", "min_value",

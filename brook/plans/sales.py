@@ -4,7 +4,8 @@ windows and totals over ``profit_feed``.
 The feed is keyed by its ``month`` text exactly as given (not by the sale
 date, whose year is sometimes mistyped) or by ``category``, and ordered by
 ``seq``, the arrival order.  Each ``seq`` is used once: redelivered copies
-are equal in every column.  Nulls follow SQL: a null profit adds nothing but
+are equal in every column, so each job drops them inside its own first
+shuffle instead of shuffling the whole feed by ``seq`` up front.  Nulls follow SQL: a null profit adds nothing but
 still gives its row.
 """
 
@@ -16,14 +17,17 @@ from pyspark.sql import functions as F
 from brook.operators.counts import count_batches, count_trigger_evict, with_row_number
 from brook.operators.running import Measure, running_aggregate, seq_bucket
 from brook.operators.sessions import session_reduce
-from brook.tables import once_per_delivery, read_table
+from brook.tables import read_table
 
 ROWS_PER_BUCKET = 1 << 20
 
 
 def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales feed with each ``seq`` once."""
-    return once_per_delivery(read_table(spark, tables_dir, "profit_feed"), "profit_feed")
+    """The sales feed as delivered (copies included)."""
+    return read_table(spark, tables_dir, "profit_feed")
+
+
+ONCE = ["seq"]
 
 
 def _bucket(rows_per_bucket: int) -> Column:
@@ -46,7 +50,7 @@ def _profit_count() -> Measure:
 
 def group_sum(feed: DataFrame, key: str = "month") -> DataFrame:
     """Total non-null profit per key (null when all are null)."""
-    return feed.groupBy(key).agg(F.sum(F.col("profit").cast("long")).alias("profit_sum"))
+    return feed.dropDuplicates(ONCE).groupBy(key).agg(F.sum(F.col("profit").cast("long")).alias("profit_sum"))
 
 
 GROUP_SUM_SQL = """
@@ -57,7 +61,7 @@ FROM (SELECT DISTINCT * FROM profit_feed) GROUP BY month
 
 def month_category_totals(feed: DataFrame) -> DataFrame:
     """Profit total and row count per (month, category)."""
-    return feed.groupBy("month", "category").agg(
+    return feed.dropDuplicates(ONCE).groupBy("month", "category").agg(
         F.sum(F.col("profit").cast("long")).alias("profit_sum"),
         F.count(F.lit(1)).alias("row_count"))
 
@@ -72,21 +76,21 @@ FROM (SELECT DISTINCT * FROM profit_feed) GROUP BY month, category
 def running_sum(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running profit total per month, carrying the month's first category and product."""
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_first_row(), Measure("running_sum", "sum", F.col("profit").cast("long"))])
+                            [_first_row(), Measure("running_sum", "sum", F.col("profit").cast("long"))], ONCE)
     return out.select("seq", "month", F.col("_first.category").alias("category"),
                       F.col("_first.product").alias("product"), "running_sum")
 
 
 def running_count(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running row count per month: 1, 2, 3, ..."""
-    out = with_row_number(feed, ["month"], ["seq"], _bucket(rows_per_bucket), "running_count")
+    out = with_row_number(feed, ["month"], ["seq"], _bucket(rows_per_bucket), "running_count", ONCE)
     return out.select("seq", "month", "running_count")
 
 
 def _running_extreme(feed: DataFrame, kind: str, rows_per_bucket: int) -> DataFrame:
     name = f"running_{kind}"
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_first_row(), Measure(name, kind, F.col("profit"))])
+                            [_first_row(), Measure(name, kind, F.col("profit"))], ONCE)
     return out.select("seq", "month", F.col("_first.category").alias("category"),
                       F.col("_first.product").alias("product"), name)
 
@@ -108,7 +112,7 @@ def _running_best(feed: DataFrame, lowest: bool, rows_per_bucket: int) -> DataFr
     else:
         best = Measure("_best", "max", F.when(has, F.struct(
             "profit", (-F.col("seq")).alias("neg_seq"), "seq", "category", "product")))
-    out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket), [best])
+    out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket), [best], ONCE)
     return out.select("seq", "month", F.col("_best.seq").alias("best_seq"),
                       F.col("_best.category").alias("category"),
                       F.col("_best.product").alias("product"), F.col("_best.profit").alias("profit"))
@@ -127,7 +131,7 @@ def running_max_by(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> D
 def running_reduce(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running profit total and count per month, carrying the first row's fields."""
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_first_row(), _profit_sum(), _profit_count()])
+                            [_first_row(), _profit_sum(), _profit_count()], ONCE)
     return out.select("seq", "month", F.col("_first.category").alias("category"),
                       F.col("_first.product").alias("product"), "profit_sum", "profit_count")
 
@@ -136,7 +140,7 @@ def running_fold(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Dat
     """Seeded running total and count per category, carrying the latest row's month
     and product.  The seed is an empty month and product, sum 0 and count 0."""
     out = running_aggregate(feed, ["category"], ["seq"], _bucket(rows_per_bucket),
-                            [_profit_sum(), _profit_count()])
+                            [_profit_sum(), _profit_count()], ONCE)
     return out.select("seq", "category", "month", "product",
                       (F.lit(0).cast("long") + F.coalesce("profit_sum", F.lit(0).cast("long")))
                       .alias("profit_sum"), "profit_count")
@@ -145,7 +149,7 @@ def running_fold(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Dat
 def running_avg(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running average of non-null profit per month (null while there is none)."""
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_profit_sum(), _profit_count()])
+                            [_profit_sum(), _profit_count()], ONCE)
     return out.select("seq", "month", F.when(
         F.col("profit_count") > 0,
         F.col("profit_sum").cast("double") / F.col("profit_count").cast("double")).alias("avg_profit"))
@@ -255,7 +259,7 @@ def count_trigger_cumulative(feed: DataFrame, every: int = 5,
     group of fewer than ``every`` rows emits nothing.
     """
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_first_row(), _profit_sum(), Measure("row_count", "count", F.lit(1))])
+                            [_first_row(), _profit_sum(), Measure("row_count", "count", F.lit(1))], ONCE)
     fired = out.where(F.col("row_count") % every == 0)
     return fired.select("month", (F.col("row_count") / every).cast("long").alias("fire_no"),
                         F.col("seq").alias("fire_seq"), F.col("_first.category").alias("category"),
@@ -283,7 +287,7 @@ def count_trigger_evict_job(feed: DataFrame, every: int = 5, keep: int = 2,
         feed, ["month"], "seq", _bucket(rows_per_bucket), every, keep,
         [F.min(F.struct("seq", "category", "product")).alias("_oldest"),
          F.sum(F.col("profit").cast("long")).alias("profit_sum"),
-         F.count(F.lit(1)).alias("row_count")])
+         F.count(F.lit(1)).alias("row_count")], ONCE)
     return out.select("month", "fire_no", F.col("fire_order").alias("fire_seq"),
                       F.col("_oldest.category").alias("category"),
                       F.col("_oldest.product").alias("product"), "profit_sum", "row_count")
@@ -303,7 +307,7 @@ GROUP BY f.month, f.rn, f.seq
 # ---------------------------------------------------------------- arrival windows
 
 def _window_reduce(feed: DataFrame, window: Column) -> DataFrame:
-    out = (feed.groupBy("month", window.alias("w"))
+    out = (feed.dropDuplicates(ONCE).groupBy("month", window.alias("w"))
            .agg(F.min(F.struct("seq", "category", "product")).alias("_first"),
                 F.sum(F.col("profit").cast("long")).alias("profit_sum"),
                 F.count(F.lit(1)).alias("row_count")))
@@ -336,7 +340,7 @@ def window_session_keyed(feed: DataFrame, gap_us: int = 1_000_000) -> DataFrame:
     out = session_reduce(feed, ["month"], "arrival_ts", "seq", gap_us,
                          [F.min(F.struct("seq", "category", "product")).alias("_first"),
                           F.sum(F.col("profit").cast("long")).alias("profit_sum"),
-                          F.count(F.lit(1)).alias("row_count")])
+                          F.count(F.lit(1)).alias("row_count")], dedupe_on=ONCE)
     return out.select("month", "session_start", "session_end",
                       F.col("_first.category").alias("category"), F.col("_first.product").alias("product"),
                       "profit_sum", "row_count")
