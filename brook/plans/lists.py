@@ -45,14 +45,16 @@ def merge_sales(spark: SparkSession, table_path: str, batch: DataFrame) -> DataF
 
 ALARM_LIST_UPSERT_SQL = """
 SELECT customer_id, b.account_id, b.listed_at, b.reason, n AS listings
-FROM (SELECT customer_id, MAX({'listed_at': listed_at, 'account_id': account_id, 'reason': reason}) AS b,
+FROM (SELECT customer_id, MAX({'l': listed_at IS NOT NULL, 'listed_at': listed_at, 'a': account_id IS NOT NULL,
+                               'account_id': account_id, 'r': reason IS NOT NULL, 'reason': reason}) AS b,
              COUNT(*) AS n
       FROM alarmed_customers GROUP BY customer_id)
 """
 
 LOST_CARD_UPSERT_SQL = """
 SELECT card_id, b.reported_at, b.holder_name, b.status, n AS reports
-FROM (SELECT card_id, MAX({'reported_at': reported_at, 'status': status, 'holder_name': holder_name}) AS b,
+FROM (SELECT card_id, MAX({'reported_at': reported_at, 's': status IS NOT NULL, 'status': status,
+                           'h': holder_name IS NOT NULL, 'holder_name': holder_name}) AS b,
              COUNT(*) AS n
       FROM lost_cards GROUP BY card_id)
 """
