@@ -101,3 +101,30 @@ def run_running_avg(spark: SparkSession, source_path: str, checkpoint_path: str,
     sales = read_stream_table(spark, source_path, "profit_feed", max_files_per_trigger)
     _to_parquet(running_avg_stream(sales), output_path, checkpoint_path)
     return spark.read.parquet(output_path)
+
+
+def land_transactions_stream(spark: SparkSession, source_path: str, checkpoint_path: str, valid_path: str,
+                             quarantine_path: str, copy_window: str = "1 hour",
+                             max_files_per_trigger: int | None = None):
+    """Land the raw feed as it arrives: valid lines typed, the rest quarantined.
+
+    Copies of a ``seq`` are dropped by a streaming deduplication whose state
+    is kept for ``copy_window`` of arrival time (copies share their arrival
+    time, so they are always caught within it).  Each micro-batch writes its
+    two outputs under ``batch_id=N``, overwritten if the batch is replayed
+    after a failure, so every ``seq`` is written exactly once.
+    """
+    from brook.plans.transactions import quarantined_lines, valid_transactions
+
+    lines = read_stream_table(spark, source_path, "txn_lines", max_files_per_trigger)
+    once = lines.withWatermark("arrival_ts", copy_window).dropDuplicatesWithinWatermark(["seq"])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        valid_transactions(batch).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
+        quarantined_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        batch.unpersist()
+
+    writer = (once.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path)
+              .foreachBatch(write))
+    return run_available(writer)
