@@ -148,6 +148,10 @@ FROM ({_USED_SQL}) GROUP BY txn_id HAVING COUNT(DISTINCT seq) >= 2
 KEY_WITH_PAYLOAD_SQL = f"SELECT seq, customer_id, line FROM ({_USED_SQL})"
 
 
+def txn_quarantine_from_tables(spark, tables_dir):
+    return quarantined_lines(feed(spark, tables_dir))
+
+
 def txn_feed_ingest_from_tables(spark, tables_dir):
     return valid_transactions(feed(spark, tables_dir))
 
