@@ -12,7 +12,8 @@ def _col(c) -> Column:
 
 def strip_one_cr(line) -> Column:
     """Remove exactly one trailing carriage return, if there is one."""
-    return F.regexp_replace(_col(line), "\r\\z", "")
+    c = _col(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def utf8_text(binary) -> Column:

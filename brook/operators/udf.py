@@ -1,0 +1,91 @@
+"""Adapters for a caller's own Python logic, on Arrow batches.
+
+Built-in column expressions are always preferred; these adapters are for
+logic that has none.  All of them run vectorized over pandas batches:
+
+* ``map_batches`` / ``filter_batches``: a function of a pandas frame giving a
+  frame or a boolean mask (map and filter functions);
+* ``flat_map``: a function of one pandas frame giving zero or more rows per
+  input row (``mapInPandas``);
+* ``fold_by_key``: a seeded fold (or a reduce) over each key's rows in order;
+  keys are spread over tasks and each task walks its keys' rows in order,
+  carrying the accumulator across Arrow batches, so a key is never collected
+  in one piece;
+* ``process_windows``: a function of one closed window's rows (a window is
+  bounded by time, so one group holds one window of one key);
+* keyed state on a stream is ``applyInPandasWithState`` directly; see
+  ``brook.streaming.keyed`` for examples.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import pandas_udf
+
+
+def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Apply ``fn`` to every Arrow batch of ``df``; it returns rows of ``schema``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield fn(b)
+    return df.mapInPandas(run, schema)
+
+
+def filter_batches(df: DataFrame, predicate: Callable[[pd.DataFrame], pd.Series]) -> DataFrame:
+    """Keep the rows for which ``predicate`` (vectorized) is true."""
+    schema = df.schema
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield b[predicate(b).astype(bool).to_numpy()]
+    return df.mapInPandas(run, schema)
+
+
+def vectorized_column(fn: Callable[..., pd.Series], return_type: str) -> Callable[..., Column]:
+    """Wrap a function of pandas Series as a column function (a pandas UDF)."""
+    return pandas_udf(fn, return_type)
+
+
+def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Zero or more output rows per input row; ``fn`` maps a batch to its output rows."""
+    return map_batches(df, fn, schema)
+
+
+def fold_by_key(df: DataFrame, keys: list[str], order: str, seed: Callable[[tuple], dict],
+                step: Callable[[dict, pd.Series], dict], emit: Callable[[tuple, dict, pd.Series], dict],
+                schema: str) -> DataFrame:
+    """Run a seeded fold over each key's rows in ``order``, emitting one row per input row.
+
+    ``seed(key)`` gives the starting accumulator, ``step(acc, row)`` the next
+    one, ``emit(key, acc, row)`` the output row after that step.  A reduce is
+    a fold whose seed is the key's first row.
+    """
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, order)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, acc = None, None
+        for b in batches:
+            out = []
+            for _, row in b.iterrows():
+                key = tuple(row[k] for k in keys)
+                if key != current:
+                    current, acc = key, seed(key)
+                acc = step(acc, row)
+                out.append(emit(key, acc, row))
+            yield pd.DataFrame(out)
+    return ordered.mapInPandas(run, schema)
+
+
+def process_windows(df: DataFrame, keys: list[str], time_col: str, size: str,
+                    fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
+    """Call ``fn`` once per (key, tumbling window) with that window's rows.
+
+    The rows come with a ``window_start`` column; ``fn`` returns any number of
+    rows of ``schema``.
+    """
+    windowed = df.withColumn("window_start", F.window(time_col, size).start)
+    return windowed.groupBy(*keys, "window_start").applyInPandas(fn, schema)

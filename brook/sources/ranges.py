@@ -1,0 +1,10 @@
+"""Number sequences as a source."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def range_source(spark: SparkSession, first: int, last: int, name: str = "value") -> DataFrame:
+    """The integers ``first`` to ``last``, both ends included (0..5 gives six rows)."""
+    return spark.range(first, last + 1).withColumnRenamed("id", name)

@@ -1,0 +1,63 @@
+"""Delimited ingest, the range source and the user-function adapters."""
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from brook.functions.records import ingest_delimited
+from brook.operators.udf import filter_batches, flat_map, fold_by_key, map_batches, process_windows
+from brook.sources.ranges import range_source
+
+
+def test_ingest_delimited(spark):
+    lines = spark.createDataFrame([(1, "1 Alice"), (2, "2"), (3, "x Bob extra"), (4, "4 Dan\r")],
+                                  "seq long, line string")
+    fields = [("id", "int"), ("name", "string")]
+    got = sorted(map(tuple, ingest_delimited(lines, fields, " ", keep=["seq"]).collect()))
+    assert got == [(1, 1, "Alice"), (2, 2, None), (3, None, "Bob"), (4, 4, "Dan")]
+    strict = ingest_delimited(lines, fields, " ", keep=["seq"], strict=True)
+    assert sorted(r.seq for r in strict.collect()) == [1, 4]
+    piped = spark.createDataFrame([("a|b",)], "line string")
+    assert ingest_delimited(piped, [("x", "string"), ("y", "string")], "|").first().y == "b"
+
+
+def test_range_source_inclusive(spark):
+    assert [r.value for r in range_source(spark, 0, 5).collect()] == [0, 1, 2, 3, 4, 5]
+
+
+def test_map_filter_flat_map(spark):
+    df = spark.createDataFrame([(i, f"w{i} x") for i in range(6)], "n long, s string")
+    doubled = map_batches(df, lambda b: b.assign(n=b.n * 2), "n long, s string")
+    assert sorted(r.n for r in doubled.collect()) == [0, 2, 4, 6, 8, 10]
+    odd = filter_batches(df, lambda b: b.n % 2 == 1)
+    assert sorted(r.n for r in odd.collect()) == [1, 3, 5]
+
+    def words(b):
+        rows = [(w, 1) for s in b.s for w in s.split(" ") if w]
+        return pd.DataFrame(rows, columns=["word", "one"])
+    assert flat_map(df, words, "word string, one long").count() == 12
+
+
+def test_fold_by_key_matches_running_sum(spark):
+    rows = [(k, s, s % 4) for s in range(1, 40) for k in ("a", "b") if (s + len(k)) % 3]
+    df = spark.createDataFrame(rows, "k string, seq long, v long").repartition(3)
+    out = fold_by_key(df, ["k"], "seq", lambda key: {"total": 0},
+                      lambda acc, row: {"total": acc["total"] + int(row.v)},
+                      lambda key, acc, row: {"k": key[0], "seq": int(row.seq), "total": acc["total"]},
+                      "k string, seq long, total long")
+    got = {(r.k, r.seq): r.total for r in out.collect()}
+    want, run = {}, {}
+    for k, s, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        run[k] = run.get(k, 0) + v
+        want[(k, s)] = run[k]
+    assert got == want
+
+
+def test_process_windows(spark):
+    df = spark.createDataFrame([("c", 1, 0), ("c", 2, 3), ("c", 3, 12)], "k string, seq long, sec long") \
+        .withColumn("ts", F.timestamp_seconds("sec"))
+
+    def summarize(pdf):
+        return pd.DataFrame({"k": [pdf.k.iloc[0]], "n": [len(pdf)], "last": [int(pdf.seq.max())]})
+    got = sorted(map(tuple, process_windows(df, ["k"], "ts", "10 seconds", summarize,
+                                            "k string, n long, last long").collect()))
+    assert got == [("c", 1, 3), ("c", 2, 2)]
