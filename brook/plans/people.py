@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.functions.text import tuple_text
-from brook.operators.joins import keyed_join
+from brook.operators.joins import assert_join_strategy, keyed_join
 from brook.operators.lookup import semi_lookup
 from brook.tables import PERSON_NAMES, PERSON_PLACES, read_table
 
@@ -52,7 +52,21 @@ def run_join(spark: SparkSession, names_path: str, places_path: str, output_path
     """Command-line job: read both inputs with declared schemas, join, write text."""
     names = spark.read.schema(PERSON_NAMES).parquet(names_path)
     places = spark.read.schema(PERSON_PLACES).parquet(places_path)
-    write_delimited_join(join_people(names, places, how, strategy), output_path)
+    joined = join_people(names, places, how, strategy)
+    write_delimited_join(joined, output_path)
+    expected = EXPECTED_OPERATOR.get(strategy)
+    if expected:
+        assert_join_strategy(joined, *expected)
+
+
+# Join operator and hashed side each strategy request must produce.
+EXPECTED_OPERATOR = {
+    "broadcast_left": ("BroadcastHashJoin", "left"),
+    "broadcast_right": ("BroadcastHashJoin", "right"),
+    "shuffle_hash_left": ("ShuffledHashJoin", "left"),
+    "shuffle_hash_right": ("ShuffledHashJoin", "right"),
+    "sort_merge": ("SortMergeJoin", None),
+}
 
 
 # ---------------------------------------------------------------- table API

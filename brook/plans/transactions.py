@@ -72,9 +72,10 @@ def city_hourly_volume(valid: DataFrame) -> DataFrame:
 
 
 def txn_resend_report(used: DataFrame) -> DataFrame:
-    """Transaction ids delivered under two or more sequence numbers."""
+    """Transaction ids delivered under two or more sequence numbers (``used`` has
+    each seq once, so counting rows counts distinct seqs)."""
     return (used.groupBy("txn_id")
-            .agg(F.count_distinct("seq").alias("deliveries"), F.min("seq").alias("first_seq"),
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.min("seq").alias("first_seq"),
                  F.max("seq").alias("last_seq"))
             .where(F.col("deliveries") >= 2))
 

@@ -16,37 +16,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
-BATCH_STATE = "open_count long, open_sum long, batch_no long, last_seq long"
+BATCH_STATE = "row_count long, open_sum long, last_seq long"
 BATCH_OUT = "counter_key long, batch_no long, last_seq long, value_sum long"
 
 
 def _batch_sums(size: int):
-    def fresh_rows(pdfs, state_last_seq):
-        rows = pd.concat(list(pdfs), ignore_index=True)
-        rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
-        if state_last_seq is not None:
-            rows = rows[rows["seq"] > state_last_seq]
-        return rows
-
     def fn(key, pdfs, state):
         if state.exists:
-            n, total, batch_no, last_seq = state.get
+            seen, total, last_seq = state.get
         else:
-            n, total, batch_no, last_seq = 0, 0, 0, None
-        rows = fresh_rows(pdfs, last_seq)
+            seen, total, last_seq = 0, 0, None
+        rows = pd.concat(list(pdfs), ignore_index=True)
+        rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
+        if last_seq is not None:
+            rows = rows[rows["seq"] > last_seq]
         if len(rows) == 0:
             return
         vals = rows["value"].to_numpy(dtype=np.int64)
         seqs = rows["seq"].to_numpy(dtype=np.int64)
         running = total + np.cumsum(vals)
-        pos = n + np.arange(1, len(vals) + 1)
+        pos = seen + np.arange(1, len(vals) + 1)
         ends = np.nonzero(pos % size == 0)[0]
         sums = np.diff(np.concatenate([[0], running[ends]]))
-        out = pd.DataFrame({"counter_key": key[0], "batch_no": batch_no + np.arange(1, len(ends) + 1),
+        out = pd.DataFrame({"counter_key": key[0], "batch_no": pos[ends] // size,
                             "last_seq": seqs[ends], "value_sum": sums})
         done = running[ends[-1]] if len(ends) else 0
-        state.update((int((n + len(vals)) % size), int(running[-1] - done), int(batch_no + len(ends)),
-                      int(seqs[-1])))
+        state.update((int(seen + len(vals)), int(running[-1] - done), int(seqs[-1])))
         yield out
     return fn
 
@@ -54,8 +49,10 @@ def _batch_sums(size: int):
 def count_batch_sum_stream(values: DataFrame, size: int = 10) -> DataFrame:
     """Per counter key, the sum of every ``size`` values in seq order, then reset.
 
-    State per key: the open group's count and sum, the batch number and the
-    last seq.  Output rows are final, so the query runs in append mode.
+    State per key is a running count of rows and the sum of the open group
+    (the batch number and the open group's size follow from the count), plus
+    the last seq, which skips redelivered copies.  Output rows are final, so
+    the query runs in append mode.
     """
     return (values.select("counter_key", "seq", "value")
             .groupBy("counter_key")
