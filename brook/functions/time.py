@@ -80,5 +80,20 @@ def parse_utc(text, layout_regex: str, layout: str) -> Column:
 
 
 def parse_utc_seconds(text) -> Column:
-    """Parse ``yyyy-MM-dd HH:mm:ss`` as UTC, null when the text has another shape."""
-    return parse_utc(text, r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z", "yyyy-MM-dd HH:mm:ss")
+    """Parse ``yyyy-MM-dd HH:mm:ss`` as UTC, null when the text has another shape
+    or names no real time (such as 30 February or hour 24).
+
+    Once the shape is checked, the fields are cut by position and assembled
+    with ``try_make_timestamp`` in UTC, which is several times cheaper per
+    row than a pattern-based parser.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(t, start, length).cast("int")
+
+    made = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
+                                part(18, 2), F.lit("UTC"))
+    shaped = t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z")
+    # second 60 would roll over to the next minute instead of failing
+    return F.when(shaped & (part(18, 2) < 60), made)

@@ -37,10 +37,20 @@ def parsed_amount(amount="amount") -> Column:
     return F.when(a.rlike(AMOUNT_PATTERN), a.try_cast("int"))
 
 
-def rejection_reason() -> Column:
-    """Why a parsed line fails the layout, or null when it is valid."""
+def with_parsed_values(fields: DataFrame) -> DataFrame:
+    """Add ``txn_ts`` and ``amount_int``, the parsed time and amount (null when invalid).
+
+    They are separate columns so the validity check and the typed output
+    share one parse per row.
+    """
+    return fields.withColumn("txn_ts", parse_utc_seconds("txn_time")).withColumn("amount_int", parsed_amount())
+
+
+def rejection_reason(ts: str = "txn_ts", amount: str = "amount_int") -> Column:
+    """Why a parsed line fails the layout, or null when it is valid (needs
+    ``with_parsed_values``)."""
     return (F.when(F.col("n_fields") != 7, F.lit("field_count"))
-            .when(parse_utc_seconds("txn_time").isNull(), F.lit("bad_txn_time"))
-            .when(parsed_amount().isNull(), F.lit("bad_amount"))
+            .when(F.col(ts).isNull(), F.lit("bad_txn_time"))
+            .when(F.col(amount).isNull(), F.lit("bad_amount"))
             .when(F.col("customer_id") == "", F.lit("empty_customer_id"))
             .when(F.col("card_id") == "", F.lit("empty_card_id")))

@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.functions.time import utc_day, utc_hour_start
-from brook.functions.txn import TXN_FIELDS, is_used, parsed_amount, rejection_reason, with_txn_fields
-from brook.functions.time import parse_utc_seconds
+from brook.functions.txn import is_used, rejection_reason, with_parsed_values, with_txn_fields
 from brook.tables import once_per_delivery, read_table
 
 
@@ -28,16 +27,15 @@ def used_transactions(lines: DataFrame) -> DataFrame:
 
 
 def classify(lines: DataFrame) -> DataFrame:
-    """Every line with its fields and ``reason`` (null when valid)."""
-    return with_txn_fields(lines).withColumn("reason", rejection_reason())
+    """Every line with its fields, parsed values and ``reason`` (null when valid)."""
+    return with_parsed_values(with_txn_fields(lines)).withColumn("reason", rejection_reason())
 
 
 def valid_transactions(lines: DataFrame) -> DataFrame:
     """The typed table of valid lines."""
     typed = classify(lines).where(F.col("reason").isNull())
-    return typed.select("seq", "arrival_ts", "source", "txn_id",
-                        parse_utc_seconds("txn_time").alias("txn_time"), "city", "customer_id",
-                        "account_id", "card_id", parsed_amount().alias("amount"))
+    return typed.select("seq", "arrival_ts", "source", "txn_id", F.col("txn_ts").alias("txn_time"), "city",
+                        "customer_id", "account_id", "card_id", F.col("amount_int").alias("amount"))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from brook.functions.text import nonempty_space_tokens, split_like_java, strip_one_cr, tuple_text
 from brook.functions.time import parse_utc_seconds, utc_hour_label, utc_text
-from brook.functions.txn import rejection_reason, with_txn_fields
+from brook.functions.txn import rejection_reason, with_parsed_values, with_txn_fields
 
 
 def _one(spark, expr, value, dtype="string"):
@@ -58,9 +58,13 @@ def test_txn_rejections(spark):
              "T8,2026-03-02 00:00:01,Oslo,c1,a1,,1",
              "T9,2026-03-02 00:00:01,Oslo,c1,a1,k1,1,extra",
              "#heartbeat", "", "T10,2026-03-02 00:00:01,Oslo,c1,a1,k1,99999999999",
-             "T11,2026-03-02 00:00:01,Oslo,c1,a1,k1,"]
+             "T11,2026-03-02 00:00:01,Oslo,c1,a1,k1,",
+             "T12,2026-03-02 24:00:00,Oslo,c1,a1,k1,1", "T13,2026-02-29 10:00:00,Oslo,c1,a1,k1,1",
+             "T14,2024-02-29 10:00:60,Oslo,c1,a1,k1,1", "T15,2024-02-29 10:00:59,Oslo,c1,a1,k1,1"]
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "seq long, line string")
-    got = {r.seq: r.reason for r in with_txn_fields(df).withColumn("reason", rejection_reason()).collect()}
+    parsed = with_parsed_values(with_txn_fields(df)).withColumn("reason", rejection_reason())
+    got = {r.seq: r.reason for r in parsed.collect()}
     assert got == {0: None, 1: None, 2: "bad_txn_time", 3: "bad_txn_time", 4: "bad_amount", 5: "bad_amount",
                    6: "empty_customer_id", 7: "empty_card_id", 8: "field_count", 9: "field_count",
-                   10: "field_count", 11: "bad_amount", 12: "bad_amount"}
+                   10: "field_count", 11: "bad_amount", 12: "bad_amount", 13: "bad_txn_time", 14: "bad_txn_time",
+                   15: "bad_txn_time", 16: None}
