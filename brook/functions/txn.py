@@ -19,12 +19,22 @@ TXN_FIELDS = ["txn_id", "txn_time", "city", "customer_id", "account_id", "card_i
 AMOUNT_PATTERN = r"^-?[0-9]+\z"
 
 
+def field_count(line_col: str = "line") -> Column:
+    """Number of comma-separated fields, counted without splitting the line.
+
+    Filters on it are pushed below the projection that splits, so counting
+    commas keeps the rejected lines (and the test itself) from paying for a
+    split.
+    """
+    text = strip_one_cr(line_col)
+    return F.length(text) - F.length(F.replace(text, F.lit(","), F.lit(""))) + 1
+
+
 def with_txn_fields(feed: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``n_fields`` and one text column per field (null when missing)."""
     parts = F.split(strip_one_cr(line_col), ",", -1)
-    return (feed.withColumn("_parts", parts)
-            .select("*", F.size("_parts").alias("n_fields"),
-                    *[F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(TXN_FIELDS)])
+    return (feed.withColumn("n_fields", field_count(line_col)).withColumn("_parts", parts)
+            .select("*", *[F.get(F.col("_parts"), i).alias(name) for i, name in enumerate(TXN_FIELDS)])
             .drop("_parts"))
 
 

@@ -1,8 +1,8 @@
 """Watch-list lookups: semi joins against a replicated list, with a size check.
 
 A list is replicated to every task only after counting that it holds at most
-``max_rows`` rows (a ``limit`` + ``count``, so the check stops early on a big
-list).  Beyond the bound the join is left to the planner, which shuffles both
+``max_rows`` rows (a ``limit`` + ``count`` of the raw list, a bound on its
+distinct keys that needs no shuffle and stops early on a big list).  Beyond the bound the join is left to the planner, which shuffles both
 sides on the key; the result is the same either way.
 """
 
@@ -31,8 +31,10 @@ def semi_lookup(probe: DataFrame, listing: DataFrame, probe_key: str, list_key:
     Each probe row appears at most once however often its key is listed;
     null keys never match.
     """
+    small = fits(listing.select(list_key), max_rows)
     keys = listing.where(F.col(list_key).isNotNull()).select(F.col(list_key).alias("_lk")).distinct()
-    keys = replicate_if_small(keys, max_rows)
+    if small:
+        keys = F.broadcast(keys)
     return probe.join(keys, probe[probe_key] == keys["_lk"], "left_semi")
 
 
@@ -55,7 +57,9 @@ def as_of_lookup(probe: DataFrame, listing: DataFrame, key: str, at: str, probe_
     its earliest entry on, so later re-listings never remove a listing.  The
     matched listing time is added as column ``at``.
     """
-    first = replicate_if_small(earliest_listing(listing, key, at).drop("_listed"), max_rows)
+    first = earliest_listing(listing, key, at).drop("_listed")
+    if fits(listing.select(key), max_rows):
+        first = F.broadcast(first)
     joined = probe.join(first.withColumnRenamed(key, "_lk"), probe[key] == F.col("_lk"), "inner")
     cond: Column = F.col(at).isNull() | (F.col(at) <= F.col(probe_time))
     return joined.where(cond).drop("_lk")
