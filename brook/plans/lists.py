@@ -4,7 +4,6 @@ list, lost-card records, and the sales table merged by sequence number."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brook.functions.time import parse_utc_seconds
 from brook.operators.upsert import SnapshotTable, insert_new_keys, latest_wins, read_keyed

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.operators.counts import count_batches, count_trigger_evict, with_row_number
+from brook.operators.counts import count_trigger_evict, with_row_number
 from brook.operators.running import Measure, running_aggregate, seq_bucket
 from brook.operators.sessions import session_reduce
 from brook.tables import read_table

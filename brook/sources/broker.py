@@ -9,7 +9,6 @@ on the classpath) or on a stored message log read as a stream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brook.functions.text import utf8_text
 
