@@ -4,6 +4,10 @@ quarantine, and reports over valid transactions.
 ``txn_lines`` rows carry ``seq`` (arrival order), ``arrival_ts``, ``source``
 and the raw ``line``.  Rows repeating a ``seq`` are one delivery; a line
 re-sent under a new ``seq`` is a separate row.
+
+The reports parse and validate first and drop copies afterwards, on just the
+columns they aggregate, so the shuffle that removes copies moves a few narrow
+columns of valid rows instead of raw lines.
 """
 
 from __future__ import annotations
@@ -55,24 +59,29 @@ def land_transactions(lines: DataFrame, valid_path: str, quarantine_path: str) -
      .write.mode("overwrite").partitionBy("arrival_day").parquet(quarantine_path))
 
 
+def _once(valid: DataFrame, *cols) -> DataFrame:
+    return valid.select("seq", *cols).dropDuplicates(["seq"])
+
+
 def customer_daily_spend(valid: DataFrame) -> DataFrame:
     """Per customer and UTC arrival day: number and 64-bit total amount of valid rows."""
-    return (valid.groupBy("customer_id", utc_day("arrival_ts").alias("day"))
+    rows = _once(valid, "customer_id", utc_day("arrival_ts").alias("day"), "amount")
+    return (rows.groupBy("customer_id", "day")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.sum(F.col("amount").cast("long")).alias("amount_sum")))
 
 
 def city_hourly_volume(valid: DataFrame) -> DataFrame:
     """Per lower-cased (untrimmed) city and UTC arrival hour: count and total amount."""
-    return (valid.groupBy(F.lower("city").alias("city"), utc_hour_start("arrival_ts").alias("hour_start"))
+    rows = _once(valid, F.lower("city").alias("city"), utc_hour_start("arrival_ts").alias("hour_start"), "amount")
+    return (rows.groupBy("city", "hour_start")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.sum(F.col("amount").cast("long")).alias("amount_sum")))
 
 
 def txn_resend_report(used: DataFrame) -> DataFrame:
-    """Transaction ids delivered under two or more sequence numbers (``used`` has
-    each seq once, so counting rows counts distinct seqs)."""
-    return (used.groupBy("txn_id")
+    """Transaction ids delivered under two or more sequence numbers."""
+    return (_once(used, "txn_id").groupBy("txn_id")
             .agg(F.count(F.lit(1)).alias("deliveries"), F.min("seq").alias("first_seq"),
                  F.max("seq").alias("last_seq"))
             .where(F.col("deliveries") >= 2))
@@ -84,7 +93,10 @@ def key_with_payload(used: DataFrame) -> DataFrame:
 
 
 def distinct_cards_per_city_approx(valid: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct cards per city and UTC day (HyperLogLog++ sketch per group)."""
+    """Estimated distinct cards per city and UTC day (HyperLogLog++ sketch per group).
+
+    A copy repeats a card already counted, so copies need no removal here.
+    """
     return (valid.groupBy(F.lower("city").alias("city"), utc_day("arrival_ts").alias("day"))
             .agg(F.approx_count_distinct("card_id", relative_sd).cast("long").alias("est_cards")))
 
@@ -96,7 +108,7 @@ def amount_quantiles_approx(valid: DataFrame, accuracy: int = 10_000) -> DataFra
     error is at most ``1 / accuracy`` of the group's size.
     """
     q = F.percentile_approx("amount", [0.5, 0.99], accuracy)
-    return (valid.groupBy(F.lower("city").alias("city"))
+    return (_once(valid, "city", "amount").groupBy(F.lower("city").alias("city"))
             .agg(F.count(F.lit(1)).alias("txn_count"), q.alias("_q"))
             .select("city", "txn_count", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p99")))
@@ -155,16 +167,20 @@ def txn_feed_ingest_from_tables(spark, tables_dir):
     return valid_transactions(feed(spark, tables_dir))
 
 
+def _raw(spark, tables_dir):
+    return read_table(spark, tables_dir, "txn_lines")
+
+
 def customer_daily_spend_from_tables(spark, tables_dir):
-    return customer_daily_spend(valid_transactions(feed(spark, tables_dir)))
+    return customer_daily_spend(valid_transactions(_raw(spark, tables_dir)))
 
 
 def city_hourly_volume_from_tables(spark, tables_dir):
-    return city_hourly_volume(valid_transactions(feed(spark, tables_dir)))
+    return city_hourly_volume(valid_transactions(_raw(spark, tables_dir)))
 
 
 def txn_resend_report_from_tables(spark, tables_dir):
-    return txn_resend_report(used_transactions(feed(spark, tables_dir)))
+    return txn_resend_report(used_transactions(_raw(spark, tables_dir)))
 
 
 def key_with_payload_from_tables(spark, tables_dir):
@@ -172,8 +188,8 @@ def key_with_payload_from_tables(spark, tables_dir):
 
 
 def distinct_cards_per_city_approx_from_tables(spark, tables_dir):
-    return distinct_cards_per_city_approx(valid_transactions(feed(spark, tables_dir)))
+    return distinct_cards_per_city_approx(valid_transactions(_raw(spark, tables_dir)))
 
 
 def amount_quantiles_approx_from_tables(spark, tables_dir):
-    return amount_quantiles_approx(valid_transactions(feed(spark, tables_dir)))
+    return amount_quantiles_approx(valid_transactions(_raw(spark, tables_dir)))
