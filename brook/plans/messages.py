@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.functions.text import nonempty_space_tokens, split_like_java, strip_one_cr, utf8_text
-from brook.tables import once_per_delivery, read_table
+from brook.tables import read_table
 
 PREFIX = "N"
+ID = ["topic", "partition", "offset"]
 
 
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Broker messages, each (topic, partition, offset) once."""
-    return once_per_delivery(read_table(spark, tables_dir, "message_log"), "message_log")
+    """Broker messages as delivered (copies included)."""
+    return read_table(spark, tables_dir, "message_log")
 
 
 def with_text(msgs: DataFrame) -> DataFrame:
@@ -27,54 +28,61 @@ def with_text(msgs: DataFrame) -> DataFrame:
     return msgs.withColumn("text", text).withColumn("line", strip_one_cr(text))
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """One row per message.  Jobs filter and project first, so the shuffle that
+    drops copies moves only the messages and columns they keep."""
+    return rows.dropDuplicates(ID)
+
+
 def filter_not_null(msgs: DataFrame) -> DataFrame:
     """Messages whose value is not null; empty and all-space values pass."""
-    return with_text(msgs).where(F.col("value").isNotNull()).select("topic", "partition", "offset", "text")
+    return _once(with_text(msgs).where(F.col("value").isNotNull()).select(*ID, "text"))
 
 
 def filter_prefix(msgs: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """Messages whose line starts with ``prefix`` (exact code points)."""
-    return (with_text(msgs).where(F.col("line").startswith(prefix))
-            .select("topic", "partition", "offset", "line"))
+    return _once(with_text(msgs).where(F.col("line").startswith(prefix)).select(*ID, "line"))
 
 
 def project_with_constant(msgs: DataFrame) -> DataFrame:
     """Each message line with a constant count seed of one."""
-    return (with_text(msgs).where(F.col("line").isNotNull())
-            .select("topic", "partition", "offset", "line", F.lit(1).alias("one")))
+    kept = _once(with_text(msgs).where(F.col("line").isNotNull()).select(*ID, "line"))
+    return kept.select(*ID, "line", F.lit(1).alias("one"))
 
 
 def prefix_line_count(msgs: DataFrame, prefix: str = PREFIX) -> DataFrame:
     """How often each whole line starting with ``prefix`` occurs; lines are not split."""
-    kept = with_text(msgs).where(F.col("line").startswith(prefix))
+    kept = _once(with_text(msgs).where(F.col("line").startswith(prefix)).select(*ID, "line"))
     return kept.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
 
 
 def line_count(msgs: DataFrame) -> DataFrame:
     """Number of messages per distinct non-null line (empty lines included)."""
-    return with_text(msgs).where(F.col("line").isNotNull()).groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    kept = _once(with_text(msgs).where(F.col("line").isNotNull()).select(*ID, "line"))
+    return kept.groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _lines(msgs: DataFrame, *extra: str) -> DataFrame:
+    return _once(with_text(msgs).where(F.col("line").isNotNull()).select(*ID, "line", "text", *extra))
 
 
 def tokenize_nonempty(msgs: DataFrame) -> DataFrame:
     """Non-empty space-separated tokens of each line with 1-based positions."""
-    t = with_text(msgs).where(F.col("line").isNotNull())
-    return t.select("topic", "partition", "offset",
-                    F.posexplode(nonempty_space_tokens("line")).alias("pos", "token")) \
-        .select("topic", "partition", "offset", (F.col("pos") + 1).alias("pos"), "token")
+    t = _lines(msgs)
+    return t.select(*ID, F.posexplode(nonempty_space_tokens("line")).alias("pos", "token")) \
+        .select(*ID, (F.col("pos") + 1).alias("pos"), "token")
 
 
 def tokenize_keep_empty(msgs: DataFrame) -> DataFrame:
     """Tokens of each value split like ``String.split(" ")``, with positions."""
-    t = with_text(msgs).where(F.col("value").isNotNull())
-    return t.select("topic", "partition", "offset",
-                    F.posexplode(split_like_java("text")).alias("pos", "token")) \
-        .select("topic", "partition", "offset", (F.col("pos") + 1).alias("pos"), "token")
+    t = _lines(msgs)
+    return t.select(*ID, F.posexplode(split_like_java("text")).alias("pos", "token")) \
+        .select(*ID, (F.col("pos") + 1).alias("pos"), "token")
 
 
 def word_count_total(msgs: DataFrame) -> DataFrame:
     """Occurrences of every non-empty space-separated word."""
-    words = with_text(msgs).where(F.col("line").isNotNull()).select(
-        F.explode(nonempty_space_tokens("line")).alias("word"))
+    words = _lines(msgs).select(F.explode(nonempty_space_tokens("line")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -83,14 +91,13 @@ def java_split_word_count(msgs: DataFrame) -> DataFrame:
 
     The empty token counts; a trailing carriage return stays in the last token.
     """
-    words = with_text(msgs).where(F.col("value").isNotNull()).select(
-        F.explode(split_like_java("text")).alias("word"))
+    words = _lines(msgs).select(F.explode(split_like_java("text")).alias("word"))
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def word_count_windowed(msgs: DataFrame, window: str = "1 hour") -> DataFrame:
     """Word occurrences per tumbling window of message time."""
-    words = with_text(msgs).where(F.col("line").isNotNull()).select(
+    words = _lines(msgs, "timestamp").select(
         F.window("timestamp", window).alias("w"), F.explode(nonempty_space_tokens("line")).alias("word"))
     return (words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"))
