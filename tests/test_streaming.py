@@ -76,3 +76,67 @@ def test_fraud_stream_matches_batch_across_restart(spark, scratch):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert want.where(F.col("rule") == "velocity").count() > 0
     assert want.where(F.col("rule") == "city_change").count() > 0
+
+
+def test_word_and_line_counts_survive_restart(spark, scratch):
+    from brook.plans.messages import java_split_word_count, line_count
+    from brook.streaming.counting import run_line_count, run_word_count
+    from brook.tables import MESSAGE_LOG
+
+    texts = ["a b", "a  b ", "", "   ", "N x\r", "a b", None, "é a"]
+    rows = [(None, None if t is None else t.encode(), "t", i % 2, i, T0 + dt.timedelta(seconds=i), 0)
+            for i, t in enumerate(texts)]
+    rows.append(rows[0])  # a redelivered message
+    df = spark.createDataFrame(rows, MESSAGE_LOG)
+    feed = f"{scratch}/feed"
+    _land(df.where("offset < 4"), feed, "a")
+    run_word_count(spark, feed, f"{scratch}/wck", f"{scratch}/w")
+    run_line_count(spark, feed, f"{scratch}/lck", f"{scratch}/l")
+    _land(df.where("offset >= 4"), feed, "b")
+    words = run_word_count(spark, feed, f"{scratch}/wck", f"{scratch}/w")
+    lines = run_line_count(spark, feed, f"{scratch}/lck", f"{scratch}/l")
+    assert sorted(map(tuple, words.collect())) == sorted(map(tuple, java_split_word_count(df).collect()))
+    assert sorted(map(tuple, lines.collect())) == sorted(map(tuple, line_count(df).collect()))
+
+
+def test_transaction_landing_stream_writes_each_seq_once(spark, scratch):
+    from brook.plans.transactions import quarantined_lines, valid_transactions
+    from brook.streaming.feeds import land_transactions_stream
+
+    # made-up transaction lines for the test, some malformed
+    lines = ["T1,2026-03-02 00:00:01,Oslo,c1,a1,k1,12", "bad line", "T3,2026-03-02 00:00:03,Rome,c2,a2,k2,x",
+             "T4,2026-03-02 00:00:04,Oslo,c1,a1,k1,7\r"]
+    rows = [(i + 1, T0 + dt.timedelta(seconds=i), "gw", ln) for i, ln in enumerate(lines)]
+    rows.append(rows[0])
+    df = spark.createDataFrame(rows, TXN_LINES)
+    feed = f"{scratch}/feed"
+    args = (f"{scratch}/ck", f"{scratch}/valid", f"{scratch}/quarantine")
+    _land(df.where("seq <= 2"), feed, "a")
+    land_transactions_stream(spark, feed, *args)
+    _land(df.where("seq > 2"), feed, "b")
+    land_transactions_stream(spark, feed, *args)
+    valid = spark.read.parquet(f"{scratch}/valid").drop("batch_id")
+    quarantine = spark.read.parquet(f"{scratch}/quarantine").drop("batch_id")
+    once = df.dropDuplicates(["seq"])
+    assert sorted(map(str, valid.collect())) == sorted(map(str, valid_transactions(once).collect()))
+    assert sorted(r.seq for r in quarantine.collect()) == sorted(r.seq for r in quarantined_lines(once).collect())
+    assert sorted(r.seq for r in valid.collect()) == [1, 4]
+
+
+def test_rolling_edit_log_one_folder_per_hour(spark, scratch):
+    from brook.streaming.feeds import run_rolling_text
+    from brook.tables import EDIT_EVENTS
+
+    rows = [(i, T0 + dt.timedelta(minutes=25 * i), "t", f"user{i % 2}", (-1) ** i * i if i != 3 else None,
+             False, False, None) for i in range(1, 7)]
+    rows.append(rows[1])
+    df = spark.createDataFrame(rows, EDIT_EVENTS)
+    _land(df, f"{scratch}/feed", "a")
+    got = run_rolling_text(spark, f"{scratch}/feed", f"{scratch}/ck", f"{scratch}/out")
+    assert sorted(os.listdir(f"{scratch}/out"))[:1] == ["_spark_metadata"]
+    folders = sorted(f for f in os.listdir(f"{scratch}/out") if f.startswith("bucket="))
+    assert folders == ["bucket=2026-03-02--00", "bucket=2026-03-02--01", "bucket=2026-03-02--02"]
+    lines = sorted((r.bucket, r.line) for r in got.collect())
+    assert ("2026-03-02--01", "User: user1 | Bytes changed: null") in lines
+    assert ("2026-03-02--00", "User: user0 | Bytes changed: 2") in lines
+    assert len(lines) == 6
