@@ -5,6 +5,7 @@ import datetime as dt
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from brook.functions.text import split_like_java
 from brook.operators.joins import plan_text
@@ -80,3 +81,30 @@ def test_keyed_operators_stay_in_the_jvm_and_spread_keys(spark):
         big = [ln for ln in exchanges if "hashpartitioning(_rg" in ln and "_rb" in ln]
         assert big, text
         assert not any("SinglePartition" in ln for ln in exchanges), text
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["u1", "u2", None]), st.integers(0, 40)), min_size=1, max_size=40),
+       st.sampled_from([1, 3, 7]))
+def test_sessions_match_model(spark, events, bucket_s):
+    from brook.operators.sessions import session_reduce
+
+    # naive times are read in the session time zone, UTC, and come back the same way
+    rows = [(i, k, dt.datetime(2026, 3, 2) + dt.timedelta(seconds=s)) for i, (k, s) in enumerate(events)]
+    df = spark.createDataFrame(rows, "id long, k string, ts timestamp")
+    out = session_reduce(df, ["k"], "ts", "id", gap_us=5_000_000,
+                         aggs=[F.count(F.lit(1)).alias("n")], bucket_us=bucket_s * 1_000_000)
+    got = sorted((r.k or "", r.session_start, r.session_end, r.n) for r in out.collect())
+    want = []
+    for key in {k for _, k, _ in rows}:
+        times = sorted(t for _, k, t in rows if k == key)
+        start = prev = times[0]
+        n = 1
+        for t in times[1:]:
+            if (t - prev).total_seconds() > 5:
+                want.append((key or "", start, prev + dt.timedelta(seconds=5), n))
+                start, n = t, 0
+            prev = t
+            n += 1
+        want.append((key or "", start, prev + dt.timedelta(seconds=5), n))
+    assert got == sorted(want)
