@@ -10,13 +10,17 @@ seven fields, each ``seq`` once, re-sent lines counted again):
 * ``city_change``: within a customer's one-minute arrival window, the row
   making the second city change and every later row.
 
-The feed is parsed once and never shuffled as a whole just to drop
-redelivered copies: the list rules drop copies among their (few) hits after
-a semi join against size-checked replicated lists; the velocity rule
-partitions by (customer, window) once and drops copies and counts inside it;
-the city rule drops copies inside the (customer, window, time bucket)
-partitioning of its bucketed running count.  A customer holding a large
-share of the feed is therefore spread over its windows and buckets.
+All four rules are written over one partitioning of the used lines by
+(customer, one-minute arrival window): a velocity window (10 s) lies inside
+one minute, and the city walk is defined per minute.  The two window rules
+keep the same narrow columns below that exchange (seq, arrival time, raw
+line, customer, minute), so Spark shuffles the feed once for both.  The two
+list rules' semi joins against replicated lists are pushed below the
+exchange by the optimizer, so only their few hits are shuffled.
+Redelivered copies share their customer and minute, so each rule drops them
+inside the partitioning, without a shuffle of its own.  A customer holding a
+large share of the feed is spread over its minutes; one (customer, minute)
+group is bounded by that customer's arrival rate.
 
 Each rule keeps the alert row's raw line and arrival time, so the text form
 and the daily counts need no join back to the feed.
@@ -24,13 +28,13 @@ and the daily counts need no join back to the feed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.text import strip_one_cr
 from brook.functions.time import utc_day
+from brook.functions.txn import TXN_FIELDS
 from brook.operators.lookup import as_of_lookup, semi_lookup
-from brook.operators.running import running_transitions, time_bucket
 from brook.plans.transactions import used_transactions
 from brook.tables import read_table
 
@@ -38,7 +42,6 @@ VELOCITY_WINDOW = "10 seconds"
 VELOCITY_LIMIT = 10
 CITY_WINDOW = "1 minute"
 CITY_CHANGES = 2
-BUCKET_US = 10_000_000
 
 # Tags and message layouts of the text form of an alert, by rule.
 ALERT_TAGS = {
@@ -49,28 +52,59 @@ ALERT_TAGS = {
 }
 
 
-def alarmed_customer_hits(used: DataFrame, alarmed: DataFrame) -> DataFrame:
-    """Used rows (each seq once) whose customer_id is on the alarm list."""
-    return semi_lookup(used, alarmed, "customer_id", "customer_id").dropDuplicates(["seq"])
+def customer_minutes(used: DataFrame, window: str = CITY_WINDOW) -> DataFrame:
+    """Used lines partitioned by (customer_id, minute): seq, arrival_ts, line,
+    customer_id and minute (the start of the line's arrival window)."""
+    return (used.select("seq", "arrival_ts", "line", "customer_id",
+                        F.window("arrival_ts", window).start.alias("minute"))
+            .repartition("customer_id", "minute"))
 
 
-def lost_card_hits(used: DataFrame, lost: DataFrame) -> DataFrame:
-    """Used rows (each seq once) paid with a card on the lost list."""
-    return semi_lookup(used, lost, "card_id", "card_id").dropDuplicates(["seq"])
+def _field(name: str) -> Column:
+    """A field of the raw line, re-read after the shared exchange."""
+    return F.get(F.split(strip_one_cr("line"), ",", -1), TXN_FIELDS.index(name))
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["customer_id", "minute", "seq"])
+
+
+def alarmed_customer_hits(parts: DataFrame, alarmed: DataFrame) -> DataFrame:
+    """Lines (each seq once) whose customer_id is on the alarm list."""
+    return _once(semi_lookup(parts, alarmed, "customer_id", "customer_id"))
+
+
+def lost_card_hits(parts: DataFrame, lost: DataFrame) -> DataFrame:
+    """Lines (each seq once) paid with a card on the lost list."""
+    return _once(semi_lookup(parts.withColumn("card_id", _field("card_id")), lost, "card_id", "card_id"))
 
 
 def fraud_alarmed_customer(used: DataFrame, alarmed: DataFrame) -> DataFrame:
     """Used rows whose customer_id is on the alarm list (exact, case-sensitive)."""
-    return alarmed_customer_hits(used, alarmed).select("seq", "customer_id", "txn_id")
+    hits = alarmed_customer_hits(customer_minutes(used), alarmed)
+    return hits.select("seq", "customer_id", _field("txn_id").alias("txn_id"))
 
 
 def fraud_lost_card(used: DataFrame, lost: DataFrame) -> DataFrame:
     """Used rows paid with a card on the lost list (exact text, no trimming)."""
-    return lost_card_hits(used, lost).select("seq", "card_id", "customer_id", "txn_id")
+    hits = lost_card_hits(customer_minutes(used), lost)
+    return hits.select("seq", "card_id", "customer_id", _field("txn_id").alias("txn_id"))
+
+
+def velocity_in_minutes(parts: DataFrame, window_s: int = 10, limit: int = VELOCITY_LIMIT) -> DataFrame:
+    """Velocity windows (``window_s`` seconds, nested in the minute) with more than
+    ``limit`` rows: the count and the first row (arrival, seq, line)."""
+    if 60 % window_s:
+        raise ValueError("the velocity window must divide one minute")
+    rows = _once(parts).withColumn("w", F.window("arrival_ts", f"{window_s} seconds"))
+    agg = (rows.groupBy("customer_id", "minute", "w")
+           .agg(F.count(F.lit(1)).alias("txn_count"),
+                F.min(F.struct("arrival_ts", "seq", "line")).alias("_first")))
+    return agg.where(F.col("txn_count") > limit)
 
 
 def velocity_windows(used: DataFrame, window: Column, limit: int) -> DataFrame:
-    """Per (customer, arrival window) with more than ``limit`` rows: the count and
+    """Per (customer, any arrival window) with more than ``limit`` rows: the count and
     the window's first row (arrival, seq, line) in arrival order."""
     rows = used.withColumn("w", window)
     once = rows.repartition("customer_id", "w").dropDuplicates(["customer_id", "w", "seq"])
@@ -80,78 +114,85 @@ def velocity_windows(used: DataFrame, window: Column, limit: int) -> DataFrame:
     return agg.where(F.col("txn_count") > limit)
 
 
-def fraud_velocity(used: DataFrame, window: str = VELOCITY_WINDOW, limit: int = VELOCITY_LIMIT) -> DataFrame:
+def fraud_velocity(used: DataFrame, window_s: int = 10, limit: int = VELOCITY_LIMIT) -> DataFrame:
     """One alert per (customer, tumbling arrival window) with more than ``limit`` rows."""
-    hot = velocity_windows(used, F.window("arrival_ts", window), limit)
+    hot = velocity_in_minutes(customer_minutes(used), window_s, limit)
     return hot.select("customer_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "txn_count", F.col("_first.seq").alias("first_seq"))
 
 
 def fraud_velocity_sliding(used: DataFrame, window: str = VELOCITY_WINDOW, slide: str = "1 second",
                            limit: int = VELOCITY_LIMIT) -> DataFrame:
-    """The velocity rule over sliding arrival windows."""
+    """The velocity rule over sliding arrival windows (which cross minute boundaries)."""
     hot = velocity_windows(used, F.window("arrival_ts", window, slide), limit)
     return hot.select("customer_id", F.col("w.start").alias("window_start"), "txn_count",
                       F.col("_first.seq").alias("first_seq"))
 
 
-def city_changes(used: DataFrame, window: str = CITY_WINDOW) -> DataFrame:
-    """City changes per customer and arrival window, row by row in arrival order.
+def city_changes_in_minutes(parts: DataFrame) -> DataFrame:
+    """City changes per customer and minute, row by row in arrival order.
 
     The walk keeps the last city; an empty last city means "unset", so
     leaving it is not a change.  The last city after a row is always that
     row's city, so a row is a change exactly when the previous row's city is
     non-empty and differs from this one (compared lower-cased, untrimmed).
+    Copies sit next to each other in the arrival sort and are skipped there.
     """
-    rows = (used.withColumn("window_start", F.window("arrival_ts", window).start)
-            .withColumn("city_lc", F.lower("city")))
-
-    def changes(prev: Column, cur: Column) -> Column:
-        return prev.isNotNull() & (prev != "") & (cur != prev)
-
-    return running_transitions(rows, ["customer_id", "window_start"], ["arrival_ts", "seq"],
-                               time_bucket("arrival_ts", BUCKET_US), F.col("city_lc"), changes,
-                               "change_count", dedupe_on=["seq"])
-
-
-def running_change_count(used: DataFrame, window: str = CITY_WINDOW) -> DataFrame:
+    ordered = Window.partitionBy("customer_id", "minute").orderBy("arrival_ts", "seq")
+    rows = parts.withColumn("_copy", F.coalesce(F.lag("seq").over(ordered) == F.col("seq"), F.lit(False)))
+    rows = rows.where(~F.col("_copy")).drop("_copy").withColumn("city_lc", F.lower(_field("city")))
+    rows = rows.withColumn("_prev", F.lag("city_lc").over(ordered))
+    prev = F.col("_prev")
+    change = F.when(prev.isNotNull() & (prev != "") & (F.col("city_lc") != prev), 1).otherwise(0)
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flagged = rows.withColumn("_change", change)
+    return (flagged.withColumn("change_count", F.sum("_change").over(running).cast("long"))
+            .drop("_change", "_prev"))
+
+
+def running_change_count(used: DataFrame) -> DataFrame:
     """Every used row with its window, lower-cased city and change count so far."""
-    return city_changes(used, window).select("seq", "customer_id", "window_start",
-                                             F.col("city_lc").alias("city"), "change_count")
+    return city_changes_in_minutes(customer_minutes(used)).select(
+        "seq", "customer_id", F.col("minute").alias("window_start"), F.col("city_lc").alias("city"),
+        "change_count")
 
 
-def fraud_city_change(used: DataFrame, window: str = CITY_WINDOW, changes: int = CITY_CHANGES) -> DataFrame:
-    """Rows from the ``changes``-th city change on, within each customer's window."""
-    counted = city_changes(used, window)
+def fraud_city_change(used: DataFrame, changes: int = CITY_CHANGES) -> DataFrame:
+    """Rows from the ``changes``-th city change on, within each customer's minute."""
+    counted = city_changes_in_minutes(customer_minutes(used))
     return counted.where(F.col("change_count") >= changes).select(
-        "seq", "customer_id", "window_start", "change_count")
+        "seq", "customer_id", F.col("minute").alias("window_start"), "change_count")
 
 
 ALERT_COLUMNS = ["rule", "seq", "customer_id", "window_start", "metric"]
 
 
 def alert_details(used: DataFrame, alarmed: DataFrame, lost: DataFrame) -> DataFrame:
-    """All four rules as one frame, each alert with its row's ``line`` and ``arrival_ts``."""
+    """All four rules as one frame, each alert with its row's ``line`` and ``arrival_ts``.
+
+    The rules share one (customer, minute) partitioning of the feed.
+    """
+    parts = customer_minutes(used)
     no_ts = F.lit(None).cast("timestamp")
     no_metric = F.lit(None).cast("long")
-    parts = [
-        alarmed_customer_hits(used, alarmed).select(
+    branches = [
+        alarmed_customer_hits(parts, alarmed).select(
             F.lit("alarmed_customer").alias("rule"), "seq", "customer_id",
             no_ts.alias("window_start"), no_metric.alias("metric"), "line", "arrival_ts"),
-        lost_card_hits(used, lost).select(
+        lost_card_hits(parts, lost).select(
             F.lit("lost_card").alias("rule"), "seq", "customer_id",
             no_ts.alias("window_start"), no_metric.alias("metric"), "line", "arrival_ts"),
-        velocity_windows(used, F.window("arrival_ts", VELOCITY_WINDOW), VELOCITY_LIMIT).select(
+        velocity_in_minutes(parts).select(
             F.lit("velocity").alias("rule"), F.col("_first.seq").alias("seq"), "customer_id",
             F.col("w.start").alias("window_start"), F.col("txn_count").alias("metric"),
             F.col("_first.line").alias("line"), F.col("_first.arrival_ts").alias("arrival_ts")),
-        city_changes(used).where(F.col("change_count") >= CITY_CHANGES).select(
-            F.lit("city_change").alias("rule"), "seq", "customer_id", "window_start",
+        city_changes_in_minutes(parts).where(F.col("change_count") >= CITY_CHANGES).select(
+            F.lit("city_change").alias("rule"), "seq", "customer_id", F.col("minute").alias("window_start"),
             F.col("change_count").alias("metric"), "line", "arrival_ts"),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = branches[0]
+    for b in branches[1:]:
+        out = out.unionByName(b)
     return out
 
 

@@ -71,15 +71,19 @@ def test_prefix_line_count_counts_whole_lines(spark):
 def test_keyed_operators_stay_in_the_jvm_and_spread_keys(spark):
     feed = _sales(spark, [("June", "c", "p", 1)] * 30)
     txn = spark.createDataFrame([(1, T0, "gw", "T,2026-03-02 00:00:00,X,c,a,k,1")], TXN_LINES)
-    plans = [sales.running_avg(feed), sales.running_min_by(feed), sales.count_trigger_evict_job(feed),
-             sales.window_session_keyed(feed), fraud.running_change_count(used_transactions(txn)),
-             counters.count_batch_sum(spark.createDataFrame([(1, 1, 1, T0)], COUNTER_FEED))]
-    for df in plans:
+    bucketed = [sales.running_avg(feed), sales.running_min_by(feed), sales.count_trigger_evict_job(feed),
+                sales.window_session_keyed(feed),
+                counters.count_batch_sum(spark.createDataFrame([(1, 1, 1, T0)], COUNTER_FEED))]
+    by_minute = [fraud.running_change_count(used_transactions(txn)), fraud.fraud_velocity(used_transactions(txn))]
+    for df in bucketed + by_minute:
         text = plan_text(df)
         assert "ArrowEvalPython" not in text and "FlatMapGroupsInPandas" not in text and "BatchEvalPython" not in text
         exchanges = [ln for ln in text.splitlines() if "Exchange" in ln and "Broadcast" not in ln]
-        big = [ln for ln in exchanges if "hashpartitioning(_rg" in ln and "_rb" in ln]
-        assert big, text
+        if df in bucketed:
+            assert any("hashpartitioning(_rg" in ln and "_rb" in ln for ln in exchanges), text
+        else:
+            assert any("hashpartitioning(customer_id" in ln and "minute" in ln for ln in exchanges), text
+            assert text.count("lag(city_lc") <= 1
         assert not any("SinglePartition" in ln for ln in exchanges), text
 
 
