@@ -5,9 +5,11 @@ quarantine, and reports over valid transactions.
 and the raw ``line``.  Rows repeating a ``seq`` are one delivery; a line
 re-sent under a new ``seq`` is a separate row.
 
-The reports parse and validate first and drop copies afterwards, on just the
+The reports parse and classify first and drop copies afterwards, on just the
 columns they aggregate, so the shuffle that removes copies moves a few narrow
-columns of valid rows instead of raw lines.
+columns instead of raw lines; the validity filter runs after that
+aggregation, where the line is split once per row (pushed below the split,
+the filter would re-split the line for every field it tests).
 """
 
 from __future__ import annotations
@@ -59,21 +61,34 @@ def land_transactions(lines: DataFrame, valid_path: str, quarantine_path: str) -
      .write.mode("overwrite").partitionBy("arrival_day").parquet(quarantine_path))
 
 
-def _once(valid: DataFrame, *cols) -> DataFrame:
-    return valid.select("seq", *cols).dropDuplicates(["seq"])
+def valid_once(lines: DataFrame, *cols) -> DataFrame:
+    """Valid lines, each seq once, as ``seq`` and ``cols`` (expressions over the
+    typed columns of ``valid_transactions``).
+
+    Copies are equal in every column, so grouping by ``seq`` and the narrow
+    columns drops them; the validity flag rides along as an aggregated
+    integer, which keeps the aggregation hash-based and the filter above it.
+    """
+    typed = classify(lines).withColumnsRenamed({"txn_time": "txn_time_text", "amount": "amount_text"}) \
+        .withColumnsRenamed({"txn_ts": "txn_time", "amount_int": "amount"})
+    narrow = typed.select("seq", F.col("reason").isNull().cast("int").alias("_valid"), *cols)
+    keys = [c for c in narrow.columns if c != "_valid"]
+    once = narrow.groupBy(*keys).agg(F.max("_valid").alias("_valid"))
+    return once.where(F.col("_valid") == 1).drop("_valid")
 
 
-def customer_daily_spend(valid: DataFrame) -> DataFrame:
+def customer_daily_spend(lines: DataFrame) -> DataFrame:
     """Per customer and UTC arrival day: number and 64-bit total amount of valid rows."""
-    rows = _once(valid, "customer_id", utc_day("arrival_ts").alias("day"), "amount")
+    rows = valid_once(lines, "customer_id", utc_day("arrival_ts").alias("day"), "amount")
     return (rows.groupBy("customer_id", "day")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.sum(F.col("amount").cast("long")).alias("amount_sum")))
 
 
-def city_hourly_volume(valid: DataFrame) -> DataFrame:
+def city_hourly_volume(lines: DataFrame) -> DataFrame:
     """Per lower-cased (untrimmed) city and UTC arrival hour: count and total amount."""
-    rows = _once(valid, F.lower("city").alias("city"), utc_hour_start("arrival_ts").alias("hour_start"), "amount")
+    rows = valid_once(lines, F.lower("city").alias("city"), utc_hour_start("arrival_ts").alias("hour_start"),
+                      "amount")
     return (rows.groupBy("city", "hour_start")
             .agg(F.count(F.lit(1)).alias("txn_count"),
                  F.sum(F.col("amount").cast("long")).alias("amount_sum")))
@@ -81,7 +96,7 @@ def city_hourly_volume(valid: DataFrame) -> DataFrame:
 
 def txn_resend_report(used: DataFrame) -> DataFrame:
     """Transaction ids delivered under two or more sequence numbers."""
-    return (_once(used, "txn_id").groupBy("txn_id")
+    return (used.select("seq", "txn_id").dropDuplicates(["seq"]).groupBy("txn_id")
             .agg(F.count(F.lit(1)).alias("deliveries"), F.min("seq").alias("first_seq"),
                  F.max("seq").alias("last_seq"))
             .where(F.col("deliveries") >= 2))
@@ -92,23 +107,21 @@ def key_with_payload(used: DataFrame) -> DataFrame:
     return used.select("seq", "customer_id", "line")
 
 
-def distinct_cards_per_city_approx(valid: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct cards per city and UTC day (HyperLogLog++ sketch per group).
-
-    A copy repeats a card already counted, so copies need no removal here.
-    """
-    return (valid.groupBy(F.lower("city").alias("city"), utc_day("arrival_ts").alias("day"))
+def distinct_cards_per_city_approx(lines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
+    """Estimated distinct cards per city and UTC day (HyperLogLog++ sketch per group)."""
+    rows = valid_once(lines, F.lower("city").alias("city"), utc_day("arrival_ts").alias("day"), "card_id")
+    return (rows.groupBy("city", "day")
             .agg(F.approx_count_distinct("card_id", relative_sd).cast("long").alias("est_cards")))
 
 
-def amount_quantiles_approx(valid: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def amount_quantiles_approx(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per city: exact count and approximate median and 99th percentile amount.
 
     ``percentile_approx`` keeps a bounded quantile summary per group; its rank
     error is at most ``1 / accuracy`` of the group's size.
     """
     q = F.percentile_approx("amount", [0.5, 0.99], accuracy)
-    return (_once(valid, "city", "amount").groupBy(F.lower("city").alias("city"))
+    return (valid_once(lines, F.lower("city").alias("city"), "amount").groupBy("city")
             .agg(F.count(F.lit(1)).alias("txn_count"), q.alias("_q"))
             .select("city", "txn_count", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p99")))
@@ -172,11 +185,11 @@ def _raw(spark, tables_dir):
 
 
 def customer_daily_spend_from_tables(spark, tables_dir):
-    return customer_daily_spend(valid_transactions(_raw(spark, tables_dir)))
+    return customer_daily_spend(_raw(spark, tables_dir))
 
 
 def city_hourly_volume_from_tables(spark, tables_dir):
-    return city_hourly_volume(valid_transactions(_raw(spark, tables_dir)))
+    return city_hourly_volume(_raw(spark, tables_dir))
 
 
 def txn_resend_report_from_tables(spark, tables_dir):
@@ -188,8 +201,8 @@ def key_with_payload_from_tables(spark, tables_dir):
 
 
 def distinct_cards_per_city_approx_from_tables(spark, tables_dir):
-    return distinct_cards_per_city_approx(valid_transactions(_raw(spark, tables_dir)))
+    return distinct_cards_per_city_approx(_raw(spark, tables_dir))
 
 
 def amount_quantiles_approx_from_tables(spark, tables_dir):
-    return amount_quantiles_approx(valid_transactions(_raw(spark, tables_dir)))
+    return amount_quantiles_approx(_raw(spark, tables_dir))
