@@ -18,10 +18,12 @@ decreases along the order (a ``seq`` range, or a slice of arrival time):
 5. joining that offset back and combining it with the in-bucket value gives
    the exact running aggregate.
 
-Steps 2, 3 and 5 reuse the partitioning of step 1 (keys are replaced by
+Steps 2 and 5 reuse the partitioning of step 1 (keys are replaced by
 non-null stand-ins so the join needs no other distribution), so a hot key is
-spread over as many tasks as it has buckets and the big side is shuffled
-once; only the small summaries move again.
+spread over as many tasks as it has buckets and the wide rows are shuffled
+once.  Spark derives the summaries of step 3 from a second, narrow pass over
+the input (only the key, order and measure columns); after that only the
+small summaries move.
 """
 
 from __future__ import annotations
@@ -89,11 +91,7 @@ def prepare(df: DataFrame, keys: list[str], bucket: Column, dedupe_on: list[str]
     same partitioning.  When the copies' columns are part of ``order`` they
     sit next to each other in the sort the running windows need anyway, so
     a ``lag`` over that sort finds them without another sort or shuffle.
-    Frames already prepared are returned unchanged, so a chain of running
-    aggregates shuffles the data once.
     """
-    if _BUCKET in df.columns:
-        return df
     d = df.withColumn(_BUCKET, bucket)
     groups = []
     for i, k in enumerate(keys):
@@ -142,8 +140,7 @@ def _combine(kind: str, inner: Column, offset: Column) -> Column:
 
 
 def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                      measures: list[Measure], dedupe_on: list[str] | None = None,
-                      keep_partitioning: bool = False) -> DataFrame:
+                      measures: list[Measure], dedupe_on: list[str] | None = None) -> DataFrame:
     """Add one column per measure holding its running value.
 
     ``keys`` may be empty (one running aggregate over all rows); null keys
@@ -151,8 +148,7 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket:
     ``bucket`` must never decrease along ``order``.  ``prev`` measures must
     be structs whose leading fields are the order columns, so that the
     greatest one of a bucket is its last row.  ``dedupe_on`` drops copies
-    first (see ``prepare``).  ``keep_partitioning`` keeps the internal
-    columns so a following running aggregate reuses the partitioning.
+    first (see ``prepare``).
     """
     d = prepare(df, keys, bucket, dedupe_on, order)
     groups = _groups(d)
@@ -182,9 +178,8 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket:
                  for m in measures])
 
     joined = d.join(offsets, part, "inner")
-    keep = part if keep_partitioning else []
     return joined.select(
-        *keep, *[F.col(c) for c in user_cols],
+        *[F.col(c) for c in user_cols],
         *[_combine(m.kind, F.col(f"_i_{m.name}"), F.col(f"_o_{m.name}")).alias(m.name)
           for m in measures])
 
@@ -233,11 +228,6 @@ def running_transitions(df: DataFrame, keys: list[str], order: list[str], bucket
         F.when(F.col("_tfirst"), F.col("_bprev")).otherwise(F.col("_tprev")).alias(f"prev_{name}"))
 
 
-def drop_internal(df: DataFrame) -> DataFrame:
-    """Remove the bucket and group columns kept by ``keep_partitioning``."""
-    return df.drop(_BUCKET, *_groups(df))
-
-
 def seq_bucket(seq: str = "seq", rows_per_bucket: int = 1 << 20) -> Column:
     """Bucket a ``seq`` order into ranges of ``rows_per_bucket`` sequence numbers."""
     return F.floor(F.col(seq) / F.lit(rows_per_bucket)).cast("long")
