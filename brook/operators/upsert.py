@@ -72,9 +72,18 @@ class SnapshotTable:
             return None
         return self.spark.read.parquet(f"{self.path}/v={versions[-1]:06d}")
 
-    def replace(self, df: DataFrame) -> DataFrame:
+    def has_version(self, version: int) -> bool:
+        return version in self._versions()
+
+    def before(self, version: int) -> DataFrame | None:
+        """The newest complete snapshot older than ``version``, if any."""
+        older = [v for v in self._versions() if v < version]
+        return self.spark.read.parquet(f"{self.path}/v={older[-1]:06d}") if older else None
+
+    def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as the next snapshot (or as ``version``) and return it."""
         versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
+        nxt = version if version is not None else ((versions[-1] + 1) if versions else 1)
         target = f"{self.path}/v={nxt:06d}"
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)

@@ -128,3 +128,29 @@ def land_transactions_stream(spark: SparkSession, source_path: str, checkpoint_p
     writer = (once.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path)
               .foreachBatch(write))
     return run_available(writer)
+
+
+def run_list_upserts(spark: SparkSession, source_path: str, name: str, checkpoint_path: str, table_path: str,
+                     merge, max_files_per_trigger: int | None = None):
+    """Merge listings landing in ``source_path`` into the keyed table at ``table_path``.
+
+    ``name`` is the list's stored layout (``alarmed_customers`` or
+    ``lost_cards``) and ``merge`` its merge rule (``plans.lists.merge_alarm_listings``
+    or ``merge_lost_reports``).  Micro-batch ``n`` writes snapshot ``n + 1``
+    from the newest older snapshot; a replayed batch whose snapshot exists is
+    skipped, so no listing is counted twice.
+    """
+    from brook.operators.upsert import SnapshotTable
+
+    table = SnapshotTable(spark, table_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
+        if table.has_version(version):
+            return
+        table.replace(merge(table.before(version), batch), version)
+
+    listings = read_stream_table(spark, source_path, name, max_files_per_trigger)
+    writer = listings.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path) \
+        .foreachBatch(write)
+    return run_available(writer)

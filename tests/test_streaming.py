@@ -140,3 +140,22 @@ def test_rolling_edit_log_one_folder_per_hour(spark, scratch):
     assert ("2026-03-02--01", "User: user1 | Bytes changed: null") in lines
     assert ("2026-03-02--00", "User: user0 | Bytes changed: 2") in lines
     assert len(lines) == 6
+
+
+def test_list_upserts_stream_counts_each_listing_once(spark, scratch):
+    from brook.operators.upsert import SnapshotTable
+    from brook.plans.lists import merge_alarm_listings
+    from brook.streaming.feeds import run_list_upserts
+    from brook.tables import ALARMED_CUSTOMERS
+
+    rows = [("c1", "a1", None, "x"), ("c1", "a0", T0, "y"), ("c2", None, None, None),
+            ("c1", None, T0 + dt.timedelta(days=1), None), ("C1", "a9", T0, "z")]
+    df = spark.createDataFrame(rows, ALARMED_CUSTOMERS)
+    args = ("alarmed_customers", f"{scratch}/ck", f"{scratch}/table", merge_alarm_listings)
+    _land(df.limit(2), f"{scratch}/feed", "a")
+    run_list_upserts(spark, f"{scratch}/feed", *args, max_files_per_trigger=1)
+    _land(spark.createDataFrame(rows[2:], ALARMED_CUSTOMERS), f"{scratch}/feed", "b")
+    run_list_upserts(spark, f"{scratch}/feed", *args, max_files_per_trigger=1)
+    got = SnapshotTable(spark, f"{scratch}/table").current()
+    want = merge_alarm_listings(None, df)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
