@@ -50,6 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     job("event-windows-stream", "source", "checkpoint", "output", size="5 seconds", slide=None)
     job("edit-log-stream", "source", "checkpoint", "output")
     job("merge-sales", "batch", "table")
+    job("upsert-list-stream", "source", "checkpoint", "table", list="alarmed_customers")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
 
@@ -99,6 +100,11 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "edit-log-stream":
         from brook.streaming.feeds import run_rolling_text
         run_rolling_text(spark, args.source, args.checkpoint, args.output)
+    elif args.job == "upsert-list-stream":
+        from brook.plans.lists import merge_alarm_listings, merge_lost_reports
+        from brook.streaming.feeds import run_list_upserts
+        merge = {"alarmed_customers": merge_alarm_listings, "lost_cards": merge_lost_reports}[args.list]
+        run_list_upserts(spark, args.source, args.list, args.checkpoint, args.table, merge)
     elif args.job == "merge-sales":
         from brook.plans.lists import merge_sales
         merge_sales(spark, args.table, _read(spark, args.batch, "profit_feed"))
