@@ -33,3 +33,19 @@ def test_text_lines_terminators(spark, scratch):
         fh.write("first\r\nmid\rdle\n\n   \nlast é".encode("utf-8"))
     got = sorted(r.line for r in read_text_lines(spark, folder).collect())
     assert got == sorted(["first", "mid\rdle", "", "   ", "last é"])
+
+
+def test_landing_feed_keeps_line_text_and_stamps_arrival(spark, scratch):
+    from brook.streaming.feeds import run_landing_feed
+    from brook.tables import TXN_LINES
+
+    folder = f"{scratch}/landing"
+    os.makedirs(folder)
+    # made-up transaction lines for the test, with a tab inside, a trailing CR and an empty line
+    with open(f"{folder}/part-1.txt", "wb") as fh:
+        fh.write(b"1\tT1,a\tb,c\r\n2\t\n3\tT3,x\n3\tT3,x")
+    at = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    times = spark.createDataFrame([(s, at + dt.timedelta(seconds=s), "gw", "") for s in (1, 2, 3)], TXN_LINES)
+    got = run_landing_feed(spark, folder, times, f"{scratch}/ck", f"{scratch}/out")
+    rows = sorted((r.seq, r.line, r.arrival_ts.second) for r in got.collect())
+    assert rows == [(1, "T1,a\tb,c\r", 1), (2, "", 2), (3, "T3,x", 3), (3, "T3,x", 3)]
