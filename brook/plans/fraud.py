@@ -43,12 +43,13 @@ VELOCITY_LIMIT = 10
 CITY_WINDOW = "1 minute"
 CITY_CHANGES = 2
 
-# Tags and message layouts of the text form of an alert, by rule.
-ALERT_TAGS = {
-    "alarmed_customer": "___ALARM___",
-    "lost_card": "__ALARM__",
-    "velocity": "__ALARM__",
-    "city_change": "___ALARM___",
+# The text form of an alert, by rule: the text before "C,L" (customer and line; for
+# velocity "C,L,count") and the text after it.
+ALERT_TEXT = {
+    "alarmed_customer": ("(___ALARM___,Transaction: (", ") is by an ALARMED customer)"),
+    "lost_card": ("(__ALARM__,Transaction: (", ") issued via LOST card)"),
+    "velocity": ("(__ALARM__,(", ") marked for >10 TXNs)"),
+    "city_change": ("(___ALARM___,(", ") marked for FREQUENT city changes)"),
 }
 
 
@@ -207,22 +208,13 @@ def fraud_alert_text(details: DataFrame) -> DataFrame:
     ``L`` is the alert row's line without one trailing carriage return and
     ``C`` the alert's customer.
     """
-    j = details.withColumn("_line", strip_one_cr("line"))
-    c, ln = F.col("customer_id"), F.col("_line")
-    rule = F.col("rule")
-    text = (F.when(rule == "alarmed_customer",
-                   F.concat(F.lit(f"({ALERT_TAGS['alarmed_customer']},Transaction: ("), c, F.lit(","), ln,
-                            F.lit(") is by an ALARMED customer)")))
-            .when(rule == "lost_card",
-                  F.concat(F.lit(f"({ALERT_TAGS['lost_card']},Transaction: ("), c, F.lit(","), ln,
-                           F.lit(") issued via LOST card)")))
-            .when(rule == "velocity",
-                  F.concat(F.lit(f"({ALERT_TAGS['velocity']},("), c, F.lit(","), ln, F.lit(","),
-                           F.col("metric").cast("string"), F.lit(") marked for >10 TXNs)")))
-            .when(rule == "city_change",
-                  F.concat(F.lit(f"({ALERT_TAGS['city_change']},("), c, F.lit(","), ln,
-                           F.lit(") marked for FREQUENT city changes)"))))
-    return j.select("rule", "seq", text.alias("text"))
+    body = F.concat_ws(",", F.col("customer_id"), strip_one_cr("line"),
+                       F.when(F.col("rule") == "velocity", F.col("metric").cast("string")))
+    text = None
+    for rule, (before, after) in ALERT_TEXT.items():
+        piece = F.concat(F.lit(before), body, F.lit(after))
+        text = F.when(F.col("rule") == rule, piece) if text is None else text.when(F.col("rule") == rule, piece)
+    return details.select("rule", "seq", text.alias("text"))
 
 
 def alert_counts_daily(details: DataFrame) -> DataFrame:
