@@ -68,8 +68,7 @@ def main(argv: list[str] | None = None) -> None:
         run_fraud_stream(spark, args.feed, args.alarmed, args.lost, args.output, args.checkpoint)
     elif args.job == "ingest-transactions":
         from brook.plans.transactions import land_transactions
-        land_transactions(_read(spark, args.input, "txn_lines").dropDuplicates(["seq"]), args.valid,
-                          args.quarantine)
+        land_transactions(_read(spark, args.input, "txn_lines"), args.valid, args.quarantine)
     elif args.job == "ingest-transactions-stream":
         from brook.streaming.feeds import land_transactions_stream
         land_transactions_stream(spark, args.source, args.checkpoint, args.valid, args.quarantine)

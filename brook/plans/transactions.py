@@ -14,6 +14,7 @@ the filter would re-split the line for every field it tests).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,12 +54,18 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 def land_transactions(lines: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Write the typed table and the quarantine, partitioned by arrival day.
 
-    Every ``seq`` goes to exactly one of the two outputs.
+    Each ``seq`` is used once and goes to exactly one of the two outputs.  The
+    deduplicated lines are kept (memory, then disk) for the two writes so the
+    feed is read and shuffled once; lost blocks are recomputed from the feed.
     """
-    (valid_transactions(lines).withColumn("arrival_day", utc_day("arrival_ts"))
-     .write.mode("overwrite").partitionBy("arrival_day").parquet(valid_path))
-    (quarantined_lines(lines).withColumn("arrival_day", utc_day("arrival_ts"))
-     .write.mode("overwrite").partitionBy("arrival_day").parquet(quarantine_path))
+    once = lines.dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (valid_transactions(once).withColumn("arrival_day", utc_day("arrival_ts"))
+         .write.mode("overwrite").partitionBy("arrival_day").parquet(valid_path))
+        (quarantined_lines(once).withColumn("arrival_day", utc_day("arrival_ts"))
+         .write.mode("overwrite").partitionBy("arrival_day").parquet(quarantine_path))
+    finally:
+        once.unpersist()
 
 
 def valid_once(lines: DataFrame, *cols) -> DataFrame:
