@@ -69,11 +69,23 @@ def late_tick_share_hourly(readings: DataFrame, size_ms: int = 5_000) -> DataFra
 
 def window_tumbling_all_event(readings: DataFrame, size_ms: int = 5_000) -> DataFrame:
     """Sum of all readings per tumbling event-time window, late readings dropped."""
-    kept = with_lateness(readings, size_ms).where(~F.col("is_late"))
-    return (kept.groupBy("window_start")
+    return event_windows_with_late_output(readings, size_ms)[0]
+
+
+def event_windows_with_late_output(readings: DataFrame, size_ms: int = 5_000) -> tuple[DataFrame, DataFrame]:
+    """Tumbling event-time window sums and, as a side output, the readings they dropped.
+
+    Both come from one lateness computation, so every reading is in exactly
+    one of the two: counted in its window, or listed as late.
+    """
+    lat = with_lateness(readings, size_ms)
+    kept = lat.where(~F.col("is_late"))
+    sums = (kept.groupBy("window_start")
             .agg(F.sum(F.col("value").cast("long")).alias("value_sum"), F.count(F.lit(1)).alias("row_count"))
             .select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size_ms} MILLISECONDS"))
                     .alias("window_end"), "value_sum", "row_count"))
+    late = lat.where("is_late").select("seq", "meter_id", "event_ts", "window_start")
+    return sums, late
 
 
 def window_sliding_all_event(readings: DataFrame, size: str = "4 seconds", slide: str = "2 seconds") -> DataFrame:

@@ -112,3 +112,17 @@ def test_sessions_match_model(spark, events, bucket_s):
             n += 1
         want.append((key or "", start, prev + dt.timedelta(seconds=5), n))
     assert got == sorted(want)
+
+
+def test_event_windows_side_output_partitions_readings(spark):
+    from brook.plans.meters import event_windows_with_late_output
+    from brook.tables import METER_TICKS
+
+    # arrival order: 1 (t=1s), 2 (t=7s), 3 (t=2s, late: window [0,5) closed by 7s), 4 (t=6s, open window)
+    rows = [(1, "m", 1000, 1, T0), (2, "m", 7000, 2, T0 + dt.timedelta(seconds=1)),
+            (3, "m", 2000, 4, T0 + dt.timedelta(seconds=2)), (4, "m", 6000, 8, T0 + dt.timedelta(seconds=3)),
+            (4, "m", 6000, 8, T0 + dt.timedelta(seconds=3))]
+    sums, late = event_windows_with_late_output(spark.createDataFrame(rows, METER_TICKS))
+    assert [r.seq for r in late.collect()] == [3]
+    got = sorted((r.window_start.second, r.value_sum, r.row_count) for r in sums.collect())
+    assert got == [(0, 1, 1), (5, 10, 2)]
