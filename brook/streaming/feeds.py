@@ -110,7 +110,10 @@ def land_transactions_stream(spark: SparkSession, source_path: str, checkpoint_p
 
     Copies of a ``seq`` are dropped by a streaming deduplication whose state
     is kept for ``copy_window`` of arrival time (copies share their arrival
-    time, so they are always caught within it).  Each micro-batch writes its
+    time, so they are always caught within it).  Like every watermarked
+    operator it also drops a row whose arrival time is more than
+    ``copy_window`` behind the newest one seen; arrival time is stamped on
+    landing, so a live feed does not go back that far.  Each micro-batch writes its
     two outputs under ``batch_id=N``, overwritten if the batch is replayed
     after a failure, so every ``seq`` is written exactly once.
     """
