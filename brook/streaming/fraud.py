@@ -15,7 +15,10 @@ is re-emitted with its growing count whenever its window gains rows, so the
 query runs in update mode and writes an exactly-once changelog (one folder
 per micro-batch, overwritten on replay); the alert table is the latest row
 per (rule, seq).  State of a customer is dropped once the arrival-time
-watermark passes the end of its open one-minute window.
+watermark passes the end of its open one-minute window.  The watermark is the
+newest arrival time of earlier micro-batches; arrival time is stamped when a
+line lands, so the feed never goes behind it (a replay must land its files in
+arrival order).
 """
 
 from __future__ import annotations
