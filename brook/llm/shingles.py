@@ -8,6 +8,8 @@ pair of texts share a hash with a chance of about 10**-13.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -42,26 +44,37 @@ class _WordHasher:
     def __init__(self) -> None:
         self._up = self._down = np.zeros(0, dtype=np.uint64)
 
-    def words(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start positions and hashes of the words of a byte array."""
+    def words(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if len(self._up) < len(data) + 1:
             n = max(len(data) + 1, SLICE_BYTES + (1 << 16))
             self._up, self._down = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
         edge = np.flatnonzero(np.diff(np.concatenate([[True], _IS_SPACE[data], [True]])))
         start, end = edge[::2], edge[1::2]
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * self._up[:len(data)])])
-        return start, mix((total[end] - total[start]) * self._down[start])
+        return start, end, mix((total[end] - total[start]) * self._down[start])
 
 
 _HASHER = _WordHasher()
 
 
-def _slices(offsets: np.ndarray):
+def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end positions and hashes of the words of a byte array."""
+    return _HASHER.words(data)
+
+
+def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Texts in groups of bounded size: ``(first, last, data, starts)``, where
+    ``data`` holds the bytes of texts ``first`` to ``last - 1`` with a space in
+    front of each, and text i begins at ``starts[i - first]``.  Null is empty."""
+    texts = texts.cast(pa.large_string()).fill_null("")
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else [0]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(offsets) - 1:
         last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
-        last = max(last, first + 1)
-        yield first, last
+        last = min(max(last, first + 1), len(texts))
+        gaps = offsets[first:last] - offsets[first]
+        yield first, last, np.insert(data[offsets[first]:offsets[last]], gaps, 32), gaps + np.arange(last - first) + 1
         first = last
 
 
@@ -79,17 +92,10 @@ def shingle_sets(texts: pa.Array, words_each: int = 5) -> list[np.ndarray]:
     A text with fewer words than ``words_each`` has its whole word sequence as
     its only n-gram; a null text or one without words has none.
     """
-    texts = texts.cast(pa.large_string()).fill_null("")
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(texts) or offsets[-1] == offsets[0]:
-        return [np.zeros(0, np.uint64)] * len(texts)
-    data = np.frombuffer(texts.buffers()[2], np.uint8)
     sets = []
-    for first, last in _slices(offsets):
-        gaps = offsets[first:last] - offsets[first]
-        # a space between texts keeps the last word of one apart from the next
-        start, words = _HASHER.words(np.insert(data[offsets[first]:offsets[last]], gaps, 32))
-        bounds = np.append(np.searchsorted(start, gaps + np.arange(last - first)), len(start))
+    for first, last, data, text_start in text_slices(texts):
+        start, _, words = word_hashes(data)
+        bounds = np.append(np.searchsorted(start, text_start), len(start))
         runs = _rolled(words, words_each)
         for lo, hi in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             n = hi - lo
