@@ -16,7 +16,8 @@ Two rules keep the matrix thin without losing a pair:
 
 An n-gram that still has many documents (a large group of near copies) would
 give all pairs of them.  These documents are first compared with one of them;
-then only those that the links found so far leave apart meet each other.
+then only those meet that the links found so far leave apart, and whose later
+n-grams are enough for the threshold.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ MANY = 64
 #: Size of the hash filter that picks the documents of candidate pairs; it is
 #: broadcast, and holds this many longs at most.
 FILTER_SLOTS = 1 << 20
+#: Documents in a tile, on average, when sets are counted in full.
+TILE = 1000
 
 
 def _column(batch: pa.RecordBatch | pa.Table, name: str) -> pa.Array:
@@ -48,7 +51,12 @@ def _column(batch: pa.RecordBatch | pa.Table, name: str) -> pa.Array:
 
 def _set_hash(own: np.ndarray) -> int:
     """One value for a whole set, as a signed long."""
-    return int((mix(own + np.uint64(len(own))).sum() * np.uint64(0x9E3779B97F4A7C15)).astype(np.int64))
+    return int(mix(own + np.uint64(len(own))).sum().astype(np.int64))
+
+
+def _entering(size, percent: int):
+    """How many n-grams of a set of ``size`` enter the matrix."""
+    return size + (-percent * size) // 100 + 1
 
 
 def _counter(grams: np.ndarray) -> np.ndarray:
@@ -101,29 +109,30 @@ def _postings(words_each: int, percent: int, blocks: int, rarity):
     """The thinned matrix, packed by block of n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, nodes, sizes, seen = [], [], [], set()
+            grams, places, nodes, sizes, seen = [], [], [], [], set()
             for own in shingle_sets(_column(batch, "text"), words_each):
                 n = len(own)
                 node = _set_hash(own) if n else None
                 if node is None or node in seen:
                     continue
                 seen.add(node)
-                keep = n + (-percent * n) // 100 + 1
+                keep = int(_entering(n, percent))
                 grams.append(own[np.argsort(rarity.value[_counter(own)], kind="stable")[:keep]])
+                places.append((np.arange(keep) * 255 // keep).astype(np.uint8))
                 nodes.append(node)
                 sizes.append(n)
             if not grams:
                 continue
             lengths = [len(g) for g in grams]
             gram, node = np.concatenate(grams), np.repeat(np.array(nodes, np.int64), lengths)
-            size = np.repeat(np.array(sizes, np.int32), lengths)
+            size, place = np.repeat(np.array(sizes, np.int32), lengths), np.concatenate(places)
             block = ((mix(gram) >> np.uint64(40)) * np.uint64(blocks) >> np.uint64(24)).astype(np.int32)
             order = np.argsort(block, kind="stable")
             block = block[order]
             starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
             cut = lambda x: pa.array([p.tobytes() for p in np.split(x[order], starts[1:])], pa.binary())
-            yield pa.record_batch([pa.array(block[starts]), cut(gram), cut(node), cut(size)],
-                                  ["block", "gram", "node", "size"])
+            yield pa.record_batch([pa.array(block[starts]), cut(gram), cut(node), cut(size), cut(place)],
+                                  ["block", "gram", "node", "size", "place"])
     return run
 
 
@@ -139,24 +148,30 @@ def _pairs_table(a, b, size_a, size_b, shared=None, gram=None) -> pa.Table:
 
 def _block_product(percent: int, many: int):
     """One block: how many n-grams each pair shares.  Of an n-gram with more than
-    ``many`` documents: each document beside the first (``shared`` is null), and
-    the list itself (``gram`` is set)."""
+    ``many`` documents: each document beside one of them (``shared`` is null), and
+    the list itself (``gram`` is set, ``size_b`` the n-grams from this one on)."""
     def run(block: pa.Table) -> pa.Table:
         whole = lambda name, kind: np.concatenate([np.frombuffer(x, kind) for x in block.column(name).to_pylist()])
         gram, node, size = whole("gram", np.uint64), whole("node", np.int64), whole("size", np.int32)
+        place = whole("place", np.uint8)
         order = np.lexsort((node, size, gram))
-        gram, node, size = gram[order], node[order], size[order]
+        gram, node, size, place = gram[order], node[order], size[order], place[order]
         new = np.append(True, (gram[1:] != gram[:-1]) | (node[1:] != node[:-1]))  # copies from other batches go
-        gram, node, size = gram[new], node[new], size[new]
+        gram, node, size, place = gram[new], node[new], size[new], place[new]
         starts = np.flatnonzero(np.append(True, gram[1:] != gram[:-1]))
         lengths = np.diff(np.append(starts, len(gram)))
         length, first = np.repeat(lengths, lengths), np.repeat(starts, lengths)
         big = length > many
-        tables = [_pairs_table(node[big], None, size[big], None, gram=gram[big].view(np.int64))]
-        rest = np.flatnonzero(big & (np.arange(len(gram)) != first))
-        rest = rest[100 * size[first[rest]].astype(np.int64) >= percent * size[rest].astype(np.int64)]
-        stars = np.unique(np.stack([node[first[rest]], node[rest], size[first[rest]], size[rest]]), axis=1)
-        tables.append(_pairs_table(*stars))
+        # how many of its n-grams a document has from this one on, in order of rarity
+        rest_of = size[big] - place[big].astype(np.int64) * _entering(size[big].astype(np.int64), percent) // 255
+        tables = [_pairs_table(node[big], None, size[big], rest_of.astype(np.int32), gram=gram[big].view(np.int64))]
+        # the document with the fewest rarer n-grams is the one least edited
+        inner = np.lexsort((node, place, gram))[first]
+        rest = np.flatnonzero(big & (np.arange(len(gram)) != inner))
+        low, high = np.minimum(size[inner[rest]], size[rest]), np.maximum(size[inner[rest]], size[rest])
+        rest = rest[100 * low.astype(np.int64) >= percent * high.astype(np.int64)]
+        stars = np.unique(np.stack([np.minimum(node[inner[rest]], node[rest]), np.maximum(node[inner[rest]], node[rest])]), axis=1)
+        tables.append(_pairs_table(*stars, None, None))
         left, right = [], []
         at = np.flatnonzero(~big & (length > 1))
         for step in range(1, many):
@@ -180,13 +195,18 @@ def _block_product(percent: int, many: int):
     return run
 
 
-def _can_reach(percent: int):
-    """Whether a pair that shares ``shared`` n-grams of the thinned matrix may
-    still reach the threshold: beyond those, it shares at most what the larger
-    set keeps out of the matrix."""
+def _within_reach(product: DataFrame, percent: int) -> DataFrame:
+    """Pairs of short lists that may still reach the threshold.  Beyond the n-grams
+    counted, a pair shares at most those that both have on long lists, and what the
+    larger set keeps out of the matrix."""
+    counted = product.where("shared is not null").groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"))
+    on_long = product.where("gram is not null").groupBy("a").agg(F.count("*").alias("long_a"))
+    counted = (counted.join(on_long, "a", "left")
+               .join(on_long.select(F.col("a").alias("b"), F.col("long_a").alias("long_b")), "b", "left"))
     larger = F.greatest("size_a", "size_b").cast("long")
-    most = F.col("shared") + F.ceil(larger * percent / 100) - 1
-    return most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent
+    most = (F.col("shared") + F.least(F.coalesce("long_a", F.lit(0)), F.coalesce("long_b", F.lit(0)))
+            + F.ceil(larger * percent / 100) - 1)
+    return counted.where(most * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent).select("a", "b")
 
 
 def _sets(words_each: int):
@@ -199,57 +219,61 @@ def _sets(words_each: int):
 
 
 def _count_in_full(percent: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for one, other in zip(batch.column("grams_a"), batch.column("grams_b")):
-                x, y = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]))
-                shared = int((both[1:] == both[:-1]).sum())
-                linked.append(100 * shared >= percent * (len(both) - shared))
-            kept = batch.filter(pa.array(linked, pa.bool_()))
-            yield pa.record_batch([kept.column("a"), kept.column("b")], ["u", "v"])
+    """The pairs of two tiles of documents that reach the threshold."""
+    def run(pairs: pa.Table, members: pa.Table) -> pa.Table:
+        sets = dict(zip(members.column("node").to_pylist(), (np.frombuffer(g, np.uint64) for g in members.column("grams").to_pylist())))
+        linked = []
+        for a, b in zip(pairs.column("a").to_pylist(), pairs.column("b").to_pylist()):
+            both = np.concatenate([sets[a], sets[b]])
+            both.sort()
+            shared = int((both[1:] == both[:-1]).sum())
+            linked.append(100 * shared >= percent * (len(both) - shared))
+        return pairs.filter(pa.array(linked, pa.bool_())).select(["a", "b"]).rename_columns(["u", "v"])
     return run
 
 
 def _links(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets reach the threshold, as ``(u, v)``."""
+    """The pairs ``(a, b)`` whose whole sets reach the threshold, as ``(u, v)``.
+
+    Documents are dealt into tiles; a set travels once to each pair of tiles in which
+    it has partners, however many these are.
+    """
     slot = F.pmod("node", F.lit(FILTER_SLOTS))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).select(slot.alias("slot")).distinct()
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    wanted = nodes.select(slot.alias("slot")).distinct()
+    tiles = 1 + nodes.agg(F.approx_count_distinct("node")).first()[0] // TILE
+    tile = lambda node: F.pmod(F.xxhash64(node), F.lit(tiles))
+    dealt = pairs.select("a", "b", F.least(tile("a"), tile("b")).alias("low"), F.greatest(tile("a"), tile("b")).alias("high"))
     sets = (docs.select("text").mapInArrow(_sets(words_each), "node long, grams binary")
             .join(F.broadcast(wanted), slot == F.col("slot"), "left_semi")
             .groupBy("node").agg(F.first("grams").alias("grams")))
-    sides = (pairs.select("a", "b")
-             .join(sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a")), "a")
-             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b")), "b"))
-    return sides.mapInArrow(_count_in_full(percent), "u long, v long")
+    members = (dealt.select(F.col("low").alias("of_low"), F.col("high").alias("of_high"), F.explode(F.array("a", "b")).alias("node"))
+               .distinct().join(sets, "node"))
+    return (dealt.groupBy("low", "high").cogroup(members.groupBy("of_low", "of_high"))
+            .applyInArrow(_count_in_full(percent), "u long, v long"))
 
 
 def _apart(product: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents on one long list that ``links`` leave apart."""
+    """Pairs of documents on one long list that ``links`` leave apart.
+
+    A pair is only taken at the first n-gram that it shares in order of rarity.  All
+    others it shares come later in both documents, so it is left out where too few
+    come later for the threshold.
+    """
     found = connected_components(links)
-    lists = (product.where("gram is not null").select("gram", F.col("a").alias("node"), F.col("size_a").alias("size"))
+    lists = (product.where("gram is not null")
+             .select("gram", F.col("a").alias("node"), F.col("size_a").cast("long").alias("size"), F.col("size_b").alias("rest"))
              .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    groups = lists.groupBy("gram", "component").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    groups = lists.groupBy("gram", "component").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
+    enough = lambda rest, a, b: F.col(rest) * (100 + percent) >= (F.col(a) + F.col(b)) * percent
     one, other = groups.alias("one"), groups.alias("other")
     meet = (one.join(other, (F.col("one.gram") == F.col("other.gram")) & (F.col("one.component") < F.col("other.component"))
-                     & (F.col("one.most") * 100 >= F.col("other.least") * percent)
-                     & (F.col("other.most") * 100 >= F.col("one.least") * percent))
+                     & enough("one.rest", "one.size", "other.size") & enough("other.rest", "one.size", "other.size"))
             .select("one.gram", F.col("one.component").alias("of_a"), F.col("other.component").alias("of_b")))
     side = lambda s: lists.select("gram", F.col("component").alias(f"of_{s}"), F.col("node").alias(s),
-                                  F.col("size").alias(f"size_{s}"))
-    pairs = (meet.join(side("a"), ["gram", "of_a"]).join(side("b"), ["gram", "of_b"])
-             .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                     F.when(F.col("a") < F.col("b"), F.col("size_a")).otherwise(F.col("size_b")).alias("size_a"),
-                     F.when(F.col("a") < F.col("b"), F.col("size_b")).otherwise(F.col("size_a")).alias("size_b"),
-                     F.lit(1).alias("shared"), F.lit(1).alias("listed"))
-             .groupBy("a", "b", "size_a", "size_b").agg(F.sum("shared").alias("shared"), F.sum("listed").alias("listed")))
-    elsewhere = (product.where("shared is not null")
-                 .select("a", "b", "size_a", "size_b", F.col("shared").cast("long").alias("shared"), F.lit(None).cast("long").alias("listed")))
-    return (pairs.unionByName(elsewhere).groupBy("a", "b", "size_a", "size_b")
-            .agg(F.sum("shared").alias("shared"), F.sum("listed").alias("listed"))
-            .where("listed is not null").where(_can_reach(percent)).select("a", "b"))
+                                  F.col("size").alias(f"size_{s}"), F.col("rest").alias(f"rest_{s}"))
+    return (meet.join(side("a"), ["gram", "of_a"]).join(side("b"), ["gram", "of_b"])
+            .where(enough("rest_a", "size_a", "size_b") & enough("rest_b", "size_a", "size_b")).select("a", "b").distinct())
 
 
 def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 75) -> DataFrame:
@@ -269,12 +293,10 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 75) -
     rarity = spark.sparkContext.broadcast(_rarity(profiles))
     blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     product = stored(docs.mapInArrow(_postings(words_each, percent, blocks, rarity),
-                                     "block int, gram binary, node binary, size binary")
+                                     "block int, gram binary, node binary, size binary, place binary")
                      .groupBy("block").applyInArrow(_block_product(percent, MANY), _PRODUCT), "ngram-product")
-    counted = (product.where("shared is not null").groupBy("a", "b", "size_a", "size_b")
-               .agg(F.sum("shared").alias("shared")).where(_can_reach(percent)).select("a", "b"))
-    beside_first = product.where("shared is null and gram is null").select("a", "b").distinct()
-    links = stored(_links(stored(counted.union(beside_first), "ngram-pairs"), docs, words_each, percent), "ngram-links")
+    beside_one = product.where("shared is null and gram is null").select("a", "b").distinct()
+    links = stored(_links(stored(_within_reach(product, percent).union(beside_one), "ngram-pairs"), docs, words_each, percent), "ngram-links")
     if product.where("gram is not null").limit(1).count():
         apart = stored(_apart(product, links, percent), "ngram-apart")
         links = stored(links.union(_links(apart, docs, words_each, percent)), "ngram-links")
