@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces whose ids a Python worker keeps before it starts anew.
-KEPT_PIECES = 700_000
+KEPT_PIECES = 1_200_000
 
 # A space in front of white space, or at the end, belongs to the run around it.
 _RUN = (r" (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)")
@@ -59,6 +59,8 @@ class PieceSplitter:
         ``pieces[offsets[i]:offsets[i + 1]]``, without the space between them."""
         if self._lower and not pc.any(pc.match_substring_regex(texts, rf"(?i){self.special}|[\x{{300}}-\x{{36f}}]")).as_py():
             texts = pc.ascii_lower(texts)
+        if not self.spaced:
+            texts = pc.replace_substring_regex(texts, r"([\pL\pN])([.,!?;:])( |$)", r"\1 \2\3")  # "word." as two pieces
         if self.spaced and pc.any(pc.match_substring_regex(texts, _RUN)).as_py():
             lists = pa.array([_WORD_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
