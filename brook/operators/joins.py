@@ -23,7 +23,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brook.operators.lookup import DEFAULT_MAX_REPLICATED_ROWS, fits
+from brook.operators.lookup import MAX_REPLICATED_BYTES, replicated
 
 STRATEGIES = ("auto", "broadcast_left", "broadcast_right", "shuffle_hash_left", "shuffle_hash_right",
               "sort_merge")
@@ -38,12 +38,13 @@ class JoinStrategyError(ValueError):
 
 
 def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str, strategy: str = "auto",
-               max_replicated_rows: int = DEFAULT_MAX_REPLICATED_ROWS) -> DataFrame:
+               max_replicated_bytes: int = MAX_REPLICATED_BYTES) -> DataFrame:
     """Join on ``left[key] == right[key]`` (null keys never match).
 
     Output: ``key`` (from the left for inner and left joins, the right for
     right joins, whichever exists for full joins), the other columns of both
-    sides, and ``_has_left`` / ``_has_right`` markers.
+    sides, and ``_has_left`` / ``_has_right`` markers.  A request to replicate a
+    side of more than ``max_replicated_bytes`` is an error.
     """
     if strategy not in STRATEGIES:
         raise JoinStrategyError(f"unknown join strategy {strategy!r}")
@@ -57,9 +58,9 @@ def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str, strategy:
     l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns], F.lit(True).alias("_has_left"))
     r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns], F.lit(True).alias("_has_right"))
     if strategy == "broadcast_left":
-        l = F.broadcast(l) if fits(left, max_replicated_rows) else l.hint("shuffle_hash")
+        l = replicated(l, max_replicated_bytes)
     elif strategy == "broadcast_right":
-        r = F.broadcast(r) if fits(right, max_replicated_rows) else r.hint("shuffle_hash")
+        r = replicated(r, max_replicated_bytes)
     elif strategy == "shuffle_hash_left":
         l = l.hint("shuffle_hash")
     elif strategy == "shuffle_hash_right":

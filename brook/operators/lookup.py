@@ -1,9 +1,8 @@
-"""Watch-list lookups: semi joins against a replicated list, with a size check.
+"""Watch-list lookups: semi joins and as-of joins against a list.
 
-A list is replicated to every task only after counting that it holds at most
-``max_rows`` rows (a ``limit`` + ``count`` of the raw list, a bound on its
-distinct keys that needs no shuffle and stops early on a big list).  Beyond the bound the join is left to the planner, which shuffles both
-sides on the key; the result is the same either way.
+How a list reaches the rows is the planner's choice, so one that outgrows memory
+is shuffled instead.  A caller who asks for replication gets it, or an error that
+names the list's measured size.
 """
 
 from __future__ import annotations
@@ -11,30 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_REPLICATED_ROWS = 2_000_000
+MAX_REPLICATED_BYTES = 512 << 20
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+class ReplicationError(ValueError):
+    """A side is too large to be copied to every task."""
 
 
-def replicate_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_REPLICATED_ROWS) -> DataFrame:
-    """``F.broadcast(df)`` when its row count is within the bound, else ``df``."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def measured_bytes(df: DataFrame) -> int:
+    """Bytes of all values of ``df``: text and binary by length, others as eight."""
+    sizes = [F.octet_length(c) if kind in ("string", "binary") else F.lit(8) for c, kind in df.dtypes]
+    row = sum((F.coalesce(size, F.lit(0)) for size in sizes), F.lit(8).cast("long"))
+    return df.agg(F.sum(row)).first()[0] or 0
+
+
+def replicated(df: DataFrame, max_bytes: int = MAX_REPLICATED_BYTES) -> DataFrame:
+    """``df`` marked to be copied whole to every task; an error if it is too large."""
+    size = measured_bytes(df)
+    if size > max_bytes:
+        raise ReplicationError(f"cannot replicate a side of {size} bytes; the limit is {max_bytes}")
+    return F.broadcast(df)
 
 
 def semi_lookup(probe: DataFrame, listing: DataFrame, probe_key: str, list_key: str,
-                max_rows: int = DEFAULT_MAX_REPLICATED_ROWS) -> DataFrame:
+                replicate: bool = False) -> DataFrame:
     """Rows of ``probe`` whose key equals (exactly) some key of ``listing``.
 
     Each probe row appears at most once however often its key is listed;
-    null keys never match.
+    null keys never match.  ``replicate`` asks for the list in every task.
     """
-    small = fits(listing.select(list_key), max_rows)
     keys = listing.where(F.col(list_key).isNotNull()).select(F.col(list_key).alias("_lk")).distinct()
-    if small:
-        keys = F.broadcast(keys)
+    if replicate:
+        keys = replicated(keys)
     return probe.join(keys, probe[probe_key] == keys["_lk"], "left_semi")
 
 
@@ -49,8 +56,7 @@ def earliest_listing(listing: DataFrame, key: str, at: str) -> DataFrame:
                     .cast("timestamp").alias(at), F.lit(True).alias("_listed")))
 
 
-def as_of_lookup(probe: DataFrame, listing: DataFrame, key: str, at: str, probe_time: str,
-                 max_rows: int = DEFAULT_MAX_REPLICATED_ROWS) -> DataFrame:
+def as_of_lookup(probe: DataFrame, listing: DataFrame, key: str, at: str, probe_time: str) -> DataFrame:
     """Probe rows whose key was listed at or before the row's ``probe_time``.
 
     A list that only grows (last write wins, nothing deleted) is listed from
@@ -58,8 +64,6 @@ def as_of_lookup(probe: DataFrame, listing: DataFrame, key: str, at: str, probe_
     matched listing time is added as column ``at``.
     """
     first = earliest_listing(listing, key, at).drop("_listed")
-    if fits(listing.select(key), max_rows):
-        first = F.broadcast(first)
     joined = probe.join(first.withColumnRenamed(key, "_lk"), probe[key] == F.col("_lk"), "inner")
     cond: Column = F.col(at).isNull() | (F.col(at) <= F.col(probe_time))
     return joined.where(cond).drop("_lk")

@@ -23,13 +23,14 @@ from pyspark.sql import functions as F
 from brook.sources.fs import child_names, exists
 
 
-def insert_new_keys(spark: SparkSession, table_path: str, batch: DataFrame, keys: list[str]) -> None:
+def insert_new_keys(spark: SparkSession, table_path: str, batch: DataFrame, keys: list[str],
+                    partition_by: tuple[str, ...] = ()) -> None:
     """Append the batch rows whose key is not stored yet."""
     fresh = batch.dropDuplicates(keys)
     if exists(spark, table_path):
         stored = spark.read.parquet(table_path).select(*keys)
         fresh = fresh.join(stored, keys, "left_anti")
-    fresh.write.mode("append").parquet(table_path)
+    fresh.write.mode("append").partitionBy(*partition_by).parquet(table_path)
 
 
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
@@ -59,31 +60,24 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        out = []
-        for name in child_names(self.spark, self.path):
-            if name.startswith("v=") and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _snapshots(self) -> list[str]:
+        """Names of the complete snapshots, oldest first."""
+        return [name for name in child_names(self.spark, self.path)
+                if name.startswith("v=") and exists(self.spark, f"{self.path}/{name}/_SUCCESS")]
 
     def current(self) -> DataFrame | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        return self.spark.read.parquet(f"{self.path}/v={versions[-1]:06d}")
-
-    def has_version(self, version: int) -> bool:
-        return version in self._versions()
-
-    def before(self, version: int) -> DataFrame | None:
-        """The newest complete snapshot older than ``version``, if any."""
-        older = [v for v in self._versions() if v < version]
-        return self.spark.read.parquet(f"{self.path}/v={older[-1]:06d}") if older else None
-
-    def replace(self, df: DataFrame, version: int | None = None) -> DataFrame:
-        """Write ``df`` as the next snapshot (or as ``version``) and return it."""
-        versions = self._versions()
-        nxt = version if version is not None else ((versions[-1] + 1) if versions else 1)
-        target = f"{self.path}/v={nxt:06d}"
+        names = self._snapshots()
+        return self.spark.read.parquet(f"{self.path}/{names[-1]}") if names else None
+
+    def has_merged(self, mark: str) -> bool:
+        """Whether a snapshot was written under this ``mark``."""
+        return any(name[8:] == f"-{mark}" for name in self._snapshots())
+
+    def replace(self, df: DataFrame, mark: str | None = None) -> DataFrame:
+        """Write ``df`` as the next snapshot and return it.  ``mark`` names the
+        input merged into it and becomes part of the snapshot's name."""
+        names = self._snapshots()
+        number = int(names[-1][2:8]) + 1 if names else 1
+        target = f"{self.path}/v={number:06d}" + (f"-{mark}" if mark else "")
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.parquet(target)

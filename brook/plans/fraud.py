@@ -35,6 +35,7 @@ from brook.functions.text import strip_one_cr
 from brook.functions.time import utc_day
 from brook.functions.txn import TXN_FIELDS
 from brook.operators.lookup import as_of_lookup, semi_lookup
+from brook.operators.upsert import insert_new_keys
 from brook.plans.transactions import used_transactions
 from brook.tables import read_table
 
@@ -230,8 +231,14 @@ def lookup_as_of_arrival(used: DataFrame, alarmed: DataFrame) -> DataFrame:
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Append alerts to an output folder, partitioned by rule."""
-    alerts.write.mode("append").partitionBy("rule").parquet(path)
+    """Add alerts to an output folder, partitioned by rule; those it has already
+    stay as they are, so the job may run again."""
+    insert_new_keys(alerts.sparkSession, path, alerts, ["rule", "seq"], ("rule",))
+
+
+def write_alert_text(texts: DataFrame, path: str) -> None:
+    """Write the lines of ``fraud_alert_text`` as text files into a new folder."""
+    texts.select("text").write.text(path)
 
 
 def run_fraud_alerts(spark: SparkSession, feed_path: str, alarmed_path: str, lost_path: str,

@@ -38,7 +38,7 @@ def join_people(names: DataFrame, places: DataFrame, how: str, strategy: str = "
 
 def lookup_places(names: DataFrame, places: DataFrame) -> DataFrame:
     """People whose id appears on the (replicated) places list; rows kept unchanged."""
-    return semi_lookup(names, places, "person_id", "person_id").select("person_id", "name", "age")
+    return semi_lookup(names, places, "person_id", "person_id", replicate=True).select("person_id", "name", "age")
 
 
 def write_delimited_join(joined: DataFrame, path: str, sep: str = ",") -> None:

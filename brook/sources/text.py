@@ -32,7 +32,8 @@ def stream_landing_feed(spark: SparkSession, path: str, arrival_times: DataFrame
     """Continuous ingest of landing files whose lines are ``seq<TAB>line``.
 
     ``line`` is everything after the first tab, a trailing carriage return
-    included.  Each row is stamped with its arrival time: looked up by
+    included.  A line that doesn't begin so stays whole, with a null ``seq``, for the
+    quarantine.  Each row is stamped with its arrival time: looked up by
     ``seq`` in ``arrival_times`` (``seq``, ``arrival_ts``) when replaying a
     stored feed, otherwise the micro-batch's processing time.
     """
@@ -41,9 +42,9 @@ def stream_landing_feed(spark: SparkSession, path: str, arrival_times: DataFrame
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.text(path)
     tab = F.instr("value", "\t")
-    parsed = raw.where(tab > 0).select(
-        F.expr("substring(value, 1, instr(value, '\t') - 1)").cast("long").alias("seq"),
-        F.expr("substring(value, instr(value, '\t') + 1)").alias("line"))
+    seq = F.when(tab > 0, F.expr("try_cast(substring(value, 1, instr(value, '\t') - 1) AS bigint)"))
+    parsed = raw.select(seq.alias("seq"), F.when(seq.isNull(), F.col("value")).otherwise(
+        F.expr("substring(value, instr(value, '\t') + 1)")).alias("line"))
     if arrival_times is None:
         return parsed.withColumn("arrival_ts", F.current_timestamp())
     times = arrival_times.select("seq", "arrival_ts").dropDuplicates(["seq"])

@@ -3,6 +3,8 @@ named streaming tables, exactly-once CSV and hour-bucketed rolling text."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from brook.functions.time import utc_hour_label, utc_text
 from brook.plans.edits import edit_log_line
 from brook.plans.people import _checked
 from brook.sources.broker import decode_messages
+from brook.sources.fs import child_names
 from brook.sources.text import stream_landing_feed, stream_text_lines
 from brook.streaming.keyed import count_batch_sum_stream, running_avg_stream
 from brook.streaming.runner import run_available
@@ -104,31 +107,35 @@ def run_running_avg(spark: SparkSession, source_path: str, checkpoint_path: str,
 
 
 def land_transactions_stream(spark: SparkSession, source_path: str, checkpoint_path: str, valid_path: str,
-                             quarantine_path: str, copy_window: str = "1 hour",
-                             max_files_per_trigger: int | None = None):
+                             quarantine_path: str, max_files_per_trigger: int | None = None):
     """Land the raw feed as it arrives: valid lines typed, the rest quarantined.
 
-    Copies of a ``seq`` are dropped by a streaming deduplication whose state
-    is kept for ``copy_window`` of arrival time (copies share their arrival
-    time, so they are always caught within it).  Like every watermarked
-    operator it also drops a row whose arrival time is more than
-    ``copy_window`` behind the newest one seen; arrival time is stamped on
-    landing, so a live feed does not go back that far.  Each micro-batch writes its
-    two outputs under ``batch_id=N``, overwritten if the batch is replayed
-    after a failure, so every ``seq`` is written exactly once.
+    Every ``seq`` is landed once, however late its line or a copy of it comes.
+    Copies share their arrival time, so a micro-batch is only held against landed
+    rows from its own span of arrival times; no streaming state is kept.  Each
+    micro-batch writes its two outputs under ``batch_id=N``, overwritten if the
+    batch is replayed after a failure.
     """
     from brook.plans.transactions import quarantined_lines, valid_transactions
 
     lines = read_stream_table(spark, source_path, "txn_lines", max_files_per_trigger)
-    once = lines.withWatermark("arrival_ts", copy_window).dropDuplicatesWithinWatermark(["seq"])
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        valid_transactions(batch).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
-        quarantined_lines(batch).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        batch.unpersist()
+    def landed_before(path: str, batch_id: int, span) -> DataFrame | None:
+        if not any(name.startswith("batch_id=") for name in child_names(spark, path)):
+            return None
+        rows = spark.read.schema("seq long, arrival_ts timestamp, batch_id long").parquet(path)
+        return rows.where((F.col("batch_id") < batch_id) & F.col("arrival_ts").between(span["first"], span["last"])).select("seq")
 
-    writer = (once.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")).first()
+        once = batch.dropDuplicates(["seq"])
+        for path in (valid_path, quarantine_path):
+            landed = landed_before(path, batch_id, span)
+            once = once if landed is None else once.join(landed, "seq", "left_anti")
+        valid_transactions(once).write.mode("overwrite").parquet(f"{valid_path}/batch_id={batch_id}")
+        quarantined_lines(once).write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+
+    writer = (lines.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path)
               .foreachBatch(write))
     return run_available(writer)
 
@@ -139,19 +146,20 @@ def run_list_upserts(spark: SparkSession, source_path: str, name: str, checkpoin
 
     ``name`` is the list's stored layout (``alarmed_customers`` or
     ``lost_cards``) and ``merge`` its merge rule (``plans.lists.merge_alarm_listings``
-    or ``merge_lost_reports``).  Micro-batch ``n`` writes snapshot ``n + 1``
-    from the newest older snapshot; a replayed batch whose snapshot exists is
-    skipped, so no listing is counted twice.
+    or ``merge_lost_reports``).  Each micro-batch becomes the next snapshot, marked
+    with its checkpoint and number; a replayed batch finds its mark and is
+    skipped, so no listing is counted twice.  The table may exist before, from a
+    batch job or another stream.
     """
     from brook.operators.upsert import SnapshotTable
 
     table = SnapshotTable(spark, table_path)
+    stream = hashlib.sha256(checkpoint_path.rstrip("/").encode()).hexdigest()[:12]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if table.has_version(version):
-            return
-        table.replace(merge(table.before(version), batch), version)
+        mark = f"{stream}-{batch_id}"
+        if not table.has_merged(mark):
+            table.replace(merge(table.current(), batch), mark)
 
     listings = read_stream_table(spark, source_path, name, max_files_per_trigger)
     writer = listings.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path) \

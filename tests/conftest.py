@@ -15,7 +15,7 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", app_name="brook-tests", shuffle_partitions=4)
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="brook-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="brook-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

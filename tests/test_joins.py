@@ -57,3 +57,13 @@ def test_lookup_is_semi_and_replicated(sides):
     df = lookup_places(*sides)
     assert sorted(r.person_id for r in df.collect()) == [1, 1, 1, 2]
     assert_join_strategy(df, "BroadcastHashJoin", "right")
+
+
+def test_replication_beyond_the_limit_is_an_error(spark):
+    from brook.operators.joins import keyed_join
+    from brook.operators.lookup import ReplicationError
+
+    side = spark.createDataFrame([(1, "x" * 100)], "id long, text string")
+    with pytest.raises(ReplicationError, match="bytes"):
+        keyed_join(side, side, "id", "inner", "broadcast_right", max_replicated_bytes=50)
+    assert keyed_join(side, side, "id", "inner", "broadcast_right").count() == 1

@@ -159,3 +159,42 @@ def test_list_upserts_stream_counts_each_listing_once(spark, scratch):
     got = SnapshotTable(spark, f"{scratch}/table").current()
     want = merge_alarm_listings(None, df)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_landing_keeps_late_lines_and_drops_late_copies(spark, scratch):
+    from brook.streaming.feeds import land_transactions_stream
+
+    # made-up lines: seq 2 lands two hours behind, seq 1 comes again in the last batch
+    line = "T{0},2026-03-02 00:00:01,Oslo,c1,a1,k1,12"
+    rows = [(1, T0 + dt.timedelta(hours=3), "gw", line.format(1)), (2, T0, "gw", line.format(2)), (3, T0, "gw", "bad")]
+    for name, part in (("a", rows[:1]), ("b", rows[1:]), ("c", rows[:1])):
+        _land(spark.createDataFrame(part, TXN_LINES), f"{scratch}/feed", name)
+        land_transactions_stream(spark, f"{scratch}/feed", f"{scratch}/ck", f"{scratch}/valid", f"{scratch}/quarantine")
+    assert sorted(r.seq for r in spark.read.parquet(f"{scratch}/valid").collect()) == [1, 2]
+    assert [r.seq for r in spark.read.parquet(f"{scratch}/quarantine").collect()] == [3]
+
+
+def test_list_upserts_into_an_existing_table(spark, scratch):
+    from brook.operators.upsert import SnapshotTable
+    from brook.plans.lists import merge_alarm_listings
+    from brook.streaming.feeds import run_list_upserts
+    from brook.tables import ALARMED_CUSTOMERS
+
+    table = SnapshotTable(spark, f"{scratch}/table")
+    table.replace(merge_alarm_listings(None, spark.createDataFrame([("c1", None, None, None)], ALARMED_CUSTOMERS)))
+    _land(spark.createDataFrame([("c2", None, None, None)], ALARMED_CUSTOMERS), f"{scratch}/feed", "a")
+    for checkpoint in ("one", "two"):
+        run_list_upserts(spark, f"{scratch}/feed", "alarmed_customers", f"{scratch}/{checkpoint}", f"{scratch}/table", merge_alarm_listings)
+    assert sorted(r.customer_id for r in table.current().collect()) == ["c1", "c2"]
+
+
+def test_landing_lines_without_a_tab_are_kept(spark, scratch):
+    from brook.sources.text import stream_landing_feed
+    from brook.streaming.runner import run_available
+
+    os.makedirs(f"{scratch}/landing")
+    with open(f"{scratch}/landing/a.txt", "w") as file:  # made-up landing file
+        file.write("1\tx\ty\nno tab\nz\tw\n")
+    feed = stream_landing_feed(spark, f"{scratch}/landing")
+    run_available(feed.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck"))
+    assert sorted((str(r.seq), r.line) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("1", "x\ty"), ("None", "no tab"), ("None", "z\tw")]
