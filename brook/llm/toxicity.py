@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 from brook.llm.shingles import mix
 from brook.llm.tables import read_text_table
 
-#: Labelled texts used for training at most.
-MAX_TRAINING_TEXTS = 4000
+#: Labelled texts used for training at most, and their characters together.
+MAX_TRAINING_TEXTS, MAX_TRAINING_CHARS = 4000, 6_000_000
+#: Characters of the texts taken first: shorter ones vary too much, longer ones add little each.
+TRAINING_LENGTHS = (600, 2500)
 #: Character n-grams of 3 to 6 letters, word ends included, in this many rows of embeddings.
 SHORTEST, LONGEST, BUCKETS = 3, 6, 1 << 18
 #: An n-gram takes part in training if this share of the texts has it, and three texts at least.
 LEAST_SHARE = 0.004
-DIMENSIONS, STEPS, RATE, DECAY = 4, 40, 0.02, 1e-3
+DIMENSIONS, STEPS, RATE, DECAY = 4, 25, 0.02, 1e-3
 
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -105,8 +107,8 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     if len(set(toxic.tolist())) < 2:
         return by_rate
     parts = []
-    for first in range(0, len(texts), 200):
-        text, bucket, weight = _bags(pa.array(texts[first:first + 200], pa.string()))
+    for first in range(0, len(texts), 50):
+        text, bucket, weight = _bags(pa.array(texts[first:first + 50], pa.string()))
         parts.append(((text + first).astype(np.int32), bucket.astype(np.int32), weight))
     seen = sum(np.bincount(bucket, minlength=BUCKETS) for _, bucket, _ in parts)
     common = seen >= max(3, LEAST_SHARE * len(texts))
@@ -114,7 +116,7 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     del parts
     if not len(bucket):
         return by_rate
-    used, column = np.unique(bucket, return_inverse=True)
+    used, column = np.flatnonzero(common), (np.cumsum(common) - 1)[bucket]
     text = text.astype(np.int64)
     # equal spread for all n-grams, so that frequent ones don't learn much faster
     spread = np.sqrt(np.bincount(column, weight.astype(float) ** 2, len(used)))
@@ -147,14 +149,17 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_TEXTS) -> Model:
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
-    Of all rows with a label, ``most`` are taken in the order of a hash of their
-    id.  Without labelled texts every score is one half.
+    Five times ``most`` labels are drawn in the order of a hash of their id; of
+    these texts ``most`` are taken, those of middle length first, up to 6 million
+    characters.  Without labelled texts every score is one half.
     """
     order = F.xxhash64("doc_id")
     sample = (labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(order, "doc_id").limit(most))
+              .orderBy(order, "doc_id").limit(5 * most))
     rows = (docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(sample), "doc_id")
-            .orderBy(order, "doc_id", "text").limit(most).toArrow())
+            .orderBy(~F.coalesce(F.length("text"), F.lit(0)).between(*TRAINING_LENGTHS), order, "doc_id", "text").limit(most).toArrow())
+    chars = np.cumsum(pc.utf8_length(rows.column("text").fill_null("")).to_numpy().astype(np.int64))
+    rows = rows.slice(0, max(1, int(np.searchsorted(chars, MAX_TRAINING_CHARS, side="right"))))
     return fit(rows.column("text").to_pylist(), rows.column("toxic").to_numpy().astype(np.int64))
 
 
