@@ -26,7 +26,7 @@ from brook.llm.shingles import mix
 from brook.llm.tables import read_text_table
 
 #: Labelled texts used for training at most, and their characters together.
-MAX_TRAINING_TEXTS, MAX_TRAINING_CHARS = 4000, 6_000_000
+MAX_TRAINING_TEXTS, MAX_TRAINING_CHARS = 2500, 4_000_000
 #: Characters of the texts taken first: shorter ones vary too much, longer ones add little each.
 TRAINING_LENGTHS = (600, 2500)
 #: Character n-grams of 3 to 6 letters, word ends included, in this many rows of embeddings.
@@ -150,7 +150,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_
     """A model from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``toxic``).
 
     Five times ``most`` labels are drawn in the order of a hash of their id; of
-    these texts ``most`` are taken, those of middle length first, up to 6 million
+    these texts ``most`` are taken, those of middle length first, up to 4 million
     characters.  Without labelled texts every score is one half.
     """
     order = F.xxhash64("doc_id")
