@@ -239,7 +239,7 @@ def _links(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) ->
     it has partners, however many these are.
     """
     slot = F.pmod("node", F.lit(FILTER_SLOTS))
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    nodes = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
     wanted = nodes.select(slot.alias("slot")).distinct()
     tiles = 1 + nodes.agg(F.approx_count_distinct("node")).first()[0] // TILE
     tile = lambda node: F.pmod(F.xxhash64(node), F.lit(tiles))
@@ -247,8 +247,8 @@ def _links(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) ->
     sets = (docs.select("text").mapInArrow(_sets(words_each), "node long, grams binary")
             .join(F.broadcast(wanted), slot == F.col("slot"), "left_semi")
             .groupBy("node").agg(F.first("grams").alias("grams")))
-    members = (dealt.select(F.col("low").alias("of_low"), F.col("high").alias("of_high"), F.explode(F.array("a", "b")).alias("node"))
-               .distinct().join(sets, "node"))
+    of_tiles = lambda side: dealt.select(F.col("low").alias("of_low"), F.col("high").alias("of_high"), F.col(side).alias("node")).distinct()
+    members = of_tiles("a").union(of_tiles("b")).distinct().join(sets, "node")
     return (dealt.groupBy("low", "high").cogroup(members.groupBy("of_low", "of_high"))
             .applyInArrow(_count_in_full(percent), "u long, v long"))
 
