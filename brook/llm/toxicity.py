@@ -1,6 +1,6 @@
 """Toxicity scores from subword embeddings.
 
-A word is the bag of its character n-grams; its vector is their mean, a text's
+A word is the bag of itself and its character n-grams; its vector is their mean, a text's
 vector the mean over its words, and a linear softmax tells the two classes apart.
 Embeddings and softmax are trained together.  Misspelt words share most n-grams
 with the word they come from, so they get a similar vector without being in the
@@ -31,9 +31,10 @@ MAX_TRAINING_TEXTS, MAX_TRAINING_CHARS = 2500, 4_000_000
 TRAINING_LENGTHS = (600, 2500)
 #: Character n-grams of 3 to 6 letters, word ends included, in this many rows of embeddings.
 SHORTEST, LONGEST, BUCKETS = 3, 6, 1 << 18
-#: An n-gram takes part in training if this share of the texts has it, and three texts at least.
-LEAST_SHARE = 0.004
-DIMENSIONS, STEPS, RATE, DECAY = 4, 25, 0.02, 1e-3
+#: An n-gram takes part in training if three texts have it, and if the toxic ones among them are
+#: this many standard deviations more or fewer than by chance.
+LEAST_DEVIATION = 5
+DIMENSIONS, STEPS, RATE, DECAY = 4, 80, 0.02, 1e-3
 
 
 def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
@@ -45,7 +46,7 @@ def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
 
 
 def word_ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """``(word, bucket)`` of every character n-gram of every word."""
+    """``(word, bucket)`` of every character n-gram of every word, and of the word itself."""
     chars = np.frombuffer((" " + " ".join(words) + " " * LONGEST).encode("utf-32-le"), np.uint32).astype(np.uint64)
     word = np.cumsum(chars == 32) - 1
     hashed, found = chars, []
@@ -57,6 +58,13 @@ def word_ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             inside = spaces[n - 1:-1] == spaces[1:len(spaces) - n + 1]
             at = np.flatnonzero(inside)
             found.append((word[at], (hashed[at] % np.uint64(BUCKETS)).astype(np.int64)))
+    # the whole word, as a sum over its letters and their places
+    at = np.flatnonzero(chars != 32)
+    if len(at):
+        first = np.flatnonzero(np.append(True, word[at][1:] != word[at][:-1]))
+        place = np.arange(len(at)) - np.repeat(first, np.diff(np.append(first, len(at))))
+        sums = np.add.reduceat(mix(chars[at] + (place.astype(np.uint64) << np.uint64(32))), first)
+        found.append((word[at][first], (mix(sums) % np.uint64(BUCKETS)).astype(np.int64)))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
@@ -106,21 +114,29 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     by_rate = Model(np.zeros(BUCKETS, np.float32), float(np.log(rate / (1 - rate))))
     if len(set(toxic.tolist())) < 2:
         return by_rate
-    parts = []
-    for first in range(0, len(texts), 50):
-        text, bucket, weight = _bags(pa.array(texts[first:first + 50], pa.string()))
-        parts.append(((text + first).astype(np.int32), bucket.astype(np.int32), weight))
-    seen = sum(np.bincount(bucket, minlength=BUCKETS) for _, bucket, _ in parts)
-    common = seen >= max(3, LEAST_SHARE * len(texts))
-    text, bucket, weight = (np.concatenate([part[i][common[part[1]]] for part in parts]) for i in range(3))
-    del parts
-    if not len(bucket):
+
+    def bags() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for first in range(0, len(texts), 50):
+            text, bucket, weight = _bags(pa.array(texts[first:first + 50], pa.string()))
+            yield text + first, bucket, weight
+
+    # once to count and once to keep, so that only the telling n-grams are held in memory
+    seen, in_toxic = np.zeros((2, BUCKETS))
+    for text, bucket, _ in bags():
+        seen += np.bincount(bucket, minlength=BUCKETS)
+        in_toxic += np.bincount(bucket, toxic[text], minlength=BUCKETS)
+    expected = seen * toxic.mean()
+    by_chance = np.sqrt(expected * (1 - toxic.mean()) * (1 - seen / (len(texts) + 1)))
+    telling = (seen >= 3) & (np.abs(in_toxic - expected) >= LEAST_DEVIATION * by_chance)
+    if not telling.any():
         return by_rate
-    used, column = np.flatnonzero(common), (np.cumsum(common) - 1)[bucket]
-    text = text.astype(np.int64)
+    kept = [[x[telling[bucket]] for x in (text, bucket, weight)] for text, bucket, weight in bags()]
+    text, bucket, weight = (np.concatenate(x) for x in zip(*kept))
+    used, column = np.flatnonzero(telling), (np.cumsum(telling) - 1)[bucket]
     # equal spread for all n-grams, so that frequent ones don't learn much faster
     spread = np.sqrt(np.bincount(column, weight.astype(float) ** 2, len(used)))
     weight = weight / spread[column]
+    mean = np.bincount(column, weight, len(used)) / len(texts)
     rnd = np.random.default_rng(seed)
     embeddings = rnd.normal(0, 0.01, (DIMENSIONS, len(used)))
     softmax, constants = rnd.normal(0, 0.3, (2, DIMENSIONS)), np.zeros(2)
@@ -129,12 +145,12 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
     weights = (embeddings, softmax, constants)
     moments = [[np.zeros_like(x), 0.0] for x in weights]
     for step in range(1, STEPS + 1):
-        vectors = np.stack([np.bincount(text, weight * e[column], len(texts)) for e in embeddings])
+        vectors = np.stack([np.bincount(text, weight * e[column], len(texts)) - mean @ e for e in embeddings])
         logits = softmax @ vectors + constants[:, None]
         odds = np.exp(logits - logits.max(axis=0))
         error = (odds / odds.sum(axis=0) - target) * share
         back = softmax.T @ error
-        gradients = (np.stack([np.bincount(column, weight * b[text], len(used)) for b in back]) + DECAY * embeddings,
+        gradients = (np.stack([np.bincount(column, weight * b[text], len(used)) - mean * b.sum() for b in back]) + DECAY * embeddings,
                      error @ vectors.T + DECAY * softmax, error.sum(axis=1))
         for x, gradient, moment in zip(weights, gradients, moments):
             moment[0] += 0.1 * (gradient - moment[0])
@@ -142,8 +158,9 @@ def fit(texts: list[str], toxic: np.ndarray, seed: int = 1) -> Model:
             moment[1] += 0.02 * ((gradient ** 2).mean() - moment[1])
             x -= RATE * (moment[0] / (1 - 0.9 ** step)) / (np.sqrt(moment[1] / (1 - 0.98 ** step)) + 1e-12)
     adds = np.zeros(BUCKETS, np.float32)
-    adds[used] = (softmax[1] - softmax[0]) @ embeddings / spread
-    return Model(adds, float(constants[1] - constants[0]))
+    slope = (softmax[1] - softmax[0]) @ embeddings
+    adds[used] = slope / spread
+    return Model(adds, float(constants[1] - constants[0] - mean @ slope))
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, most: int = MAX_TRAINING_TEXTS) -> Model:
