@@ -34,6 +34,8 @@ SHORTEST, LONGEST, BUCKETS = 3, 6, 1 << 18
 #: An n-gram takes part in training if three texts have it, and if the toxic ones among them are
 #: this many standard deviations more or fewer than by chance.
 LEAST_DEVIATION = 5
+#: Words whose n-grams are in memory together when texts are scored.
+WORDS_AT_ONCE = 20_000
 DIMENSIONS, STEPS, RATE, DECAY = 4, 80, 0.02, 1e-3
 
 
@@ -101,9 +103,14 @@ class Model(NamedTuple):
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Chance of "toxic" for every text; null counts as empty."""
         def of_word(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            word, bucket = word_ngrams(words)
-            size = np.bincount(word, minlength=len(words))
-            return np.bincount(word, self.adds[bucket], len(words)) / np.maximum(size, 1), size > 0
+            values, sizes = np.zeros(len(words)), np.zeros(len(words), np.int64)
+            for first in range(0, len(words), WORDS_AT_ONCE):
+                some = words[first:first + WORDS_AT_ONCE]
+                word, bucket = word_ngrams(some)
+                part = slice(first, first + len(some))
+                sizes[part] = np.bincount(word, minlength=len(some))
+                values[part] = np.bincount(word, self.adds[bucket], len(some)) / np.maximum(sizes[part], 1)
+            return values, sizes > 0
 
         return 1 / (1 + np.exp(-np.clip(_text_means(texts, of_word) + self.constant, -30, 30)))
 
