@@ -14,18 +14,22 @@ def units(text):
 
 
 def expected(rows, min_words):
-    seen, found = {}, {}
+    seen, windows, found = {}, {}, {}
     for key, text in sorted(rows):
-        runs, last = [], None
-        for n, (a, b) in enumerate(units(text or "")):
-            words = re.findall(r"[^\x20\x09-\x0D]+", text[a:b].lower())
-            if seen.setdefault(tuple(words), (key, n)) != (key, n):
-                if last == n - 1:
-                    runs[-1] = (runs[-1][0], b, runs[-1][2] + len(words))
-                else:
-                    runs.append((a, b, len(words)))
-                last = n
-        found[key] = [(a, b) for a, b, n in runs if n >= min_words]
+        places = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text or "")]
+        words = [text[a:b].lower() for a, b in places]
+        repeated = set()
+        for a, b in units(text or ""):
+            own = [i for i, (start, _) in enumerate(places) if a <= start < b]
+            if seen.setdefault(tuple(words[i] for i in own), (key, a)) != (key, a):
+                repeated.update(own)
+        for i in range(len(words) - min_words + 1):
+            first = windows.setdefault(tuple(words[i:i + min_words]), (key, i))
+            if first[0] != key or i >= first[1] + min_words:
+                repeated.update(range(i, i + min_words))
+        heads = [i for i in sorted(repeated) if i - 1 not in repeated]
+        runs = [(i, next(j for j in range(i, len(words) + 1) if j not in repeated)) for i in heads]
+        found[key] = [(places[i][0], places[j - 1][1]) for i, j in runs if j - i >= min_words]
     return found
 
 
@@ -58,3 +62,11 @@ def test_odd_rows(spark):
     assert sorted((str(r.doc_id), r.text, [tuple(s) for s in r.removed]) for r in found if r.text is not None) == [
         ("2", "", []), ("3", " \n", []), ("4", long, []), ("4", long, []), ("5", "", [(0, 99)]), ("None", "", [(0, 49)])]
     assert remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_passage_inside_longer_sentences(spark):
+    # invented words; the passage has no whole sentence in the first text
+    passage = " ".join(f"p{i}" for i in range(20)) + ". " + " ".join(f"q{i}" for i in range(20))
+    rows = [(1, f"one {passage} two."), (2, f"Three\nfour {passage} five six."), (3, "a " * 100)]
+    found = {r.doc_id: r.text for r in remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Three\nfour  five six.", 3: "a " * 30 + " "}
