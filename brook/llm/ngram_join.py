@@ -311,10 +311,18 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 75) -
 
 def one_of_each_class(docs: DataFrame, words_each: int = 5, percent: int = 75) -> DataFrame:
     """``docs`` without those similar to an earlier one: of each class the row with
-    the smallest ``doc_id`` stays, with all its columns."""
-    classes = similar_documents(docs, words_each, percent)
-    kept = classes.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    the smallest ``doc_id`` stays, with all its columns.
+
+    Rows without ``doc_id`` come last in their class.  Rows with equal ``doc_id`` and
+    text are the same document, of which one row stays.
+    """
+    keyed = docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    classes = similar_documents(keyed.select(F.col("_row_key").alias("doc_id"), "text"), words_each, percent)
+    ids = keyed.select("_row_key", F.col("doc_id").cast("long")).distinct()
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key")
+    kept = (classes.select(F.col("doc_id").alias("_row_key"), "component_id").join(ids, "_row_key")
+            .groupBy("component_id").agg(F.min(rank).alias("first")).select("first._row_key"))
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
 
 
 def similar_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

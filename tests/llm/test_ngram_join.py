@@ -65,3 +65,9 @@ def test_empty_table_repeated_rows_and_clashing_columns(spark):
     assert sorted(map(tuple, ngram_join.similar_documents(docs).collect())) == [(2, 1, 2), (4, 1, 2), (4, 1, 2)]
     kept = ngram_join.one_of_each_class(docs)
     assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [2]
+
+
+def test_one_row_of_each_class_also_without_ids_or_repeated(spark):
+    rows = [(None, "a b c"), (None, "d e f"), (None, "D e f"), (3, "a b c"), (5, "g h"), (5, "g h"), (6, "G h"), (7, None), (8, "")]
+    kept = ngram_join.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r.doc_id), (r.text or "").lower()) for r in kept) == [("3", "a b c"), ("5", "g h"), ("7", ""), ("8", ""), ("None", "d e f")]
