@@ -51,14 +51,20 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
             .select("seq", "arrival_ts", "source", "line", "reason"))
 
 
+def each_seq_once(lines: DataFrame) -> DataFrame:
+    """Lines without copies of a ``seq``; those without a ``seq`` all stay."""
+    return lines.where("seq is not null").dropDuplicates(["seq"]).unionByName(lines.where("seq is null"))
+
+
 def land_transactions(lines: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Write the typed table and the quarantine, partitioned by arrival day.
 
-    Each ``seq`` is used once and goes to exactly one of the two outputs.  The
+    Each ``seq`` is used once and goes to exactly one of the two outputs, as does
+    every line without a ``seq``.  The
     deduplicated lines are kept (memory, then disk) for the two writes so the
     feed is read and shuffled once; lost blocks are recomputed from the feed.
     """
-    once = lines.dropDuplicates(["seq"]).persist(StorageLevel.MEMORY_AND_DISK)
+    once = each_seq_once(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (valid_transactions(once).withColumn("arrival_day", utc_day("arrival_ts"))
          .write.mode("overwrite").partitionBy("arrival_day").parquet(valid_path))

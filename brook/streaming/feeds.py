@@ -110,13 +110,14 @@ def land_transactions_stream(spark: SparkSession, source_path: str, checkpoint_p
                              quarantine_path: str, max_files_per_trigger: int | None = None):
     """Land the raw feed as it arrives: valid lines typed, the rest quarantined.
 
-    Every ``seq`` is landed once, however late its line or a copy of it comes.
+    Every ``seq`` is landed once, however late its line or a copy of it comes;
+    lines without a ``seq`` are all landed.
     Copies share their arrival time, so a micro-batch is only held against landed
     rows from its own span of arrival times; no streaming state is kept.  Each
     micro-batch writes its two outputs under ``batch_id=N``, overwritten if the
     batch is replayed after a failure.
     """
-    from brook.plans.transactions import quarantined_lines, valid_transactions
+    from brook.plans.transactions import each_seq_once, quarantined_lines, valid_transactions
 
     lines = read_stream_table(spark, source_path, "txn_lines", max_files_per_trigger)
 
@@ -128,7 +129,7 @@ def land_transactions_stream(spark: SparkSession, source_path: str, checkpoint_p
 
     def write(batch: DataFrame, batch_id: int) -> None:
         span = batch.agg(F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last")).first()
-        once = batch.dropDuplicates(["seq"])
+        once = each_seq_once(batch)
         for path in (valid_path, quarantine_path):
             landed = landed_before(path, batch_id, span)
             once = once if landed is None else once.join(landed, "seq", "left_anti")

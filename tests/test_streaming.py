@@ -198,3 +198,16 @@ def test_landing_lines_without_a_tab_are_kept(spark, scratch):
     feed = stream_landing_feed(spark, f"{scratch}/landing")
     run_available(feed.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck"))
     assert sorted((str(r.seq), r.line) for r in spark.read.parquet(f"{scratch}/out").collect()) == [("1", "x\ty"), ("None", "no tab"), ("None", "z\tw")]
+
+
+def test_landing_keeps_every_line_without_seq(spark, scratch):
+    from brook.plans.transactions import land_transactions
+    from brook.streaming.feeds import land_transactions_stream
+
+    # made-up malformed lines
+    lines = spark.createDataFrame([(None, T0, "gw", "bad"), (None, T0, "gw", "worse"), (1, T0, "gw", "x"), (1, T0, "gw", "x")], TXN_LINES)
+    _land(lines, f"{scratch}/feed", "a")
+    land_transactions_stream(spark, f"{scratch}/feed", f"{scratch}/ck", f"{scratch}/valid", f"{scratch}/quarantine")
+    land_transactions(lines, f"{scratch}/valid2", f"{scratch}/quarantine2")
+    for path in ("quarantine", "quarantine2"):
+        assert sorted(r.line for r in spark.read.parquet(f"{scratch}/{path}").collect()) == ["bad", "worse", "x"]
