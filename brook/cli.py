@@ -37,8 +37,13 @@ def main(argv: list[str] | None = None) -> None:
 
     job("running-avg", "input", "output")
     job("running-avg-stream", "source", "checkpoint", "output")
-    job("fraud-alerts", "feed", "alarmed", "lost", "output")
+    job("sales-running-stream", "source", "checkpoint", "output")
+    job("sales-count-triggers-stream", "source", "checkpoint", "output")
+    job("sales-windows-stream", "source", "checkpoint", "output")
+    job("fraud-alerts", "feed", "alarmed", "lost", "output", text=None)
     job("fraud-alerts-stream", "feed", "alarmed", "lost", "output", "checkpoint")
+    job("velocity-stream", "feed", "checkpoint", "output")
+    job("watch-lists-stream", "feed", "alarmed", "lost", "checkpoint", "output")
     job("ingest-transactions", "input", "valid", "quarantine")
     job("ingest-transactions-stream", "source", "checkpoint", "valid", "quarantine")
     job("prefix-line-count", "input", "output", prefix="N")
@@ -47,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     job("join", "names", "places", "output", how="right", strategy="sort_merge")
     job("select-route", "input", "output")
     job("count-batch-sum-stream", "source", "checkpoint", "output")
-    job("event-windows-stream", "source", "checkpoint", "output", size="5 seconds", slide=None)
+    job("event-windows-stream", "source", "checkpoint", "output", late=None)
     job("edit-log-stream", "source", "checkpoint", "output")
     job("merge-sales", "batch", "table")
     job("upsert-list-stream", "source", "checkpoint", "table", list="alarmed_customers")
@@ -58,14 +63,25 @@ def main(argv: list[str] | None = None) -> None:
         from brook.plans.sales import running_avg
         _write(running_avg(_read(spark, args.input, "profit_feed")), args.output)
     elif args.job == "running-avg-stream":
-        from brook.streaming.feeds import run_running_avg
+        from brook.streaming.sales import run_running_avg
         run_running_avg(spark, args.source, args.checkpoint, args.output)
     elif args.job == "fraud-alerts":
         from brook.plans.fraud import run_fraud_alerts
-        run_fraud_alerts(spark, args.feed, args.alarmed, args.lost, args.output)
+        run_fraud_alerts(spark, args.feed, args.alarmed, args.lost, args.output, args.text)
     elif args.job == "fraud-alerts-stream":
         from brook.streaming.fraud import run_fraud_stream
         run_fraud_stream(spark, args.feed, args.alarmed, args.lost, args.output, args.checkpoint)
+    elif args.job in ("sales-running-stream", "sales-count-triggers-stream", "sales-windows-stream"):
+        from brook.streaming import sales
+        run = {"sales-running-stream": sales.run_sales_running, "sales-windows-stream": sales.run_sales_windows,
+               "sales-count-triggers-stream": sales.run_sales_count_triggers}[args.job]
+        run(spark, args.source, args.checkpoint, args.output)
+    elif args.job == "velocity-stream":
+        from brook.streaming.fraud import run_velocity_stream
+        run_velocity_stream(spark, args.feed, args.checkpoint, args.output)
+    elif args.job == "watch-lists-stream":
+        from brook.streaming.fraud import run_watch_lists
+        run_watch_lists(spark, args.feed, args.alarmed, args.lost, args.checkpoint, args.output)
     elif args.job == "ingest-transactions":
         from brook.plans.transactions import land_transactions
         land_transactions(_read(spark, args.input, "txn_lines"), args.valid, args.quarantine)
@@ -91,11 +107,11 @@ def main(argv: list[str] | None = None) -> None:
         from brook.plans.counters import route_even_odd
         write_routes(route_even_odd(_read(spark, args.input, "counter_feed").dropDuplicates(["seq"])), args.output)
     elif args.job == "count-batch-sum-stream":
-        from brook.streaming.feeds import run_count_batch_sum
+        from brook.streaming.counters import run_count_batch_sum
         run_count_batch_sum(spark, args.source, args.checkpoint, args.output)
     elif args.job == "event-windows-stream":
         from brook.streaming.meters import run_event_windows
-        run_event_windows(spark, args.source, args.checkpoint, args.output, args.size, args.slide)
+        run_event_windows(spark, args.source, args.checkpoint, args.output, args.late)
     elif args.job == "edit-log-stream":
         from brook.streaming.feeds import run_rolling_text
         run_rolling_text(spark, args.source, args.checkpoint, args.output)

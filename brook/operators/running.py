@@ -92,13 +92,8 @@ def prepare(df: DataFrame, keys: list[str], bucket: Column, dedupe_on: list[str]
     sit next to each other in the sort the running windows need anyway, so
     a ``lag`` over that sort finds them without another sort or shuffle.
     """
-    d = df.withColumn(_BUCKET, bucket)
-    groups = []
-    for i, k in enumerate(keys):
-        for j, part in enumerate(_null_safe_parts(df, k)):
-            name = f"{_GROUP}{i}_{j}"
-            d = d.withColumn(name, part)
-            groups.append(name)
+    d = _with_groups(df.withColumn(_BUCKET, bucket), keys)
+    groups = _groups(d)
     d = d.repartition(*groups, _BUCKET)
     if dedupe_on and order and set(dedupe_on) <= set(order):
         ordered = Window.partitionBy(*groups, _BUCKET).orderBy(*order)
@@ -112,6 +107,11 @@ def prepare(df: DataFrame, keys: list[str], bucket: Column, dedupe_on: list[str]
     return d
 
 
+def _with_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    parts = {f"{_GROUP}{i}_{j}": part for i, k in enumerate(keys) for j, part in enumerate(_null_safe_parts(df, k))}
+    return df.withColumns(parts) if parts else df
+
+
 def _groups(df: DataFrame) -> list[str]:
     return [c for c in df.columns if c.startswith(_GROUP)]
 
@@ -184,6 +184,32 @@ def running_aggregate(df: DataFrame, keys: list[str], order: list[str], bucket:
           for m in measures])
 
 
+def range_totals(rows: DataFrame, keys: list[str], measures: list[Measure]) -> DataFrame:
+    """Each measure's total per key and ``range``, as ``running_from_totals`` needs them."""
+    return rows.groupBy("range", *keys).agg(*[_frame_agg(m.kind, m.expr).alias(m.name) for m in measures])
+
+
+def running_from_totals(rows: DataFrame, totals: DataFrame, keys: list[str], order: list[str],
+                        measures: list[Measure]) -> DataFrame:
+    """Running measures of ``rows``, which have a column ``range``, continuing from all earlier ranges.
+
+    ``totals`` holds the ``range_totals`` of every range up to the last one of
+    ``rows``.  Earlier ranges are known by them alone, so none of their rows
+    is read.  One task sorts a key's rows of one range at most.
+    """
+    d, known = _with_groups(rows, keys), _with_groups(totals, keys)
+    groups = _groups(d)
+    part = [*groups, "range"]
+    ordered = Window.partitionBy(*part).orderBy(*order)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.select("*", *[(F.lag(m.expr).over(ordered) if m.kind == "prev" else _frame_agg(m.kind, m.expr).over(upto))
+                        .alias(f"_i_{m.name}") for m in measures])
+    earlier = Window.partitionBy(*(groups or [F.lit(0)])).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = known.select(*part, *[_offset_agg(m.kind, F.col(m.name)).over(earlier).alias(f"_o_{m.name}") for m in measures])
+    return d.join(offsets, part).select(
+        *rows.columns, *[_combine(m.kind, F.col(f"_i_{m.name}"), F.col(f"_o_{m.name}")).alias(m.name) for m in measures])
+
+
 def running_transitions(df: DataFrame, keys: list[str], order: list[str], bucket: Column, value: Column,
                         is_transition, name: str, dedupe_on: list[str] | None = None) -> DataFrame:
     """Count, row by row in order, the rows whose step from the previous row's

@@ -10,20 +10,15 @@ seven fields, each ``seq`` once, re-sent lines counted again):
 * ``city_change``: within a customer's one-minute arrival window, the row
   making the second city change and every later row.
 
-All four rules are written over one partitioning of the used lines by
-(customer, one-minute arrival window): a velocity window (10 s) lies inside
-one minute, and the city walk is defined per minute.  The two window rules
-keep the same narrow columns below that exchange (seq, arrival time, raw
-line, customer, minute), so Spark shuffles the feed once for both.  The two
-list rules' semi joins against replicated lists are pushed below the
-exchange by the optimizer, so only their few hits are shuffled.
-Redelivered copies share their customer and minute, so each rule drops them
-inside the partitioning, without a shuffle of its own.  A customer holding a
-large share of the feed is spread over its minutes; one (customer, minute)
-group is bounded by that customer's arrival rate.
-
-Each rule keeps the alert row's raw line and arrival time, so the text form
-and the daily counts need no join back to the feed.
+The job that runs all four (``alert_details``) parses each line once, marks it by
+both lists and shuffles it once, by (customer, one-minute arrival window): a
+velocity window (10 s) lies inside one minute, and the city walk is defined per
+minute.  Redelivered copies share their customer and minute, so they are
+dropped there too.  A customer holding a large share of the feed is spread over
+its minutes; one (customer, minute) group is bounded by that customer's arrival rate.
+
+Each alert keeps its row's raw line and arrival time, so the text form and the
+daily counts need no join back to the feed.
 """
 
 from __future__ import annotations
@@ -32,12 +27,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.text import strip_one_cr
-from brook.functions.time import utc_day
+from brook.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, bucket_start, utc_day
 from brook.functions.txn import TXN_FIELDS
 from brook.operators.lookup import as_of_lookup, semi_lookup
-from brook.operators.upsert import insert_new_keys
+from brook.operators.ranges import RangedTable, time_range
 from brook.plans.transactions import used_transactions
-from brook.tables import read_table
+from brook.tables import ALARMED_CUSTOMERS, LOST_CARDS, TXN_LINES, read_table
 
 VELOCITY_WINDOW = "10 seconds"
 VELOCITY_LIMIT = 10
@@ -71,26 +66,14 @@ def _once(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["customer_id", "minute", "seq"])
 
 
-def alarmed_customer_hits(parts: DataFrame, alarmed: DataFrame) -> DataFrame:
-    """Lines (each seq once) whose customer_id is on the alarm list."""
-    return _once(semi_lookup(parts, alarmed, "customer_id", "customer_id"))
-
-
-def lost_card_hits(parts: DataFrame, lost: DataFrame) -> DataFrame:
-    """Lines (each seq once) paid with a card on the lost list."""
-    return _once(semi_lookup(parts.withColumn("card_id", _field("card_id")), lost, "card_id", "card_id"))
-
-
 def fraud_alarmed_customer(used: DataFrame, alarmed: DataFrame) -> DataFrame:
     """Used rows whose customer_id is on the alarm list (exact, case-sensitive)."""
-    hits = alarmed_customer_hits(customer_minutes(used), alarmed)
-    return hits.select("seq", "customer_id", _field("txn_id").alias("txn_id"))
+    return semi_lookup(used, alarmed, "customer_id", "customer_id").select("seq", "customer_id", "txn_id").dropDuplicates(["seq"])
 
 
 def fraud_lost_card(used: DataFrame, lost: DataFrame) -> DataFrame:
     """Used rows paid with a card on the lost list (exact text, no trimming)."""
-    hits = lost_card_hits(customer_minutes(used), lost)
-    return hits.select("seq", "card_id", "customer_id", _field("txn_id").alias("txn_id"))
+    return semi_lookup(used, lost, "card_id", "card_id").select("seq", "card_id", "customer_id", "txn_id").dropDuplicates(["seq"])
 
 
 def velocity_in_minutes(parts: DataFrame, window_s: int = 10, limit: int = VELOCITY_LIMIT) -> DataFrame:
@@ -169,33 +152,40 @@ def fraud_city_change(used: DataFrame, changes: int = CITY_CHANGES) -> DataFrame
 ALERT_COLUMNS = ["rule", "seq", "customer_id", "window_start", "metric"]
 
 
-def alert_details(used: DataFrame, alarmed: DataFrame, lost: DataFrame) -> DataFrame:
-    """All four rules as one frame, each alert with its row's ``line`` and ``arrival_ts``.
-
-    The rules share one (customer, minute) partitioning of the feed.
-    """
-    parts = customer_minutes(used)
-    no_ts = F.lit(None).cast("timestamp")
-    no_metric = F.lit(None).cast("long")
-    branches = [
-        alarmed_customer_hits(parts, alarmed).select(
-            F.lit("alarmed_customer").alias("rule"), "seq", "customer_id",
-            no_ts.alias("window_start"), no_metric.alias("metric"), "line", "arrival_ts"),
-        lost_card_hits(parts, lost).select(
-            F.lit("lost_card").alias("rule"), "seq", "customer_id",
-            no_ts.alias("window_start"), no_metric.alias("metric"), "line", "arrival_ts"),
-        velocity_in_minutes(parts).select(
-            F.lit("velocity").alias("rule"), F.col("_first.seq").alias("seq"), "customer_id",
-            F.col("w.start").alias("window_start"), F.col("txn_count").alias("metric"),
-            F.col("_first.line").alias("line"), F.col("_first.arrival_ts").alias("arrival_ts")),
-        city_changes_in_minutes(parts).where(F.col("change_count") >= CITY_CHANGES).select(
-            F.lit("city_change").alias("rule"), "seq", "customer_id", F.col("minute").alias("window_start"),
-            F.col("change_count").alias("metric"), "line", "arrival_ts"),
-    ]
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+def _listed(rows: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
+    """``rows`` with ``flag``, which is true where ``listing`` has their ``key``."""
+    keys = listing.select(F.col(key).alias("_listed")).where("_listed is not null").distinct().withColumn(flag, F.lit(True))
+    return rows.join(keys, rows[key] == keys["_listed"], "left").drop("_listed")
+
+
+def alert_details(used: DataFrame, alarmed: DataFrame, lost: DataFrame, limit: int = VELOCITY_LIMIT,
+                  changes: int = CITY_CHANGES) -> DataFrame:
+    """All four rules as one frame, each alert with its row's ``line`` and ``arrival_ts``."""
+    rows = used.select("seq", "arrival_ts", "line", "customer_id", "card_id", F.lower("city").alias("city"),
+                       bucket_start("arrival_ts", 60 * MICROS_PER_SECOND).alias("minute"),
+                       bucket_start("arrival_ts", 10 * MICROS_PER_SECOND).alias("slot"))
+    rows = _listed(_listed(rows, alarmed, "customer_id", "alarmed"), lost, "card_id", "lost").drop("card_id")
+    rows = rows.repartition("customer_id", "minute")
+    # both windows need the same sort: slots follow each other within a minute
+    in_minute = Window.partitionBy("customer_id", "minute").orderBy("slot", "arrival_ts", "seq")
+    in_slot = Window.partitionBy("customer_id", "minute", "slot").orderBy("arrival_ts", "seq")
+    rows = rows.withColumn("copy", F.lag("seq").over(in_minute).eqNullSafe(F.col("seq"))).where("not copy")
+    before = F.lag("city").over(in_minute)
+    rows = rows.withColumn("change", ((before != "") & (before != F.col("city"))).cast("long"))
+    rows = (rows.withColumn("changes", F.coalesce(F.sum("change").over(in_minute), F.lit(0).cast("long")))
+            .withColumn("place", F.row_number().over(in_slot))
+            .withColumn("n", F.count(F.lit(1)).over(in_slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+
+    def alert(rule: str, holds: Column, window: Column | None = None, metric: Column | None = None) -> Column:
+        window = F.lit(None).cast("timestamp") if window is None else window
+        metric = F.lit(None).cast("long") if metric is None else metric
+        return F.when(holds, F.struct(F.lit(rule).alias("rule"), window.alias("window_start"), metric.alias("metric")))
+
+    alerts = F.array(alert("alarmed_customer", F.col("alarmed")), alert("lost_card", F.col("lost")),
+                     alert("velocity", (F.col("place") == 1) & (F.col("n") > limit), F.col("slot"), F.col("n")),
+                     alert("city_change", F.col("changes") >= changes, F.col("minute"), F.col("changes")))
+    found = rows.select("seq", "customer_id", "line", "arrival_ts", F.explode(F.array_compact(alerts)).alias("a"))
+    return found.select("a.rule", "seq", "customer_id", "a.window_start", "a.metric", "line", "arrival_ts")
 
 
 def fraud_alerts(used: DataFrame, alarmed: DataFrame, lost: DataFrame) -> DataFrame:
@@ -230,25 +220,22 @@ def lookup_as_of_arrival(used: DataFrame, alarmed: DataFrame) -> DataFrame:
     return hits.select("seq", "customer_id", "listed_at")
 
 
-def write_alerts(alerts: DataFrame, path: str) -> None:
-    """Add alerts to an output folder, partitioned by rule; those it has already
-    stay as they are, so the job may run again."""
-    insert_new_keys(alerts.sparkSession, path, alerts, ["rule", "seq"], ("rule",))
-
-
-def write_alert_text(texts: DataFrame, path: str) -> None:
-    """Write the lines of ``fraud_alert_text`` as text files into a new folder."""
-    texts.select("text").write.text(path)
-
-
 def run_fraud_alerts(spark: SparkSession, feed_path: str, alarmed_path: str, lost_path: str,
-                     output_path: str) -> None:
-    """Batch job: read the stored feed and both lists, write all alerts."""
-    from brook.tables import ALARMED_CUSTOMERS, LOST_CARDS, TXN_LINES
+                     output_path: str, text_path: str | None = None) -> None:
+    """Batch job: check the stored feed against both lists and write all alerts, each with
+    its line, and their text lines to ``text_path`` if it is given.
+
+    Alerts lie in one folder per arrival day.  A run replaces the days that its feed has, so on a
+    longer feed it neither repeats alerts nor leaves them with an old count.
+    """
     lines = spark.read.schema(TXN_LINES).parquet(feed_path)
     alarmed = spark.read.schema(ALARMED_CUSTOMERS).parquet(alarmed_path)
     lost = spark.read.schema(LOST_CARDS).parquet(lost_path)
-    write_alerts(fraud_alerts(used_transactions(lines), alarmed, lost), output_path)
+    day = time_range("arrival_ts", MICROS_PER_DAY)
+    days = [row[0] for row in lines.select(day).distinct().collect()]
+    RangedTable(spark, output_path).replace(alert_details(used_transactions(lines), alarmed, lost).withColumn("range", day), days)
+    if text_path:
+        fraud_alert_text(spark.read.parquet(output_path)).select("text").write.mode("overwrite").text(text_path)
 
 
 _USED = r"""(SELECT seq, arrival_ts, line, f[1] AS txn_id, f[3] AS city, f[4] AS customer_id, f[6] AS card_id
@@ -310,6 +297,16 @@ SELECT u.seq, u.customer_id, e.listed_at FROM {_USED} u JOIN e ON u.customer_id
 WHERE e.listed_at IS NULL OR e.listed_at <= u.arrival_ts
 """
 
+WATCH_LISTS_SQL = rf"""
+WITH r AS (SELECT card_id, CASE WHEN regexp_full_match(reported_at, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}')
+                                THEN CAST(try_strptime(reported_at, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS ts FROM lost_cards),
+e AS (SELECT card_id, CASE WHEN bool_or(ts IS NULL) THEN NULL ELSE MIN(ts) END AS ts FROM r GROUP BY card_id)
+SELECT 'alarmed_customer' AS rule, a.seq, a.customer_id, u.card_id, a.listed_at AS effective_at
+FROM ({LOOKUP_AS_OF_ARRIVAL_SQL}) a JOIN {_USED} u ON a.seq = u.seq
+UNION ALL SELECT 'lost_card', u.seq, u.customer_id, u.card_id, e.ts FROM {_USED} u JOIN e ON u.card_id = e.card_id
+WHERE e.ts IS NULL OR e.ts <= u.arrival_ts
+"""
+
 ALERT_COUNTS_DAILY_SQL = f"""
 SELECT a.rule, CAST(u.arrival_ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS alerts,
        COUNT(DISTINCT a.customer_id) AS customers

@@ -155,6 +155,16 @@ SELECT make_timestamp(w * 3000000) AS window_start, make_timestamp((w + 1) * 300
 FROM (SELECT *, epoch_us(arrival_ts) // 3000000 AS w FROM (SELECT DISTINCT * FROM meter_ticks)) GROUP BY w
 """
 
+EVENT_WINDOWS_BY_PERIOD_SQL = """
+WITH t AS (SELECT DISTINCT * FROM meter_ticks),
+b AS (SELECT epoch_us(arrival_ts) // 21600000000 AS period, MAX(epoch_ms) AS latest FROM t GROUP BY 1),
+m AS (SELECT period, MAX(latest) OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark FROM b)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 5000) * 1000) AS window_end,
+       CAST(SUM(value) AS BIGINT) AS value_sum, COUNT(*) AS row_count
+FROM (SELECT *, epoch_ms - epoch_ms % 5000 AS ws FROM t JOIN m ON epoch_us(t.arrival_ts) // 21600000000 = m.period)
+WHERE mark IS NULL OR ws + 5000 > mark GROUP BY ws
+"""
+
 METER_MINUTE_STATS_SQL = """
 SELECT meter_id, make_timestamp((epoch_ms - epoch_ms % 60000) * 1000) AS window_start, COUNT(*) AS row_count,
        MIN(value) AS min_value, MAX(value) AS max_value, AVG(value) AS avg_value

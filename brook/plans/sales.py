@@ -34,15 +34,15 @@ def _bucket(rows_per_bucket: int) -> Column:
     return seq_bucket("seq", rows_per_bucket)
 
 
-def _first_row() -> Measure:
+def first_row() -> Measure:
     return Measure("_first", "min", F.struct("seq", "category", "product"))
 
 
-def _profit_sum() -> Measure:
+def profit_sum() -> Measure:
     return Measure("profit_sum", "sum", F.col("profit").cast("long"))
 
 
-def _profit_count() -> Measure:
+def profit_count() -> Measure:
     return Measure("profit_count", "count", F.col("profit"))
 
 
@@ -76,7 +76,7 @@ FROM (SELECT DISTINCT * FROM profit_feed) GROUP BY month, category
 def running_sum(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running profit total per month, carrying the month's first category and product."""
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_first_row(), Measure("running_sum", "sum", F.col("profit").cast("long"))], ONCE)
+                            [first_row(), Measure("running_sum", "sum", F.col("profit").cast("long"))], ONCE)
     return out.select("seq", "month", F.col("_first.category").alias("category"),
                       F.col("_first.product").alias("product"), "running_sum")
 
@@ -90,7 +90,7 @@ def running_count(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Da
 def _running_extreme(feed: DataFrame, kind: str, rows_per_bucket: int) -> DataFrame:
     name = f"running_{kind}"
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_first_row(), Measure(name, kind, F.col("profit"))], ONCE)
+                            [first_row(), Measure(name, kind, F.col("profit"))], ONCE)
     return out.select("seq", "month", F.col("_first.category").alias("category"),
                       F.col("_first.product").alias("product"), name)
 
@@ -131,7 +131,7 @@ def running_max_by(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> D
 def running_reduce(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running profit total and count per month, carrying the first row's fields."""
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_first_row(), _profit_sum(), _profit_count()], ONCE)
+                            [first_row(), profit_sum(), profit_count()], ONCE)
     return out.select("seq", "month", F.col("_first.category").alias("category"),
                       F.col("_first.product").alias("product"), "profit_sum", "profit_count")
 
@@ -140,7 +140,7 @@ def running_fold(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Dat
     """Seeded running total and count per category, carrying the latest row's month
     and product.  The seed is an empty month and product, sum 0 and count 0."""
     out = running_aggregate(feed, ["category"], ["seq"], _bucket(rows_per_bucket),
-                            [_profit_sum(), _profit_count()], ONCE)
+                            [profit_sum(), profit_count()], ONCE)
     return out.select("seq", "category", "month", "product",
                       (F.lit(0).cast("long") + F.coalesce("profit_sum", F.lit(0).cast("long")))
                       .alias("profit_sum"), "profit_count")
@@ -149,7 +149,7 @@ def running_fold(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> Dat
 def running_avg(feed: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Running average of non-null profit per month (null while there is none)."""
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_profit_sum(), _profit_count()], ONCE)
+                            [profit_sum(), profit_count()], ONCE)
     return out.select("seq", "month", F.when(
         F.col("profit_count") > 0,
         F.col("profit_sum").cast("double") / F.col("profit_count").cast("double")).alias("avg_profit"))
@@ -259,7 +259,7 @@ def count_trigger_cumulative(feed: DataFrame, every: int = 5,
     group of fewer than ``every`` rows emits nothing.
     """
     out = running_aggregate(feed, ["month"], ["seq"], _bucket(rows_per_bucket),
-                            [_first_row(), _profit_sum(), Measure("row_count", "count", F.lit(1))], ONCE)
+                            [first_row(), profit_sum(), Measure("row_count", "count", F.lit(1))], ONCE)
     fired = out.where(F.col("row_count") % every == 0)
     return fired.select("month", (F.col("row_count") / every).cast("long").alias("fire_no"),
                         F.col("seq").alias("fire_seq"), F.col("_first.category").alias("category"),
@@ -335,6 +335,15 @@ GROUP BY month, w
 """
 
 
+WINDOW_SLIDING_KEYED_SQL = """
+SELECT month, make_timestamp((s - k) * 1000000) AS window_start, make_timestamp((s - k + 2) * 1000000) AS window_end,
+       ARG_MIN(category, seq) AS category, ARG_MIN(product, seq) AS product,
+       CAST(SUM(profit) AS BIGINT) AS profit_sum, COUNT(*) AS row_count
+FROM (SELECT *, epoch_us(arrival_ts) // 1000000 AS s FROM (SELECT DISTINCT * FROM profit_feed)), range(0, 2) r(k)
+GROUP BY month, s - k
+"""
+
+
 def window_session_keyed(feed: DataFrame, gap_us: int = 1_000_000) -> DataFrame:
     """Per month, arrival sessions split by more than ``gap``, each reduced."""
     out = session_reduce(feed, ["month"], "arrival_ts", "seq", gap_us,
@@ -357,6 +366,26 @@ SELECT month, MIN(arrival_ts) AS session_start, MAX(arrival_ts) + INTERVAL 1 SEC
 FROM s GROUP BY month, sid
 """
 
+SALES_WINDOWS_SQL = f"""
+SELECT 'tumbling' AS kind, * FROM ({WINDOW_TUMBLING_KEYED_SQL}) UNION ALL SELECT 'sliding', * FROM ({WINDOW_SLIDING_KEYED_SQL})
+UNION ALL SELECT 'session', * FROM ({WINDOW_SESSION_KEYED_SQL})
+"""
+
+SALES_COUNT_TRIGGERS_SQL = f"""
+SELECT c.month, c.fire_no, c.fire_seq, c.category, c.product, c.profit_sum, c.row_count, e.profit_sum AS last_two_sum
+FROM ({COUNT_TRIGGER_CUMULATIVE_SQL}) c JOIN ({COUNT_TRIGGER_EVICT_SQL}) e ON c.month = e.month AND c.fire_no = e.fire_no
+"""
+
+SALES_RUNNING_SQL = f"""
+SELECT p.seq, p.month, p.category, r.category AS first_category, r.product AS first_product, r.profit_sum AS running_sum,
+       r.profit_count, lo.running_min, hi.running_max, least.best_seq AS min_seq, most.best_seq AS max_seq,
+       f.profit_sum AS category_sum, f.profit_count AS category_count
+FROM (SELECT DISTINCT * FROM profit_feed) p JOIN ({RUNNING_REDUCE_SQL}) r ON p.seq = r.seq
+JOIN ({RUNNING_MIN_SQL}) lo ON p.seq = lo.seq JOIN ({RUNNING_MAX_SQL}) hi ON p.seq = hi.seq
+JOIN ({RUNNING_MIN_BY_SQL}) least ON p.seq = least.seq JOIN ({RUNNING_MAX_BY_SQL}) most ON p.seq = most.seq
+JOIN ({RUNNING_FOLD_SQL}) f ON p.seq = f.seq
+"""
+
 # ---------------------------------------------------------------- entry points over stored tables
 
 def group_sum_from_tables(spark, tables_dir):

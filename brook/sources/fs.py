@@ -23,3 +23,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Full names of the files and folders that match a glob pattern."""
+    p, fs = _fs(spark, pattern)
+    return sorted(str(s.getPath().toString()) for s in fs.globStatus(p) or [])

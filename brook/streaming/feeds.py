@@ -14,7 +14,6 @@ from brook.plans.people import _checked
 from brook.sources.broker import decode_messages
 from brook.sources.fs import child_names
 from brook.sources.text import stream_landing_feed, stream_text_lines
-from brook.streaming.keyed import count_batch_sum_stream, running_avg_stream
 from brook.streaming.runner import run_available
 from brook.tables import read_stream_table
 
@@ -90,22 +89,6 @@ def run_rolling_text(spark: SparkSession, source_path: str, checkpoint_path: str
     return spark.read.text(output_path).select("bucket", F.col("value").alias("line"))
 
 
-def run_count_batch_sum(spark: SparkSession, source_path: str, checkpoint_path: str, output_path: str,
-                        size: int = 10, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keyed batch sums over a stored counter feed read as a stream."""
-    values = read_stream_table(spark, source_path, "counter_feed", max_files_per_trigger)
-    _to_parquet(count_batch_sum_stream(values, size), output_path, checkpoint_path)
-    return spark.read.parquet(output_path)
-
-
-def run_running_avg(spark: SparkSession, source_path: str, checkpoint_path: str, output_path: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running average profit per month over a stored sales feed read as a stream."""
-    sales = read_stream_table(spark, source_path, "profit_feed", max_files_per_trigger)
-    _to_parquet(running_avg_stream(sales), output_path, checkpoint_path)
-    return spark.read.parquet(output_path)
-
-
 def land_transactions_stream(spark: SparkSession, source_path: str, checkpoint_path: str, valid_path: str,
                              quarantine_path: str, max_files_per_trigger: int | None = None):
     """Land the raw feed as it arrives: valid lines typed, the rest quarantined.

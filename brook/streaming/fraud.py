@@ -1,158 +1,130 @@
-"""The fraud detector as one streaming job.
-
-The feed is parsed once per micro-batch.  The two list rules are stream-static
-semi joins against the watch lists, which are read (and replicated after a
-size check) when each micro-batch is planned, before any of its transactions
-is checked.  The two window rules share one keyed state per customer, a
-fixed-size row:
-
-* velocity: the open 10-second window's count and first (arrival, seq);
-* city change: the open one-minute window's last city and change count;
-* the last ``seq`` seen, so redelivered copies are skipped.
-
-City-change alerts are final as soon as their row is seen.  A velocity alert
-is re-emitted with its growing count whenever its window gains rows, so the
-query runs in update mode and writes an exactly-once changelog (one folder
-per micro-batch, overwritten on replay); the alert table is the latest row
-per (rule, seq).  State of a customer is dropped once the arrival-time
-watermark passes the end of its open one-minute window.  The watermark is the
-newest arrival time of earlier micro-batches; arrival time is stamped when a
-line lands, so the feed never goes behind it (a replay must land its files in
-arrival order).
+"""Fraud rules on a live transaction feed.
+
+* ``run_fraud_stream``: all four rules against watch lists as they stand.
+* ``run_velocity_stream``: the velocity rule alone.
+* ``run_watch_lists``: both watch lists, which go on growing as a stream of their own.
+
+The first two keep the landed lines by ranges of arrival time (see
+``brook.operators.ranges``).  All windows of the rules lie inside one range, so a
+micro-batch applies the batch form of the rules to the ranges it touched: a line
+that lands late, or after a stop, changes the alerts of its time and no others.
+The output folder always holds every alert once, with its latest count.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from brook.functions.txn import is_used, with_txn_fields
-from brook.operators.lookup import semi_lookup
-from brook.plans.fraud import CITY_CHANGES, VELOCITY_LIMIT
-from brook.streaming.runner import changelog_batch_writer, read_changelog_latest, run_available
-from brook.tables import ALARMED_CUSTOMERS, LOST_CARDS, read_stream_table
-
-ALERT_SCHEMA = T.StructType([
-    T.StructField("rule", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("metric", T.LongType()),
-])
-
-_STATE = ("last_seq long, vel_window long, vel_count long, vel_first_us long, vel_first_seq long, "
-          "city_window long, last_city string, changes long")
-_OUT = "rule string, seq long, customer_id string, window_us long, metric long"
-
-
-def _window_rules(velocity_us: int, limit: int, city_us: int, min_changes: int):
-    cols = ["rule", "seq", "customer_id", "window_us", "metric"]
-
-    def fn(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            (last_seq, vel_window, vel_count, vel_first_us, vel_first_seq,
-             city_window, last_city, changes) = state.get
-        else:
-            last_seq = vel_window = city_window = None
-            vel_count = changes = 0
-            vel_first_us = vel_first_seq = None
-            last_city = None
-        rows = pd.concat(list(pdfs), ignore_index=True).drop_duplicates("seq")
-        if last_seq is not None:
-            rows = rows[rows["seq"] > last_seq]
-        if len(rows) == 0:
-            return
-        rows = rows.sort_values(["arrival_us", "seq"], kind="stable").reset_index(drop=True)
-        customer = key[0]
-        out = []
-
-        # velocity: counts per tumbling window, continuing the open window
-        vw = rows["arrival_us"] - rows["arrival_us"] % velocity_us
-        per = rows.assign(vw=vw).groupby("vw", sort=True).agg(
-            n=("seq", "size"), first_us=("arrival_us", "first"), first_seq=("seq", "first"))
-        if vel_window is not None and vel_window in per.index:
-            per.loc[vel_window, "n"] += vel_count
-            per.loc[vel_window, "first_us"] = vel_first_us
-            per.loc[vel_window, "first_seq"] = vel_first_seq
-        hot = per[per["n"] > limit]
-        for w, r in hot.iterrows():
-            out.append(("velocity", int(r["first_seq"]), customer, int(w), int(r["n"])))
-        last_w = per.index[-1]
-        vel_window, vel_count = int(last_w), int(per.loc[last_w, "n"])
-        vel_first_us, vel_first_seq = int(per.loc[last_w, "first_us"]), int(per.loc[last_w, "first_seq"])
-
-        # city change: previous city within the window, continuing the open window
-        cw = rows["arrival_us"] - rows["arrival_us"] % city_us
-        city = rows["city_lc"]
-        prev = city.groupby(cw).shift(1)
-        first_in = prev.index.isin(cw.groupby(cw).head(1).index)
-        carry = (cw == city_window) & first_in
-        if carry.any():
-            prev = prev.where(~carry, last_city)
-        change = (prev.notna() & (prev != "") & (city != prev)).astype(np.int64)
-        counted = change.groupby(cw).cumsum() + np.where(cw == city_window, changes, 0)
-        hits = counted >= min_changes
-        for i in np.nonzero(hits.to_numpy())[0]:
-            out.append(("city_change", int(rows["seq"].iloc[i]), customer, int(cw.iloc[i]), int(counted.iloc[i])))
-        city_window, last_city, changes = int(cw.iloc[-1]), city.iloc[-1], int(counted.iloc[-1])
-
-        last_seq = int(rows["seq"].max())
-        state.update((last_seq, vel_window, vel_count, vel_first_us, vel_first_seq,
-                      city_window, last_city, changes))
-        state.setTimeoutTimestamp(max((city_window + city_us) // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield pd.DataFrame(out, columns=cols)
-    return fn
-
-
-def fraud_alert_stream(lines: DataFrame, alarmed: DataFrame, lost: DataFrame,
-                       velocity_window_s: int = 10, limit: int = VELOCITY_LIMIT,
-                       city_window_s: int = 60, min_changes: int = CITY_CHANGES) -> DataFrame:
-    """All four rules over a stream of feed rows (seq, arrival_ts, source, line)."""
-    used = with_txn_fields(lines).where(is_used()).select(
-        "seq", "arrival_ts", "customer_id", "card_id", F.lower("city").alias("city_lc"))
-    no_ts = F.lit(None).cast("timestamp")
-    no_metric = F.lit(None).cast("long")
-    alarmed_hits = semi_lookup(used, alarmed, "customer_id", "customer_id").select(
-        F.lit("alarmed_customer").alias("rule"), "seq", "customer_id", no_ts.alias("window_start"),
-        no_metric.alias("metric"))
-    lost_hits = semi_lookup(used, lost, "card_id", "card_id").select(
-        F.lit("lost_card").alias("rule"), "seq", "customer_id", no_ts.alias("window_start"),
-        no_metric.alias("metric"))
-    windowed = (used.withWatermark("arrival_ts", "0 seconds")
-                .select("customer_id", "seq", "arrival_ts", F.unix_micros("arrival_ts").alias("arrival_us"), "city_lc")
-                .groupBy("customer_id")
-                .applyInPandasWithState(
-                    _window_rules(velocity_window_s * 1_000_000, limit, city_window_s * 1_000_000, min_changes),
-                    _OUT, _STATE, "update", GroupStateTimeout.EventTimeTimeout)
-                .select("rule", "seq", "customer_id", F.timestamp_micros("window_us").alias("window_start"),
-                        "metric"))
-    return alarmed_hits.unionByName(lost_hits).unionByName(windowed)
-
-
-def run_fraud_stream(spark: SparkSession, feed_path: str, alarmed_path: str, lost_path: str,
-                     output_path: str, checkpoint_path: str, max_files_per_trigger: int | None = None):
-    """Run the streaming detector over everything landed in ``feed_path`` and stop.
-
-    Call again with the same paths to resume after more files land.
+
+from brook.functions.time import MICROS_PER_HOUR
+from brook.functions.txn import field_count
+from brook.operators.lookup import as_of_lookup
+from brook.operators.ranges import LandedRows, RangedTable, time_range
+from brook.plans.fraud import ALERT_COLUMNS, alert_details, fraud_velocity
+from brook.plans.lists import lost_card_records
+from brook.plans.transactions import used_transactions
+from brook.sources.fs import child_names
+from brook.streaming.runner import run_batches
+from brook.tables import ALARMED_CUSTOMERS, LOST_CARDS, TXN_LINES, read_stream_table
+
+
+def _run_rules(spark: SparkSession, feed_path: str, output_path: str, checkpoint_path: str,
+               rules: Callable[[DataFrame], DataFrame], at: str, span_us: int, max_files_per_trigger: int | None) -> DataFrame:
+    """Keep ``rules(used lines)`` current for every range; ``at`` is the alerts' arrival column."""
+    landed, output = LandedRows(spark, f"{checkpoint_path}/lines"), RangedTable(spark, output_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        touched = landed.add(batch.where(field_count() == 7).withColumn("range", time_range("arrival_ts", span_us)), batch_id)
+        if touched:
+            alerts = rules(used_transactions(landed.once(touched, TXN_LINES)))
+            output.replace(alerts.withColumn("range", time_range(at, span_us)), touched)
+
+    run_batches(read_stream_table(spark, feed_path, "txn_lines", max_files_per_trigger), checkpoint_path, write)
+    return spark.read.parquet(output_path).drop("range")
+
+
+def run_fraud_stream(spark: SparkSession, feed_path: str, alarmed_path: str, lost_path: str, output_path: str,
+                     checkpoint_path: str, span_us: int = MICROS_PER_HOUR, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Check everything landed in ``feed_path`` under the four rules and stop; returns all alerts so far.
+
+    The lists are read again for every micro-batch.  ``span_us`` must be whole minutes.
+    """
+    def rules(used: DataFrame) -> DataFrame:
+        alarmed = spark.read.schema(ALARMED_CUSTOMERS).parquet(alarmed_path)
+        lost = spark.read.schema(LOST_CARDS).parquet(lost_path)
+        return alert_details(used, alarmed, lost).select(*ALERT_COLUMNS, "arrival_ts")
+
+    return _run_rules(spark, feed_path, output_path, checkpoint_path, rules, "arrival_ts", span_us, max_files_per_trigger)
+
+
+def run_velocity_stream(spark: SparkSession, feed_path: str, checkpoint_path: str, output_path: str,
+                        span_us: int = MICROS_PER_HOUR, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Velocity alerts for everything landed so far: one row per customer and window, whose count grows in place."""
+    return _run_rules(spark, feed_path, output_path, checkpoint_path, fraud_velocity, "window_start", span_us, max_files_per_trigger)
+
+
+# ---------------------------------------------------------------- growing watch lists
+
+_LISTED = "rule string, id string, effective_at timestamp, batch_id long"
+_USED = "seq long, arrival_ts timestamp, customer_id string, card_id string, batch_id long"
+_HITS = "rule string, seq long, customer_id string, card_id string, effective_at timestamp, batch_id long"
+#: The field of a transaction that each rule looks up.
+_RULE_FIELDS = {"alarmed_customer": "customer_id", "lost_card": "card_id"}
+
+
+def _hits(used: DataFrame, listed: DataFrame) -> DataFrame:
+    """Transactions with an id that was listed by the time they arrived, with its earliest listing."""
+    found = [as_of_lookup(used, listed.where(F.col("rule") == rule).select(F.col("id").alias(field), "effective_at"),
+                          field, "effective_at", "arrival_ts")
+             .select(F.lit(rule).alias("rule"), "seq", "customer_id", "card_id", "effective_at")
+             for rule, field in _RULE_FIELDS.items()]
+    return found[0].unionByName(found[1])
+
+
+def run_watch_lists(spark: SparkSession, feed_path: str, alarmed_path: str, lost_path: str, checkpoint_path: str,
+                    output_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Check a transaction feed against two watch lists, all three growing; returns the alerts so far.
+
+    A transaction and a listing meet in the micro-batch in which the later of them
+    lands: new transactions look up all listings, new listings look up the stored
+    transactions that landed before.  ``effective_at`` is null for ids that were listed before the feed began.
+    The output folder gets each micro-batch's alerts; ``read_watch_list_alerts`` makes them one row
+    per rule and transaction, for a listing may land after one that took effect later.
     """
-    lines = read_stream_table(spark, feed_path, "txn_lines", max_files_per_trigger)
-    alarmed = spark.read.schema(ALARMED_CUSTOMERS).parquet(alarmed_path)
-    lost = spark.read.schema(LOST_CARDS).parquet(lost_path)
-    alerts = fraud_alert_stream(lines, alarmed, lost)
-    writer = (alerts.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_path)
-              .foreachBatch(changelog_batch_writer(output_path)))
-    return run_available(writer)
-
-
-def read_alerts(spark: SparkSession, output_path: str) -> DataFrame:
-    """The alert table written by ``run_fraud_stream``: the latest row per (rule, seq)."""
-    return read_changelog_latest(spark, output_path, ALERT_SCHEMA, ["rule", "seq"])
+    feed = used_transactions(read_stream_table(spark, feed_path, "txn_lines", max_files_per_trigger))
+    alarmed = read_stream_table(spark, alarmed_path, "alarmed_customers", max_files_per_trigger)
+    lost = lost_card_records(read_stream_table(spark, lost_path, "lost_cards", max_files_per_trigger))
+    rows = feed.select("seq", "arrival_ts", "customer_id", "card_id")
+    rows = rows.unionByName(alarmed.select(F.lit("alarmed_customer").alias("rule"), F.col("customer_id").alias("id"),
+                                           F.col("listed_at").alias("effective_at")), allowMissingColumns=True)
+    rows = rows.unionByName(lost.select(F.lit("lost_card").alias("rule"), F.col("card_id").alias("id"),
+                                        F.col("reported_ts").alias("effective_at")), allowMissingColumns=True)
+
+    def stored(name: str, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(f"{checkpoint_path}/{name}")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.where("rule is null").select("seq", "arrival_ts", "customer_id", "card_id").write.mode("overwrite").parquet(f"{checkpoint_path}/used/batch_id={batch_id}")
+        (batch.where("rule is not null and id is not null").select("rule", "id", "effective_at").distinct()
+         .write.mode("overwrite").parquet(f"{checkpoint_path}/listed/batch_id={batch_id}"))
+        used, listed = stored("used", _USED), stored("listed", _LISTED)
+        now, before = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        hits = _hits(used.where(now), listed.where(F.col("batch_id") <= batch_id))
+        if batch_id and not listed.where(now).isEmpty():
+            hits = hits.unionByName(_hits(used.where(before), listed.where(now)))
+        hits.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+
+    run_batches(rows, checkpoint_path, write)
+    return read_watch_list_alerts(spark, output_path)
+
+
+def read_watch_list_alerts(spark: SparkSession, output_path: str) -> DataFrame:
+    """One row per rule and transaction, with the earliest listing found for it."""
+    if not child_names(spark, output_path):
+        return spark.createDataFrame([], _HITS).drop("batch_id")
+    hits = spark.read.schema(_HITS).parquet(output_path)
+    earliest = F.min(F.struct(F.col("effective_at").isNotNull().alias("dated"), "effective_at", "customer_id", "card_id"))
+    return (hits.groupBy("rule", "seq").agg(earliest.alias("e"))
+            .select("rule", "seq", "e.customer_id", "e.card_id", "e.effective_at"))

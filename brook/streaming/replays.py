@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brook.functions.time import MICROS_PER_DAY
+from brook.plans.fraud import ALERT_COLUMNS
 from brook.session import new_run_dir
-from brook.streaming import counting, feeds
-from brook.streaming.fraud import read_alerts, run_fraud_stream
+from brook.streaming import counters, counting, feeds, fraud, meters, sales
 from brook.tables import table_path
 
 
@@ -53,16 +54,43 @@ def sink_rolling_text_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 def count_batch_sum_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ck, out = _dirs(spark, "count-batch-sum")
-    return feeds.run_count_batch_sum(spark, table_path(tables_dir, "counter_feed"), ck, out)
+    return counters.run_count_batch_sum(spark, table_path(tables_dir, "counter_feed"), ck, out)
 
 
 def running_avg_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     ck, out = _dirs(spark, "running-avg")
-    return feeds.run_running_avg(spark, table_path(tables_dir, "profit_feed"), ck, out)
+    return sales.run_running_avg(spark, table_path(tables_dir, "profit_feed"), ck, out)
+
+
+def sales_running_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ck, out = _dirs(spark, "sales-running")
+    return sales.run_sales_running(spark, table_path(tables_dir, "profit_feed"), ck, out)
+
+
+def sales_count_triggers_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ck, out = _dirs(spark, "sales-count-triggers")
+    return sales.run_sales_count_triggers(spark, table_path(tables_dir, "profit_feed"), ck, out)
+
+
+def sales_windows_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replayed in arrival ranges of a day, as the stored feed spans months."""
+    ck, out = _dirs(spark, "sales-windows")
+    return sales.run_sales_windows(spark, table_path(tables_dir, "profit_feed"), ck, out, span_us=MICROS_PER_DAY)
+
+
+def meter_event_windows_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ck, out = _dirs(spark, "event-windows")
+    return meters.run_event_windows(spark, table_path(tables_dir, "meter_ticks"), ck, out)
 
 
 def fraud_alerts_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replayed in arrival ranges of a day."""
     ck, out = _dirs(spark, "fraud-alerts")
-    run_fraud_stream(spark, table_path(tables_dir, "txn_lines"), table_path(tables_dir, "alarmed_customers"),
-                     table_path(tables_dir, "lost_cards"), out, ck)
-    return read_alerts(spark, out)
+    return fraud.run_fraud_stream(spark, table_path(tables_dir, "txn_lines"), table_path(tables_dir, "alarmed_customers"),
+                                  table_path(tables_dir, "lost_cards"), out, ck, span_us=MICROS_PER_DAY).select(ALERT_COLUMNS)
+
+
+def fraud_watch_lists_live_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ck, out = _dirs(spark, "watch-lists")
+    return fraud.run_watch_lists(spark, table_path(tables_dir, "txn_lines"), table_path(tables_dir, "alarmed_customers"),
+                                 table_path(tables_dir, "lost_cards"), ck, out)

@@ -17,6 +17,15 @@ def run_available(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def run_batches(stream: DataFrame, checkpoint_path: str, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
+    """Hand every available micro-batch to ``write(batch, batch_id)``, then stop.
+
+    The query's progress lies under ``checkpoint_path/query``, so that a job can
+    keep its own tables beside it.
+    """
+    return run_available(stream.writeStream.option("checkpointLocation", f"{checkpoint_path}/query").foreachBatch(write))
+
+
 def changelog_batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function writing each micro-batch to ``batch_id=N``.
 

@@ -26,6 +26,13 @@ CASES = [
     (sales.count_trigger_cumulative_from_tables, sales.COUNT_TRIGGER_CUMULATIVE_SQL),
     (sales.count_trigger_evict_from_tables, sales.COUNT_TRIGGER_EVICT_SQL),
     (sales.window_tumbling_keyed_from_tables, sales.WINDOW_TUMBLING_KEYED_SQL),
+    (sales.window_sliding_keyed_from_tables, sales.WINDOW_SLIDING_KEYED_SQL),
+    (replays.sales_windows_stream_from_tables, sales.SALES_WINDOWS_SQL),
+    (replays.sales_running_stream_from_tables, sales.SALES_RUNNING_SQL),
+    (replays.sales_count_triggers_stream_from_tables, sales.SALES_COUNT_TRIGGERS_SQL),
+    (replays.meter_event_windows_stream_from_tables, meters.EVENT_WINDOWS_BY_PERIOD_SQL),
+    (replays.fraud_alerts_stream_from_tables, fraud.FRAUD_ALERTS_SQL),
+    (replays.fraud_watch_lists_live_from_tables, fraud.WATCH_LISTS_SQL),
     (sales.window_session_keyed_from_tables, sales.WINDOW_SESSION_KEYED_SQL),
     (transactions.txn_feed_ingest_from_tables, transactions.TXN_FEED_INGEST_SQL),
     (transactions.customer_daily_spend_from_tables, transactions.CUSTOMER_DAILY_SPEND_SQL),

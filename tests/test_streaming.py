@@ -10,8 +10,9 @@ from brook.plans import fraud
 from brook.plans.counters import count_batch_sum
 from brook.plans.sales import running_avg
 from brook.plans.transactions import used_transactions
-from brook.streaming.feeds import run_count_batch_sum, run_running_avg
-from brook.streaming.fraud import read_alerts, run_fraud_stream
+from brook.streaming.counters import run_count_batch_sum
+from brook.streaming.fraud import run_fraud_stream
+from brook.streaming.sales import run_running_avg
 from brook.tables import COUNTER_FEED, PROFIT_FEED, TXN_LINES
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -46,7 +47,7 @@ def test_running_avg_stream(spark, scratch):
     _land(df, f"{scratch}/feed", "p")
     got = run_running_avg(spark, f"{scratch}/feed", f"{scratch}/ck", f"{scratch}/out")
     want = running_avg(df)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.select("seq", "month", "avg_profit").collect()))
+    assert sorted(map(tuple, got.select("seq", "month", "avg_profit").collect())) == sorted(map(tuple, want.select("seq", "month", "avg_profit").collect()))
 
 
 def test_fraud_stream_matches_batch_across_restart(spark, scratch):
@@ -71,7 +72,7 @@ def test_fraud_stream_matches_batch_across_restart(spark, scratch):
     run_fraud_stream(spark, feed, *args, max_files_per_trigger=1)
     _land(df.where("seq > 70"), feed, "b")
     run_fraud_stream(spark, feed, *args, max_files_per_trigger=1)
-    got = read_alerts(spark, f"{scratch}/alerts")
+    got = spark.read.parquet(f"{scratch}/alerts").select(fraud.ALERT_COLUMNS)
     want = fraud.fraud_alerts(used_transactions(df), alarmed, lost)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
     assert want.where(F.col("rule") == "velocity").count() > 0
