@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brook.llm.shingles import mix, text_slices
-from brook.llm.tables import read_text_table
+from brook.llm.tables import read_text_table, sampled_texts
 
 #: Texts learned from for each language at most, and the characters of one such text.
 TEXTS_EACH, LEAST_CHARS, MOST_CHARS = 500, 100, 8_000
@@ -114,11 +114,8 @@ def train_languages(docs: DataFrame, texts_each: int = TEXTS_EACH) -> Model:
     """
     usable = docs.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         F.col("lang").isNotNull() & F.length("text").between(LEAST_CHARS, MOST_CHARS))
-    order = F.struct(F.xxhash64("text").alias("h"), "text")
-    # the smallest few of each language: partial results stay as small as the whole one
-    names = [r.lang for r in usable.select("lang").distinct().limit(MOST_LANGUAGES + 1).collect()]
-    rows = [(row.text, name) for name in names
-            for row in usable.where(F.col("lang") == name).orderBy(order).limit(texts_each).select("text").collect()]
+    counts = usable.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect()
+    rows = [(text, row.lang) for row in counts for text in sampled_texts(usable.where(F.col("lang") == row.lang), row["count"], texts_each)]
     return fit([text for text, _ in rows], [name for _, name in rows])
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.llm.shingles import text_slices
-from brook.llm.tables import read_text_table, stored
+from brook.llm.tables import read_text_table, sampled_texts, stored
 
 #: Words in the automaton, at most; a node takes some 60 bytes in every worker.
 AUTOMATON_WORDS = 50_000
@@ -175,9 +175,8 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 25, least_words:
     null for others.  Ties go to the smaller ``doc_id``.  Null texts have no features; repeated rows
     count and stay.  Noise depends on ``doc_id`` and ``seed`` alone.
     """
-    sample = (docs.select(F.col("text").cast("string")).where(F.length("text").between(1, SAMPLED_CHARS // SAMPLED_TEXTS))
-              .orderBy(F.xxhash64("text")).limit(SAMPLED_TEXTS))
-    words = frequent_words([row.text for row in sample.collect()])
+    short = docs.select(F.col("text").cast("string")).where(F.length("text").between(1, SAMPLED_CHARS // SAMPLED_TEXTS))
+    words = frequent_words(sampled_texts(short, short.count(), SAMPLED_TEXTS))
     gains = bucket_gains(bucket_counts(docs, words, buckets), bucket_counts(target, words, buckets))
     drawn = F.conv(F.left(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), F.lit(8)), 16, 10)
     noise = F.floor(-1000 * F.ln(-F.ln((drawn.cast("double") + 0.5) / 4294967296.0)))
