@@ -41,6 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     job("sales-count-triggers-stream", "source", "checkpoint", "output")
     job("sales-windows-stream", "source", "checkpoint", "output")
     job("fraud-alerts", "feed", "alarmed", "lost", "output", text=None)
+    job("fraud-customer-report", "feed", "alarmed", "lost", "output")
     job("fraud-alerts-stream", "feed", "alarmed", "lost", "output", "checkpoint")
     job("velocity-stream", "feed", "checkpoint", "output")
     job("watch-lists-stream", "feed", "alarmed", "lost", "checkpoint", "output")
@@ -68,6 +69,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "fraud-alerts":
         from brook.plans.fraud import run_fraud_alerts
         run_fraud_alerts(spark, args.feed, args.alarmed, args.lost, args.output, args.text)
+    elif args.job == "fraud-customer-report":
+        from brook.plans.reports import run_fraud_customer_report
+        run_fraud_customer_report(spark, args.feed, args.alarmed, args.lost, args.output)
     elif args.job == "fraud-alerts-stream":
         from brook.streaming.fraud import run_fraud_stream
         run_fraud_stream(spark, args.feed, args.alarmed, args.lost, args.output, args.checkpoint)

@@ -16,6 +16,11 @@ def strip_one_cr(line) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
+def lower_ascii(text) -> Column:
+    """``text`` with A-Z, and no other letters, in lower case."""
+    return F.translate(_col(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
 def utf8_text(binary) -> Column:
     """Decode a UTF-8 binary column to a string (null stays null)."""
     return _col(binary).cast("string")

@@ -238,38 +238,38 @@ def run_fraud_alerts(spark: SparkSession, feed_path: str, alarmed_path: str, los
         fraud_alert_text(spark.read.parquet(output_path)).select("text").write.mode("overwrite").text(text_path)
 
 
-_USED = r"""(SELECT seq, arrival_ts, line, f[1] AS txn_id, f[3] AS city, f[4] AS customer_id, f[6] AS card_id
+USED_SQL = r"""(SELECT seq, arrival_ts, line, f[1] AS txn_id, f[3] AS city, f[4] AS customer_id, f[6] AS card_id
    FROM (SELECT seq, arrival_ts, line, string_split(regexp_replace(line, '\r$', ''), ',') AS f
          FROM (SELECT DISTINCT * FROM txn_lines)) WHERE len(f) = 7)"""
 
 FRAUD_ALARMED_CUSTOMER_SQL = f"""
-SELECT seq, customer_id, txn_id FROM {_USED} u
+SELECT seq, customer_id, txn_id FROM {USED_SQL} u
 WHERE customer_id IN (SELECT customer_id FROM alarmed_customers WHERE customer_id IS NOT NULL)
 """
 
 FRAUD_LOST_CARD_SQL = f"""
-SELECT seq, card_id, customer_id, txn_id FROM {_USED} u
+SELECT seq, card_id, customer_id, txn_id FROM {USED_SQL} u
 WHERE card_id IN (SELECT card_id FROM lost_cards WHERE card_id IS NOT NULL)
 """
 
 FRAUD_VELOCITY_SQL = f"""
 SELECT customer_id, make_timestamp(w * 10000000) AS window_start, make_timestamp((w + 1) * 10000000) AS window_end,
        COUNT(*) AS txn_count, ARG_MIN(seq, (arrival_ts, seq)) AS first_seq
-FROM (SELECT *, epoch_us(arrival_ts) // 10000000 AS w FROM {_USED})
+FROM (SELECT *, epoch_us(arrival_ts) // 10000000 AS w FROM {USED_SQL})
 GROUP BY customer_id, w HAVING COUNT(*) > 10
 """
 
 FRAUD_VELOCITY_SLIDING_SQL = f"""
 SELECT customer_id, make_timestamp(ws * 1000000) AS window_start, COUNT(*) AS txn_count,
        ARG_MIN(seq, (arrival_ts, seq)) AS first_seq
-FROM (SELECT u.*, s + k AS ws FROM (SELECT *, epoch_us(arrival_ts) // 1000000 - 9 AS s FROM {_USED}) u,
+FROM (SELECT u.*, s + k AS ws FROM (SELECT *, epoch_us(arrival_ts) // 1000000 - 9 AS s FROM {USED_SQL}) u,
       range(0, 10) r(k))
 GROUP BY customer_id, ws HAVING COUNT(*) > 10
 """
 
 RUNNING_CHANGE_COUNT_SQL = f"""
 WITH r AS (SELECT *, make_timestamp((epoch_us(arrival_ts) // 60000000) * 60000000) AS window_start,
-                  lower(city) AS city_lc FROM {_USED}),
+                  lower(city) AS city_lc FROM {USED_SQL}),
 l AS (SELECT *, LAG(city_lc) OVER (PARTITION BY customer_id, window_start ORDER BY arrival_ts, seq) AS prev FROM r)
 SELECT seq, customer_id, window_start, city_lc AS city,
        CAST(SUM(CASE WHEN prev IS NOT NULL AND prev <> '' AND city_lc <> prev THEN 1 ELSE 0 END)
@@ -293,7 +293,7 @@ UNION ALL SELECT 'city_change', seq, customer_id, window_start, change_count FRO
 LOOKUP_AS_OF_ARRIVAL_SQL = f"""
 WITH e AS (SELECT customer_id, CASE WHEN bool_or(listed_at IS NULL) THEN NULL ELSE MIN(listed_at) END AS listed_at
            FROM alarmed_customers WHERE customer_id IS NOT NULL GROUP BY customer_id)
-SELECT u.seq, u.customer_id, e.listed_at FROM {_USED} u JOIN e ON u.customer_id = e.customer_id
+SELECT u.seq, u.customer_id, e.listed_at FROM {USED_SQL} u JOIN e ON u.customer_id = e.customer_id
 WHERE e.listed_at IS NULL OR e.listed_at <= u.arrival_ts
 """
 
@@ -302,15 +302,15 @@ WITH r AS (SELECT card_id, CASE WHEN regexp_full_match(reported_at, '\d{{4}}-\d{
                                 THEN CAST(try_strptime(reported_at, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END AS ts FROM lost_cards),
 e AS (SELECT card_id, CASE WHEN bool_or(ts IS NULL) THEN NULL ELSE MIN(ts) END AS ts FROM r GROUP BY card_id)
 SELECT 'alarmed_customer' AS rule, a.seq, a.customer_id, u.card_id, a.listed_at AS effective_at
-FROM ({LOOKUP_AS_OF_ARRIVAL_SQL}) a JOIN {_USED} u ON a.seq = u.seq
-UNION ALL SELECT 'lost_card', u.seq, u.customer_id, u.card_id, e.ts FROM {_USED} u JOIN e ON u.card_id = e.card_id
+FROM ({LOOKUP_AS_OF_ARRIVAL_SQL}) a JOIN {USED_SQL} u ON a.seq = u.seq
+UNION ALL SELECT 'lost_card', u.seq, u.customer_id, u.card_id, e.ts FROM {USED_SQL} u JOIN e ON u.card_id = e.card_id
 WHERE e.ts IS NULL OR e.ts <= u.arrival_ts
 """
 
 ALERT_COUNTS_DAILY_SQL = f"""
 SELECT a.rule, CAST(u.arrival_ts AT TIME ZONE 'UTC' AS DATE) AS day, COUNT(*) AS alerts,
        COUNT(DISTINCT a.customer_id) AS customers
-FROM ({FRAUD_ALERTS_SQL}) a JOIN {_USED} u ON a.seq = u.seq GROUP BY 1, 2
+FROM ({FRAUD_ALERTS_SQL}) a JOIN {USED_SQL} u ON a.seq = u.seq GROUP BY 1, 2
 """
 
 

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from brook.plans import counters, edits, exports, fraud, lists, messages, meters, people, sales, transactions
+from brook.plans import counters, edits, exports, fraud, lists, messages, meters, people, reports, sales, transactions
 from brook.streaming import replays
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_root
@@ -81,6 +81,13 @@ CASES = [
     (lists.lost_card_upsert_from_tables, lists.LOST_CARD_UPSERT_SQL),
     (lists.lost_card_records_from_tables, lists.LOST_CARD_RECORDS_SQL),
     (lists.profit_feed_merge_from_tables, lists.PROFIT_FEED_MERGE_SQL),
+    (reports.fraud_velocity_backtest_from_tables, reports.FRAUD_VELOCITY_BACKTEST_SQL),
+    (reports.gateway_quality_daily_from_tables, reports.GATEWAY_QUALITY_DAILY_SQL),
+    (reports.lost_card_exposure_from_tables, reports.LOST_CARD_EXPOSURE_SQL),
+    (reports.fraud_customer_report_from_tables, reports.FRAUD_CUSTOMER_REPORT_SQL),
+    (reports.watch_list_near_misses_from_tables, reports.WATCH_LIST_NEAR_MISSES_SQL),
+    (reports.meter_health_report_from_tables, reports.METER_HEALTH_REPORT_SQL),
+    (reports.top_products_monthly_from_tables, reports.TOP_PRODUCTS_MONTHLY_SQL),
     (exports.sink_csv_from_tables, exports.SINK_CSV_SQL),
     (exports.sink_tuple_text_from_tables, people.SINK_TUPLE_TEXT_SQL),
     (replays.stream_line_count_from_tables, messages.LINE_COUNT_SQL),
