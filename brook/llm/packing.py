@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brook.llm.pieces import read_tokenizer, worker_encoder
+from brook.llm.pieces import read_tokenizer, task_encoder, text_groups
 from brook.llm.tables import read_text_table, stored
 
 #: A document's last tokens are cut no further than to this many-th of a sequence.
@@ -46,42 +46,61 @@ def cuts(tokens: int, capacity: int) -> list[tuple[int, int]]:
     return found + [(start, tokens - start)] * (start < tokens)
 
 
+class _Classes:
+    """Fills sequences with pieces of one class each; unfilled ones wait for the next batch."""
+
+    def __init__(self, capacity: int, first_sequence: int) -> None:
+        self._capacity, self._next, self._waiting = capacity, first_sequence, defaultdict(list)
+        self._done: list[tuple] = []
+
+    def add(self, doc_id: int | None, start: int, ids: np.ndarray, tokens: int) -> None:
+        slots = self._capacity // len(ids)
+        pieces = self._waiting[slots]
+        pieces.append((doc_id, start, len(ids), ids, tokens, slots))
+        if len(pieces) == slots:
+            offset = 0
+            for piece in pieces:
+                self._done.append((*piece, self._next, offset))
+                offset += piece[2]
+            self._next += 1
+            pieces.clear()
+
+    def filled(self) -> pa.RecordBatch:
+        """Pieces in sequences filled since the last call."""
+        done, self._done = self._done, []
+        for pieces in self._waiting.values():  # without the arrays of their batch
+            pieces[:] = [(*piece[:3], piece[3].copy(), *piece[4:]) for piece in pieces]
+        return _batch_of(done)
+
+    def unfilled(self) -> pa.RecordBatch:
+        return _batch_of([(*piece, None, None) for pieces in self._waiting.values() for piece in pieces])
+
+
+def _batch_of(pieces: list[tuple]) -> pa.RecordBatch:
+    doc, start, length, ids, tokens, slots, sequence, offset = zip(*pieces) if pieces else [()] * 8
+    ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)))
+    return pa.record_batch(
+        [pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), lists, pa.array(tokens, pa.int64()),
+         pa.array(slots, pa.int32()), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
+        ["doc_id", "start", "length", "ids", "doc_tokens", "slots", "sequence_id", "offset"])
+
+
 def _pack_batches(sent, capacity: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(sent.value)
-        made = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            lists = encoder.encode(batch.column("text"))
-            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-            doc, start, length, total, slots, sequence, offset, parts = [], [], [], [], [], [], [], []
-            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
-                tokens = int(ends[i + 1] - ends[i]) + 1
-                parts += [ids[ends[i]:ends[i + 1]], [end_id]]
-                for at, n in cuts(tokens, capacity):
-                    doc.append(doc_id)
-                    start.append(at)
-                    length.append(n)
-                    total.append(tokens)
-                    slots.append(capacity // n)
-                    sequence.append(None)
-                    offset.append(None)
-            by_class = defaultdict(list)
-            for i, k in enumerate(slots):
-                by_class[k].append(i)
-            for k, rows in by_class.items():
-                for first in range(0, len(rows) - len(rows) % k, k):
-                    at = 0
-                    for i in rows[first:first + k]:
-                        sequence[i], offset[i] = made, at
-                        at += length[i]
-                    made += 1
-            lengths = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
-            values = np.concatenate(parts).astype(np.int32) if parts else np.zeros(0, np.int32)
-            yield pa.record_batch([
-                pa.array(doc, pa.int64()), pa.array(start, pa.int64()), pa.array(length, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(lengths), pa.array(values)), pa.array(total, pa.int64()),
-                pa.array(slots, pa.int32()), pa.array(sequence, pa.int64()), pa.array(offset, pa.int64())],
-                ["doc_id", "start", "length", "ids", "doc_tokens", "slots", "sequence_id", "offset"])
+        classes = _Classes(capacity, TaskContext.get().partitionId() << 32)
+        with task_encoder(sent.value) as encoder:
+            for batch in batches:
+                doc_ids, texts = batch.column("doc_id"), batch.column("text").fill_null("")
+                for first, last in text_groups(texts):
+                    lists = encoder.encode(texts.slice(first, last - first))
+                    ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+                    for i, doc_id in enumerate(doc_ids.slice(first, last - first).to_pylist()):
+                        own = np.append(ids[ends[i]:ends[i + 1]], np.int32(end_id))
+                        for at, n in cuts(len(own), capacity):
+                            classes.add(doc_id, at, own[at:at + n], len(own))
+                    yield classes.filled()
+        yield classes.unfilled()
     return run
 
 

@@ -8,6 +8,8 @@ ids are those that the tokenizers library gives for the uncut text.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -15,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Pieces whose ids a Python worker keeps before it starts anew.
-KEPT_PIECES = 1_200_000
+#: Pieces whose ids a task keeps at most (about 200 bytes each), and the bytes of texts that it encodes together.
+KEPT_PIECES, TEXT_BYTES = 500_000, 8 << 20
 
 # A space in front of white space, or at the end, belongs to the run around it.
 _RUN = (r" (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)")
@@ -36,6 +38,13 @@ def load_tokenizer(content: str) -> Tokenizer:
     return tokenizer
 
 
+def text_groups(texts: pa.Array) -> list[tuple[int, int]]:
+    """Texts in groups ``(first, last + 1)`` of 8 MB, or of one longer text."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
+    firsts = np.flatnonzero(np.diff(ends // TEXT_BYTES, prepend=-1))
+    return list(zip(firsts.tolist(), [*firsts[1:].tolist(), len(texts)]))
+
+
 class PieceSplitter:
     """Cuts texts into pieces that the tokenizer encodes independently."""
 
@@ -60,7 +69,8 @@ class PieceSplitter:
         if self._lower and not pc.any(pc.match_substring_regex(texts, rf"(?i){self.special}|[\x{{300}}-\x{{36f}}]")).as_py():
             texts = pc.ascii_lower(texts)
         if not self.spaced:
-            texts = pc.replace_substring_regex(texts, r"([\pL\pN])([.,!?;:])( |$)", r"\1 \2\3")  # "word." as two pieces
+            # "word." as two pieces, but not after a capital dotted I: its dot becomes a mark that belongs to the full stop
+            texts = pc.replace_substring_regex(texts, r"([^\PL\x{130}]|\pN)([.,!?;:])( |$)", r"\1 \2\3")
         if self.spaced and pc.any(pc.match_substring_regex(texts, _RUN)).as_py():
             lists = pa.array([_WORD_SPACE.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
@@ -68,6 +78,29 @@ class PieceSplitter:
         return lists.offsets.to_numpy(), lists.values
 
 
+class Kept(dict):
+    """Values found lately, ``most`` at the very most; those not asked for again go first."""
+
+    def __init__(self, most: int = KEPT_PIECES) -> None:
+        super().__init__()
+        self._half, self._older = most // 2, {}
+
+    def __missing__(self, key):
+        self[key] = value = self._older[key]
+        return value
+
+    def new(self, keys: list[str]) -> list[str]:
+        """Which of the distinct ``keys`` have no value, after making room for all of them."""
+        if len(self) + len(keys) > self._half:
+            self._older = dict(self)
+            self.clear()
+        return [key for key in keys if key not in self and key not in self._older]
+
+    def forget(self) -> None:
+        self.clear()
+        self._older = {}
+
+
 class TextEncoder:
     """Token ids of Arrow arrays of texts; ``known`` gives ids found before, by
     piece, as the bytes of 32-bit integers."""
@@ -75,15 +108,12 @@ class TextEncoder:
     def __init__(self, content: str, known: dict[str, bytes] | None = None) -> None:
         self.tokenizer = load_tokenizer(content)
         self.splitter = PieceSplitter(self.tokenizer)
-        self._given, self._kept = known or {}, {}
+        self._given, self.kept = known or {}, Kept()
 
     def ids_of(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece; those not known yet are encoded once."""
-        given, kept = self._given, self._kept
-        new = [p for p in pieces if p not in given and p not in kept]
-        if len(kept) + len(new) > KEPT_PIECES:
-            new = [p for p in pieces if p not in given]
-            kept.clear()
+        """Ids of each of some distinct pieces; those not known yet are encoded."""
+        given, kept = self._given, self.kept
+        new = kept.new([p for p in pieces if p not in given])
         for at in range(0, len(new), 20_000):
             some = new[at:at + 20_000]
             for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
@@ -111,6 +141,9 @@ class TextEncoder:
         texts = texts.cast(pa.string()).fill_null("")
         if not len(texts):
             return pa.array([], pa.list_(pa.int32()))
+        groups = text_groups(texts)
+        if len(groups) > 1:
+            return pa.concat_arrays([self.encode(texts.slice(first, last - first)) for first, last in groups])
         whole = self.splitter.whole(texts)
         if not pc.any(whole).as_py():
             return self._encode_cut(texts)
@@ -124,6 +157,15 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def worker_encoder(content: str) -> TextEncoder:
-    """The encoder that a Python worker keeps from task to task."""
+def _worker_encoder(content: str) -> TextEncoder:
     return TextEncoder(content)
+
+
+@contextmanager
+def task_encoder(content: str) -> Iterator[TextEncoder]:
+    """An encoder for one task.  The worker keeps the tokenizer for the next one, but not what this one found."""
+    encoder = _worker_encoder(content)
+    try:
+        yield encoder
+    finally:
+        encoder.kept.forget()

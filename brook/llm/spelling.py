@@ -17,9 +17,10 @@ from functools import reduce
 from operator import or_
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brook.functions.text import lower_ascii
 from brook.llm.tables import read_text_table, stored
 
 #: One edit touches two neighbouring bigrams at most, so three always hold two disjoint ones.
@@ -114,11 +115,6 @@ def spelling_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
-def lower_ascii(text: Column) -> Column:
-    """``text`` with A-Z, and no other letters, in lower case."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def corpus_words(docs: DataFrame, least_length: int = 7, least_count: int = 2, misspelt: int | None = None) -> DataFrame:
     """Distinct words of ``docs`` (``doc_id``, ``text``) with their number of occurrences ``n``.
 
@@ -128,7 +124,7 @@ def corpus_words(docs: DataFrame, least_length: int = 7, least_count: int = 2, m
     """
     # only runs that are long enough; a longer match is never cut
     runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(rf"[A-Za-zÀ-ÿ]{{{least_length},}}+"), F.lit(0))).alias("run"))
-    words = runs.select("doc_id", lower_ascii(F.col("run")).alias("word"))
+    words = runs.select("doc_id", lower_ascii("run").alias("word"))
     if misspelt:
         checksum = F.crc32(F.concat_ws(":", F.col("doc_id").cast("string"), "word"))
         cut = (checksum % F.length("word")).cast("int")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brook.llm.pieces import KEPT_PIECES, PieceSplitter, load_tokenizer, read_tokenizer
+from brook.llm.pieces import Kept, PieceSplitter, load_tokenizer, read_tokenizer, text_groups
 from brook.llm.tables import read_text_table
 
 
@@ -35,7 +35,7 @@ class TokenCounter:
     def __init__(self, content: str, single: frozenset[str]) -> None:
         self._tokenizer, self._single = load_tokenizer(content), single
         self._splitter = PieceSplitter(self._tokenizer)
-        self._kept: dict[str, int] = {}
+        self.kept = Kept()
 
     def _count(self, piece: str) -> int:
         if "<" in piece and pc.match_substring_regex(pa.scalar(piece), self._splitter.special).as_py():
@@ -46,19 +46,18 @@ class TokenCounter:
                    for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
 
     def _counts(self, pieces: list[str]) -> np.ndarray:
-        kept = self._kept
-        if len(kept) > KEPT_PIECES:
-            kept.clear()
-        for piece in pieces:
-            if piece not in kept:
-                kept[piece] = self._count(piece)
-        return np.fromiter(map(kept.__getitem__, pieces), np.int64, len(pieces))
+        for piece in self.kept.new(pieces):
+            self.kept[piece] = self._count(piece)
+        return np.fromiter(map(self.kept.__getitem__, pieces), np.int64, len(pieces))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Tokens of every text; null texts count as empty."""
         texts = texts.cast(pa.string()).fill_null("")
         if not len(texts):
             return np.zeros(0, np.int64)
+        groups = text_groups(texts)
+        if len(groups) > 1:
+            return np.concatenate([self.count(texts.slice(first, last - first)) for first, last in groups])
         whole = self._splitter.whole(texts).to_numpy(zero_copy_only=False)
         offsets, pieces = self._splitter.split(texts)
         coded = pieces.dictionary_encode()
@@ -85,6 +84,7 @@ def _count_batches(sent):
         for batch in batches:
             yield pa.record_batch([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counter.count(batch.column("text")))],
                                   ["doc_id", "n_bytes", "n_tokens"])
+        counter.kept.forget()
     return run
 
 

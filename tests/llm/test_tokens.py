@@ -14,7 +14,7 @@ LOWER_CASE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD_TEXTS = [
     None, "", " ", "  ", "a", " a", "a ", "a  ", "a  b", "a   b", "a \n b", "a\n\n  b\n", "\n", " \n ", "\ta\t b", "it's we'll 'tis ' s",
     "a b   c", "a  b", "x <|endoftext|> y", "x  <|endoftext|>  y", "<|EndOfText|> Z", "<|startoftext|>a", "J̌ T̈ é ́x",
-    "ΑΣ ΣΑΣ. İstanbul", "漢字 かな 12345 1a2b", "🙂🙂 👩‍👩‍👧", "a\x1c b \x1c c \x00d", "Hello, world! Hello,  world!...", "word " * 3000, "x" * 5000,
+    "ΑΣ ΣΑΣ. İstanbul", "İ, İ. aİ! ADİ; İ", "漢字 かな 12345 1a2b", "🙂🙂 👩‍👩‍👧", "a\x1c b \x1c c \x00d", "Hello, world! Hello,  world!...", "word " * 3000, "x" * 5000,
 ]
 
 
