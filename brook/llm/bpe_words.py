@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from brook.llm.pieces import TextEncoder, load_tokenizer, read_tokenizer
 from brook.llm.tables import read_text_table, stored
 
-#: Words that the broadcast table holds at most (about 15 bytes each).
-TABLE_WORDS = 400_000
+#: Words that the broadcast table holds at most (about 250 bytes each in every worker).
+TABLE_WORDS = 200_000
 
 
 def _encode_words(content: str):

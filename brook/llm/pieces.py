@@ -7,6 +7,7 @@ ids are those that the tokenizers library gives for the uncut text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,6 +33,8 @@ def read_tokenizer(path: str) -> str:
 
 
 def load_tokenizer(content: str) -> Tokenizer:
+    # a task has one core, and every thread of the library would hold memory of its own
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -169,3 +172,4 @@ def task_encoder(content: str) -> Iterator[TextEncoder]:
         yield encoder
     finally:
         encoder.kept.forget()
+        pa.default_memory_pool().release_unused()
