@@ -29,8 +29,3 @@ def ingest_delimited(lines: DataFrame, fields: list[tuple[str, str]], sep: str =
             ok = ok & c.isNotNull() & F.col(name).isNotNull()
         out = lines.select(*(keep or []), *cols, ok.alias("_ok")).where("_ok").drop("_ok")
     return out
-
-
-def as_record(df: DataFrame, name: str, fields: list[str]) -> DataFrame:
-    """Gather ``fields`` into one struct column ``name`` (a named record)."""
-    return df.withColumn(name, F.struct(*fields))

@@ -68,16 +68,6 @@ def utc_hour_label(ts) -> Column:
                     F.substring(utc_text(ts, 0), 12, 2))
 
 
-def parse_utc(text, layout_regex: str, layout: str) -> Column:
-    """Parse ``text`` written in ``layout`` as a UTC time; null unless it matches.
-
-    ``layout_regex`` guards the exact shape (Spark's parser alone accepts some
-    looser forms); impossible dates such as 30 February give null.
-    """
-    t = F.col(text) if isinstance(text, str) else text
-    parsed = F.try_to_timestamp(F.concat(t, F.lit("Z")), F.lit(layout + "X"))
-    return F.when(t.rlike(layout_regex), parsed)
-
 
 def parse_utc_seconds(text) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` as UTC, null when the text has another shape

@@ -6,9 +6,8 @@ or repartition, sort and merge.  A request that cannot keep the join's
 semantics, such as replicating the side whose unmatched rows an outer join
 must keep, raises ``JoinStrategyError`` instead of running another way.
 
-Replication is only done for a side whose row count was checked to be within
-``max_replicated_rows``; a larger side is hashed after a shuffle instead
-(same build side), so the job still completes at any size.
+A side that is to be replicated is measured first; one of more than
+``max_replicated_bytes`` raises ``ReplicationError``.
 
 Outer joins mark which side each row has with boolean columns, so a missing
 side is never confused with a real null payload.
@@ -20,7 +19,7 @@ import contextlib
 import io
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brook.operators.lookup import MAX_REPLICATED_BYTES, replicated
@@ -57,6 +56,12 @@ def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str, strategy:
 
     l = left.select(*[F.col(c).alias(f"l_{c}") for c in left.columns], F.lit(True).alias("_has_left"))
     r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns], F.lit(True).alias("_has_right"))
+    on = F.col(f"l_{key}") == F.col(f"r_{key}")
+    if how != "inner" and not strategy.startswith("broadcast"):
+        # rows without a key match nothing but are kept: dealt out by their content, they don't meet in one task
+        l = l.withColumn("l__deal", _deal(f"l_{key}", l.columns))
+        r = r.withColumn("r__deal", _deal(f"r_{key}", r.columns))
+        on = on & (F.col("l__deal") == F.col("r__deal"))
     if strategy == "broadcast_left":
         l = replicated(l, max_replicated_bytes)
     elif strategy == "broadcast_right":
@@ -67,7 +72,7 @@ def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str, strategy:
         r = r.hint("shuffle_hash")
     elif strategy == "sort_merge":
         l = l.hint("merge")
-    joined = l.join(r, F.col(f"l_{key}") == F.col(f"r_{key}"), {"full": "full_outer"}.get(how, how))
+    joined = l.join(r, on, {"full": "full_outer"}.get(how, how))
     if how in ("inner", "left"):
         key_col = F.col(f"l_{key}")
     elif how == "right":
@@ -81,6 +86,10 @@ def keyed_join(left: DataFrame, right: DataFrame, key: str, how: str, strategy:
                          F.coalesce("_has_right", F.lit(False)).alias("_has_right"))
 
 
+def _deal(key: str, columns: list[str]) -> Column:
+    return F.when(F.col(key).isNull(), F.xxhash64(*columns)).otherwise(F.lit(0))
+
+
 def plan_text(df: DataFrame) -> str:
     """The physical plan as printed by ``explain()`` (final once the frame has run)."""
     buf = io.StringIO()

@@ -28,11 +28,6 @@ def edit_feed_log(ev: DataFrame) -> DataFrame:
     return ev.dropDuplicates(["edit_id"]).select("edit_id", "edit_ts", edit_log_line().alias("line"))
 
 
-def edit_lines_by_hour(ev: DataFrame) -> DataFrame:
-    """Each edit's log line with its UTC hour bucket name ``yyyy-MM-dd--HH``."""
-    return ev.dropDuplicates(["edit_id"]).select(utc_hour_label("edit_ts").alias("bucket"),
-                                                 edit_log_line().alias("line"))
-
 
 def editor_sessions(ev: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
     """Per user, sessions of edits split by more than ``gap``: count and net bytes."""

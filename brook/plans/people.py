@@ -97,10 +97,6 @@ def table_sql(spark: SparkSession, name: str) -> DataFrame:
     return spark.sql(f"select name, age from {_checked(name)}")
 
 
-def tuple_lines(df: DataFrame) -> DataFrame:
-    """Each row as a ``(a,b,c)`` text line."""
-    return df.select(tuple_text(*df.columns).alias("line"))
-
 
 _J = """(SELECT person_id, name FROM person_names) l"""
 
