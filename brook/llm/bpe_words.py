@@ -25,11 +25,13 @@ from brook.llm.tables import read_text_table, stored
 
 #: Words that the broadcast table holds at most (about 250 bytes each in every worker).
 TABLE_WORDS = 200_000
+#: Other words that a task keeps.
+RARE_WORDS = 300_000
 
 
 def _encode_words(content: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(content)
+        encoder = TextEncoder(content, most=RARE_WORDS)
         for batch in batches:
             pieces = [" " + w if encoder.splitter.spaced else w for w in batch.column("word").to_pylist()]
             yield pa.record_batch([pa.array(pieces, pa.string()), pa.array(encoder.ids_of(pieces), pa.binary())], ["piece", "ids"])
@@ -53,7 +55,7 @@ def word_table(docs: DataFrame, content: str, most: int = TABLE_WORDS) -> DataFr
 def _encode_texts(sent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, table = sent.value
-        encoder = TextEncoder(content, table)
+        encoder = TextEncoder(content, table, RARE_WORDS)
         for batch in batches:
             yield pa.record_batch([batch.column("doc_id"), encoder.encode(batch.column("text"))], ["doc_id", "ids"])
     return run

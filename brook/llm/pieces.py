@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Pieces whose ids a task keeps at most (about 200 bytes each), and the bytes of texts that it encodes together.
-KEPT_PIECES, TEXT_BYTES = 500_000, 8 << 20
+KEPT_PIECES, TEXT_BYTES = 1_200_000, 16 << 20
 
 # A space in front of white space, or at the end, belongs to the run around it.
 _RUN = (r" (?:[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]|$)")
@@ -42,7 +42,7 @@ def load_tokenizer(content: str) -> Tokenizer:
 
 
 def text_groups(texts: pa.Array) -> list[tuple[int, int]]:
-    """Texts in groups ``(first, last + 1)`` of 8 MB, or of one longer text."""
+    """Texts in groups ``(first, last + 1)`` of 16 MB, or of one longer text."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
     firsts = np.flatnonzero(np.diff(ends // TEXT_BYTES, prepend=-1))
     return list(zip(firsts.tolist(), [*firsts[1:].tolist(), len(texts)]))
@@ -106,12 +106,12 @@ class Kept(dict):
 
 class TextEncoder:
     """Token ids of Arrow arrays of texts; ``known`` gives ids found before, by
-    piece, as the bytes of 32-bit integers."""
+    piece, as the bytes of 32-bit integers; ``most`` bounds those that are kept beside it."""
 
-    def __init__(self, content: str, known: dict[str, bytes] | None = None) -> None:
+    def __init__(self, content: str, known: dict[str, bytes] | None = None, most: int = KEPT_PIECES) -> None:
         self.tokenizer = load_tokenizer(content)
         self.splitter = PieceSplitter(self.tokenizer)
-        self._given, self.kept = known or {}, Kept()
+        self._given, self.kept = known or {}, Kept(most)
 
     def ids_of(self, pieces: list[str]) -> list[bytes]:
         """Ids of each of some distinct pieces; those not known yet are encoded."""
