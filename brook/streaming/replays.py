@@ -73,9 +73,9 @@ def sales_count_triggers_stream_from_tables(spark: SparkSession, tables_dir: str
 
 
 def sales_windows_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replayed in arrival ranges of a day, as the stored feed spans months."""
+    """Replayed in arrival ranges of 30 days, as the stored feed spans months and lands at once."""
     ck, out = _dirs(spark, "sales-windows")
-    return sales.run_sales_windows(spark, table_path(tables_dir, "profit_feed"), ck, out, span_us=MICROS_PER_DAY)
+    return sales.run_sales_windows(spark, table_path(tables_dir, "profit_feed"), ck, out, span_us=30 * MICROS_PER_DAY)
 
 
 def meter_event_windows_stream_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
