@@ -15,17 +15,19 @@ Two rules keep the matrix thin without losing a pair:
   passages therefore stay out of the product.
 
 An n-gram that still has many documents (a large group of near copies) would
-give all pairs of them.  These documents are first compared with one of them;
-then only those meet that the links found so far leave apart, and whose later
-n-grams are enough for the threshold.
+give all pairs of them.  These documents are first compared with one of them.
+Those that the links found so far leave apart then meet tile by tile, and each
+pair of tiles only gives back links that join two components.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,6 +44,10 @@ MANY = 64
 FILTER_SLOTS = 1 << 20
 #: Documents in a tile, on average, when sets are counted in full.
 TILE = 1000
+#: N-grams in a tile of one family of documents, on average.
+TILE_GRAMS = 250_000
+#: N-grams in a block of the matrix, on average.
+BLOCK_GRAMS = 500_000
 
 
 def _column(batch: pa.RecordBatch | pa.Table, name: str) -> pa.Array:
@@ -232,48 +238,103 @@ def _count_in_full(percent: int):
     return run
 
 
+def _sets_of(nodes: DataFrame, docs: DataFrame, words_each: int) -> DataFrame:
+    """The whole n-gram sets of ``nodes``, and of a few others that share a filter slot: ``(node, grams)``."""
+    slot = F.pmod("node", F.lit(FILTER_SLOTS))
+    wanted = nodes.select(slot.alias("slot")).distinct()
+    return (docs.select("text").mapInArrow(_sets(words_each), "node long, grams binary")
+            .join(F.broadcast(wanted), slot == F.col("slot"), "left_semi")
+            .groupBy("node").agg(F.first("grams").alias("grams")))
+
+
 def _links(pairs: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets reach the threshold, as ``(u, v)``.
 
     Documents are dealt into tiles; a set travels once to each pair of tiles in which
     it has partners, however many these are.
     """
-    slot = F.pmod("node", F.lit(FILTER_SLOTS))
     nodes = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
-    wanted = nodes.select(slot.alias("slot")).distinct()
-    tiles = 1 + nodes.agg(F.approx_count_distinct("node")).first()[0] // TILE
+    # pairs of tiles enough for all partitions
+    least_tiles = math.isqrt(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tiles = max(1 + nodes.agg(F.approx_count_distinct("node")).first()[0] // TILE, least_tiles)
     tile = lambda node: F.pmod(F.xxhash64(node), F.lit(tiles))
     dealt = pairs.select("a", "b", F.least(tile("a"), tile("b")).alias("low"), F.greatest(tile("a"), tile("b")).alias("high"))
-    sets = (docs.select("text").mapInArrow(_sets(words_each), "node long, grams binary")
-            .join(F.broadcast(wanted), slot == F.col("slot"), "left_semi")
-            .groupBy("node").agg(F.first("grams").alias("grams")))
     of_tiles = lambda side: dealt.select(F.col("low").alias("of_low"), F.col("high").alias("of_high"), F.col(side).alias("node")).distinct()
-    members = of_tiles("a").union(of_tiles("b")).distinct().join(sets, "node")
+    members = of_tiles("a").union(of_tiles("b")).distinct().join(_sets_of(nodes, docs, words_each), "node")
     return (dealt.groupBy("low", "high").cogroup(members.groupBy("of_low", "of_high"))
             .applyInArrow(_count_in_full(percent), "u long, v long"))
 
 
-def _apart(product: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents on one long list that ``links`` leave apart.
+def _join_components(percent: int):
+    """Two tiles of one family: links between documents of different components, as
+    many as it takes to join them."""
+    def run(tile: pa.Table) -> pa.Table:
+        column = lambda name: _column(tile, name)
+        node, size = column("node").to_numpy(), column("size").to_numpy()
+        sets = [np.frombuffer(g, np.uint64) for g in column("grams").to_pylist()]
+        left, right = (np.flatnonzero(column(side).to_numpy(zero_copy_only=False)) for side in ("on_left", "on_right"))
+        component = np.unique(column("component").to_numpy(), return_inverse=True)[1]
+        shared = column("shared_grams")
+        bounds = np.append(0, np.cumsum(pc.list_value_length(shared).to_numpy()))
+        gram, rest = (shared.flatten().field(name).to_numpy() for name in ("gram", "rest"))
+        owner = np.repeat(np.arange(len(node)), np.diff(bounds))
+        posting = np.flatnonzero(np.isin(owner, right))
+        posting = posting[np.argsort(gram[posting], kind="stable")]
+        links = []
+        for a in left.tolist():
+            own = slice(bounds[a], bounds[a + 1])
+            first, last = (np.searchsorted(gram[posting], gram[own], side) for side in ("left", "right"))
+            lengths = last - first
+            at = posting[np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)]
+            b, rest_a = owner[at], np.repeat(rest[own], lengths)
+            enough = np.minimum(rest_a, rest[at]) * (100 + percent) >= (size[a] + size[b]) * percent
+            for b in np.unique(b[enough & (component[b] != component[a])]).tolist():
+                if component[a] == component[b]:  # joined by a link found meanwhile
+                    continue
+                both = np.concatenate([sets[a], sets[b]])
+                both.sort()
+                common = int((both[1:] == both[:-1]).sum())
+                if 100 * common >= percent * (len(both) - common):
+                    links.append((node[a], node[b]))
+                    component[component == component[b]] = component[a]
+        return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["u", "v"])
+    return run
+
+
+def _links_apart(product: DataFrame, links: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
+    """Links of documents on one long list that ``links`` leave apart, enough to join
+    their components.
 
-    A pair is only taken at the first n-gram that it shares in order of rarity.  All
-    others it shares come later in both documents, so it is left out where too few
-    come later for the threshold.
+    Lists within one component need nothing more.  Documents that the others tie
+    together are a family, dealt into tiles by its number of n-grams.  Its largest
+    component is not compared with itself, so what travels grows with the documents
+    outside of it.  Two documents are only compared where they share an n-gram after
+    which both have enough others for the threshold.
     """
-    found = connected_components(links)
     lists = (product.where("gram is not null")
-             .select("gram", F.col("a").alias("node"), F.col("size_a").cast("long").alias("size"), F.col("size_b").alias("rest"))
-             .join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    groups = lists.groupBy("gram", "component").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
-    enough = lambda rest, a, b: F.col(rest) * (100 + percent) >= (F.col(a) + F.col(b)) * percent
-    one, other = groups.alias("one"), groups.alias("other")
-    meet = (one.join(other, (F.col("one.gram") == F.col("other.gram")) & (F.col("one.component") < F.col("other.component"))
-                     & enough("one.rest", "one.size", "other.size") & enough("other.rest", "one.size", "other.size"))
-            .select("one.gram", F.col("one.component").alias("of_a"), F.col("other.component").alias("of_b")))
-    side = lambda s: lists.select("gram", F.col("component").alias(f"of_{s}"), F.col("node").alias(s),
-                                  F.col("size").alias(f"size_{s}"), F.col("rest").alias(f"rest_{s}"))
-    return (meet.join(side("a"), ["gram", "of_a"]).join(side("b"), ["gram", "of_b"])
-            .where(enough("rest_a", "size_a", "size_b") & enough("rest_b", "size_a", "size_b")).select("a", "b").distinct())
+             .select("gram", F.col("a").alias("node"), F.col("size_a").cast("long").alias("size"), F.col("size_b").cast("long").alias("rest"))
+             .join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node")))
+    several = (lists.groupBy("gram").agg(F.min("node").alias("first_node"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("gram", "first_node"))
+    lists = stored(lists.join(several, "gram"), "ngram-lists")
+    families = connected_components(lists.select(F.col("node").alias("u"), F.col("first_node").alias("v")))
+    members = (lists.groupBy("node", "component", "size").agg(F.collect_list(F.struct("gram", "rest")).alias("shared_grams"))
+               .join(families.withColumnRenamed("component", "family"), "node"))
+    largest = (members.groupBy("family", "component").agg(F.sum("size").alias("grams_in"))
+               .groupBy("family").agg(F.max(F.struct("grams_in", "component")).alias("main"), F.sum("grams_in").alias("grams_in"))
+               .select("family", F.col("main.component").alias("main"),
+                       F.expr(f"main.grams_in div {TILE_GRAMS} + 1").alias("main_tiles"),
+                       F.expr(f"(grams_in - main.grams_in) div {TILE_GRAMS} + 1").alias("other_tiles")))
+    tile = F.expr("pmod(xxhash64(node), if(component = main, main_tiles, other_tiles))")
+    beside_main = "transform(sequence(0, main_tiles - 1), t -> struct(t as low, -1 - tile as high, true as on_left, false as on_right))"
+    beside_others = ("transform(sequence(0, other_tiles - 1), t -> struct(least(t, tile) as low, greatest(t, tile) as high, "
+                     "tile <= t as on_left, tile >= t as on_right))")
+    of_main = "transform(sequence(0, other_tiles - 1), t -> struct(tile as low, -1 - t as high, false as on_left, true as on_right))"
+    return (members.join(largest, "family").withColumn("tile", tile)
+            .join(_sets_of(lists.select("node"), docs, words_each), "node")
+            .select("family", "node", "component", "size", "shared_grams", "grams",
+                    F.expr(f"inline(if(component = main, {of_main}, concat({beside_main}, {beside_others})))"))
+            .groupBy("family", "low", "high").applyInArrow(_join_components(percent), "u long, v long"))
 
 
 def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 75) -> DataFrame:
@@ -291,15 +352,16 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 75) -
     profiles = stored(docs.mapInArrow(_profiles(words_each), "doc_id long, n_shingles long, node long, part int, counts binary"),
                       "ngram-profiles")
     rarity = spark.sparkContext.broadcast(_rarity(profiles))
-    blocks = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entering = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entering // (2 * BLOCK_GRAMS))
+    blocks = 2 * partitions
     product = stored(docs.mapInArrow(_postings(words_each, percent, blocks, rarity),
                                      "block int, gram binary, node binary, size binary, place binary")
-                     .groupBy("block").applyInArrow(_block_product(percent, MANY), _PRODUCT), "ngram-product")
+                     .repartition(partitions, "block").groupBy("block").applyInArrow(_block_product(percent, MANY), _PRODUCT), "ngram-product")
     beside_one = product.where("shared is null and gram is null").select("a", "b").distinct()
     links = stored(_links(stored(_within_reach(product, percent).union(beside_one), "ngram-pairs"), docs, words_each, percent), "ngram-links")
     if product.where("gram is not null").limit(1).count():
-        apart = stored(_apart(product, links, percent), "ngram-apart")
-        links = stored(links.union(_links(apart, docs, words_each, percent)), "ngram-links")
+        links = stored(links.union(_links_apart(product, links, docs, words_each, percent)), "ngram-links")
     rows = profiles.where("part is null").select("doc_id", "n_shingles", "node")
     texts = (rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_doc"))
              .join(connected_components(links), "node", "left")

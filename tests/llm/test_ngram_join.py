@@ -49,9 +49,10 @@ def made_up_texts(seed):
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("many", [3, 64])
-def test_equals_comparison_of_all_pairs(spark, monkeypatch, many):
+@pytest.mark.parametrize("many, tile_grams", [(3, 250_000), (4, 300), (64, 250_000)])
+def test_equals_comparison_of_all_pairs(spark, monkeypatch, many, tile_grams):
     monkeypatch.setattr(ngram_join, "MANY", many)
+    monkeypatch.setattr(ngram_join, "TILE_GRAMS", tile_grams)
     rows = made_up_texts(many)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
