@@ -26,8 +26,10 @@ SMALLEST_REVISIT = 100
 RECORDS_PER_FILE = 20_000
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
-_ID = re.compile(rb"<urn:x-page:(-?\d*):")
+_ID = re.compile(rb"<urn:x-page:(-?\d+):")
 _END = "\r\n\r\n"
+#: Bytes of an archive unpacked at a time.
+_STEP = 1 << 20
 
 
 def chunked(payload: bytes, size: int = CHUNK_BYTES) -> bytes:
@@ -100,21 +102,53 @@ def write_archives(pages: DataFrame, path: str) -> None:
      .option("lineSep", _END).text(path))
 
 
-def _parse(data: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
-    """Header fields and block of each record, by their content lengths."""
-    at = 0
-    while at < len(data):
-        end = data.index(b"\r\n\r\n", at)
-        fields = dict(line.split(b": ", 1) for line in data[at:end].split(b"\r\n")[1:])
-        at = end + 4 + int(fields[b"Content-Length"])
-        if data[at:at + 4] != _END.encode():
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """The content of a gzip file of any number of members, in pieces of bounded size."""
+    at, waiting, member, begun = 0, b"", zlib.decompressobj(31), False
+    while waiting or at < len(data):
+        if not waiting:
+            waiting = data[at:at + _STEP // 16]
+            at += len(waiting)
+        begun = True
+        yield member.decompress(waiting, _STEP)
+        waiting = member.unconsumed_tail
+        if member.eof:
+            waiting, member, begun = member.unused_data, zlib.decompressobj(31), False
+    if begun:
+        raise ValueError("an archive ends inside a gzip member")
+
+
+def _parse(pieces: Iterator[bytes]) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
+    """Header fields (names in lower case) and block of each record, by their content lengths."""
+    held = bytearray()
+
+    def reaches(size: int) -> bool:
+        while len(held) < size:
+            piece = next(pieces, None)
+            if piece is None:
+                return False
+            held.extend(piece)
+        return True
+
+    while reaches(1):
+        searched = 0
+        while (end := held.find(b"\r\n\r\n", searched)) < 0:
+            searched = max(len(held) - 3, 0)
+            if not reaches(len(held) + 1):
+                raise ValueError("an archive ends inside a record's header")
+        lines = (line.partition(b":") for line in bytes(held[:end]).split(b"\r\n")[1:])
+        fields = {name.strip().lower(): value.strip() for name, _, value in lines}
+        stop = end + 4 + int(fields[b"content-length"])
+        if not reaches(stop + 4) or held[stop:stop + 4] != _END.encode():
             raise ValueError("a record doesn't end where its length says")
-        yield fields, data[end + 4:at]
-        at += 4
+        yield fields, bytes(held[end + 4:stop])
+        del held[:stop + 4]
 
 
 def _payload(block: bytes) -> bytes:
-    return unchunked(block[block.index(b"\r\n\r\n") + 4:])
+    """The body of an HTTP response, without chunk framing where its header names it."""
+    head, _, body = block.partition(b"\r\n\r\n")
+    return unchunked(body) if re.search(rb"(?im)^transfer-encoding:.*chunked", head) else body
 
 
 _READ = ("record_id string, page_id long, record_type string, refers_to string, payload binary, "
@@ -132,13 +166,16 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column("content"):
             rows = []
-            for fields, block in _parse(zlib.decompress(content.as_py(), 47)):
-                kind, own = fields[b"WARC-Type"], fields.get(b"WARC-Segment-Origin-ID", fields[b"WARC-Record-ID"])
-                number = int(fields.get(b"WARC-Segment-Number", b"0"))
-                page_id = _ID.match(own)[1]
+            for fields, block in _parse(_unpacked(content.as_py())):
+                kind = fields[b"warc-type"]
+                if kind not in (b"response", b"revisit", b"continuation"):
+                    continue
+                own = fields.get(b"warc-segment-origin-id", fields[b"warc-record-id"])
+                number = int(fields.get(b"warc-segment-number", b"0"))
+                page_id = _ID.match(own)
                 complete = kind == b"response" and not number
-                rows.append((own.decode(), int(page_id) if page_id else None, kind.decode(), fields.get(b"WARC-Refers-To", b"").decode() or None,
-                             _payload(block) if complete else None, number, int(fields.get(b"WARC-Segment-Total-Length", b"0")) or None,
+                rows.append((own.decode(), int(page_id[1]) if page_id else None, kind.decode(), fields.get(b"warc-refers-to", b"").decode() or None,
+                             _payload(block) if complete else None, number, int(fields.get(b"warc-segment-total-length", b"0")) or None,
                              block if number else None))
                 if len(rows) == 1000:
                     yield made(rows)
@@ -161,7 +198,11 @@ def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The pages of the archives under ``path``: ``record_id``, ``page_id``,
     ``record_type`` (response or revisit), ``refers_to`` (a record id, for revisits)
-    and ``payload`` (null for revisits).  A missing segment is an error."""
+    and ``payload`` (null for revisits).  A missing segment is an error.
+
+    Archives of other writers are read too, with one gzip member per record or per
+    file; ``page_id`` is null where a record's id names no page.  Records of other
+    types (requests, metadata) are left out.  Files are unpacked piece by piece."""
     records = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).select("content").mapInArrow(_read_files, _READ)
     whole = records.where("segment = 0").select("record_id", "page_id", "record_type", "refers_to", "payload")
     joined = (records.where("segment > 0").groupBy("record_id", "page_id")

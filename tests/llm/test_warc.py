@@ -1,5 +1,6 @@
 """Pages survive the way into archives and back."""
 
+import gzip
 import hashlib
 
 import pytest
@@ -30,3 +31,25 @@ def test_broken_framing_is_an_error():
     assert warc.unchunked(body) == b"abcdef" and warc.unchunked(warc.chunked(b"")) == b""
     with pytest.raises(ValueError):
         warc.unchunked(body.replace(b"4\r\n", b"3\r\n"))
+
+
+def test_archive_of_another_writer(spark, tmp_path):
+    # made-up records, each a gzip member of its own, the pages with and without chunk framing
+    def record(kind, name, block):
+        return gzip.compress(b"WARC/1.0\r\nWARC-Type: %b\r\nwarc-record-id:<urn:uuid:%b>\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n"
+                             % (kind, name, len(block), block))
+
+    page = b"x\r\n\r\n" * 400_000
+    (tmp_path / "a.warc.gz").write_bytes(
+        record(b"warcinfo", b"0", b"software: none") + record(b"response", b"1", b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + page)
+        + record(b"request", b"2", b"GET / HTTP/1.1\r\n\r\n")
+        + record(b"response", b"3", b"HTTP/1.1 200 OK\r\ntransfer-encoding: chunked\r\n\r\n" + warc.chunked(b"abc")))
+    found = {r.record_id: (r.page_id, bytes(r.payload)) for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert found == {"<urn:uuid:1>": (None, page), "<urn:uuid:3>": (None, b"abc")}
+
+
+def test_cut_archive_is_an_error():
+    whole = gzip.compress(b"a" * 5000)
+    assert b"".join(warc._unpacked(whole + whole)) == b"a" * 10_000
+    with pytest.raises(ValueError):
+        list(warc._unpacked(whole[:-12]))
