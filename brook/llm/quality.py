@@ -27,6 +27,9 @@ FEATURES = {"word_length": 0.06, "symbols": 0.25, "repeated_lines": 0.10, "repea
 CORE, STEPS = 0.75, 4
 #: Squared distance beyond which a text is an outlier: one in 10,000 of normal data with 4 features.
 FURTHEST = 23.5
+#: Covariance of normal data over that of its closest three quarters, with 4 features: the share
+#: 0.75 over the chi-square probability with 6 degrees of freedom of 5.385, the limit of these quarters.
+CONSISTENCY = 0.75 / 0.5046
 #: Smaller groups are judged with their language, or with all texts.
 SMALLEST_GROUP = 100
 
@@ -53,7 +56,8 @@ def _words_covered(starts: Column) -> Column:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_words``, ``word_chars`` (their characters), ``n_symbols`` (of
     ``# * $ % & | < >``), ``n_lines``, ``n_dup_lines`` (lines with a word that equal an
-    earlier one) and ``n_repeat_words`` (words in runs of eight that come twice)."""
+    earlier one) and ``n_repeat_words`` (words in runs of eight that come twice).
+    Columns of ``docs`` with these names are replaced; all others stay."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     window = lambda h, i: F.xxhash64(*(F.get(h, i + k) for k in range(WINDOW)))
@@ -62,13 +66,15 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     covered = lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), F.lit(0).cast("long")).otherwise(
         _let(_repeated_windows(h), _words_covered))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return docs.withColumns({
-        "n_words": F.size(words).cast("long"),
-        "word_chars": F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long"),
-        "n_symbols": F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long"),
-        "n_repeat_words": _let(hashes, covered),
-        "line_counts": _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct"))),
-    }).withColumns({"n_lines": F.col("line_counts.n"), "n_dup_lines": F.col("line_counts.n") - F.col("line_counts.distinct")}).drop("line_counts")
+    return docs.select(
+        F.struct(*(c for c in docs.columns if c not in STATISTICS)).alias("doc"),
+        F.size(words).cast("long").alias("n_words"),
+        F.length(F.regexp_replace(text, r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
+        F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
+        _let(hashes, covered).alias("n_repeat_words"),
+        _let(lines, lambda x: F.struct(F.size(x).cast("long").alias("n"), F.size(F.array_distinct(x)).cast("long").alias("distinct"))).alias("lines"),
+    ).select("doc.*", "n_words", "word_chars", "n_symbols", F.col("lines.n").alias("n_lines"),
+             (F.col("lines.n") - F.col("lines.distinct")).alias("n_dup_lines"), "n_repeat_words")
 
 
 def _features() -> dict[str, Column]:
@@ -104,9 +110,9 @@ def _with_factor(groups: DataFrame, names: list[str]) -> DataFrame:
 
 
 def _estimates(rows: DataFrame, names: list[str]) -> DataFrame:
-    """Centre and covariance per group."""
+    """Centre and covariance per group, from its core."""
     means = [F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)]
-    products = [F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
+    products = [(F.covar_pop(names[i], names[j]) * CONSISTENCY).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)]
     return _with_factor(rows.groupBy("group").agg(*means, *products), names)
 
 
