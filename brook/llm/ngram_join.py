@@ -378,13 +378,13 @@ def one_of_each_class(docs: DataFrame, words_each: int = 5, percent: int = 75) -
     Rows without ``doc_id`` come last in their class.  Rows with equal ``doc_id`` and
     text are the same document, of which one row stays.
     """
-    keyed = docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    classes = similar_documents(keyed.select(F.col("_row_key").alias("doc_id"), "text"), words_each, percent)
-    ids = keyed.select("_row_key", F.col("doc_id").cast("long")).distinct()
-    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row_key")
-    kept = (classes.select(F.col("doc_id").alias("_row_key"), "component_id").join(ids, "_row_key")
-            .groupBy("component_id").agg(F.min(rank).alias("first")).select("first._row_key"))
-    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(docs.columns)
+    keyed = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row_key"))
+    classes = similar_documents(keyed.select(F.col("row_key").alias("doc_id"), "doc.text"), words_each, percent)
+    ids = keyed.select("row_key", F.col("doc.doc_id").cast("long").alias("doc_id")).distinct()
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    kept = (classes.select(F.col("doc_id").alias("row_key"), "component_id").join(ids, "row_key")
+            .groupBy("component_id").agg(F.min(rank).alias("first")).select("first.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("doc.*")
 
 
 def similar_documents_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -254,9 +254,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 30) -> DataFrame:
     ``doc_id`` rank last.  A column of ``docs`` called ``removed`` is replaced.
     """
     columns = [c for c in docs.columns if c != "removed"]
-    docs = docs.select(*columns, F.xxhash64("doc_id", "text").alias("row_id"))
-    spans = repeated_spans(docs.select("row_id", F.col("doc_id").cast("long"), F.col("text").cast("string")), min_words)
-    joined = docs.join(spans, "row_id", "left").select(*columns, F.col("spans").alias("removed"))
+    docs = docs.select(F.struct(*columns).alias("doc"), F.xxhash64("doc_id", "text").alias("row_id"))
+    spans = repeated_spans(docs.select("row_id", F.col("doc.doc_id").cast("long").alias("doc_id"),
+                                       F.col("doc.text").cast("string").alias("text")), min_words)
+    joined = docs.join(spans, "row_id", "left").select("doc.*", F.col("spans").alias("removed"))
     return joined.mapInArrow(_cut, joined.schema)
 
 

@@ -70,5 +70,7 @@ def test_empty_table_repeated_rows_and_clashing_columns(spark):
 
 def test_one_row_of_each_class_also_without_ids_or_repeated(spark):
     rows = [(None, "a b c"), (None, "d e f"), (None, "D e f"), (3, "a b c"), (5, "g h"), (5, "g h"), (6, "G h"), (7, None), (8, "")]
-    kept = ngram_join.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    docs = spark.createDataFrame([(*r, "own", "own") for r in rows], "doc_id long, text string, row_key string, doc string")
+    kept = ngram_join.one_of_each_class(docs).collect()
+    assert all(r.row_key == r.doc == "own" for r in kept)
     assert sorted((str(r.doc_id), (r.text or "").lower()) for r in kept) == [("3", "a b c"), ("5", "g h"), ("7", ""), ("8", ""), ("None", "d e f")]

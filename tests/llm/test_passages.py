@@ -44,7 +44,8 @@ def test_equals_plain_version(spark):
         if i % 3 == 0:
             parts.insert(rnd.randint(0, len(parts)), passage)
         rows.append((i, rnd.choice([" ", "\n", "  \n\n"]).join(parts)))
-    frame = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, digest string, removed string").repartition(3)
+    frame = spark.createDataFrame([(i, t, "x", "y", "r", "s") for i, t in rows],
+                                  "doc_id long, text string, digest string, removed string, row_id string, spans string").repartition(3)
     spans, texts = expected(rows, 10), dict(rows)
     assert sum(map(len, spans.values())) > 20
     for row in remove_repeated_passages(frame, 10).collect():
@@ -52,7 +53,7 @@ def test_equals_plain_version(spark):
         left, at = "", 0
         for a, b in spans[row.doc_id]:
             left, at = left + texts[row.doc_id][at:a], b
-        assert row.text == left + texts[row.doc_id][at:] and row.digest == "x"
+        assert row.text == left + texts[row.doc_id][at:] and (row.digest, row.row_id, row.spans) == ("x", "r", "s")
 
 
 def test_odd_rows(spark):
