@@ -11,8 +11,9 @@ Two rules keep the matrix thin without losing a pair:
 * Documents with equal n-gram sets are one row of the matrix.
 * A set only enters with its rarest n-grams, as many as it can lack entirely
   without falling below the threshold, plus one.  "Rarest" follows a table of
-  counters over the whole corpus whose size is fixed.  N-grams of common
-  passages therefore stay out of the product.
+  counters over the whole corpus, which grows with the corpus up to a fixed size:
+  with too few counters, frequent n-grams are lost among the others that share
+  their counter.  N-grams of common passages therefore stay out of the product.
 
 An n-gram that still has many documents (a large group of near copies) would
 give all pairs of them.  These documents are first compared with one of them.
@@ -35,8 +36,9 @@ from brook.llm.components import connected_components
 from brook.llm.shingles import mix, shingle_sets
 from brook.llm.tables import read_text_table, stored
 
-#: Counters of n-gram frequency, and the rows in which they are moved.
-COUNTERS, COUNTER_ROWS = 1 << 20, 64
+#: Counters of n-gram frequency: about one for so many bytes of text, at least and at most so
+#: many as a power of two, and the rows in which they are moved.
+COUNTER_BYTES, LEAST_COUNTER_BITS, MOST_COUNTER_BITS, COUNTER_ROWS = 2048, 20, 24, 64
 #: N-grams with more documents than this are compared in two steps.
 MANY = 64
 #: Size of the hash filter that picks the documents of candidate pairs; it is
@@ -44,8 +46,9 @@ MANY = 64
 FILTER_SLOTS = 1 << 20
 #: Documents in a tile, on average, when sets are counted in full.
 TILE = 1000
-#: N-grams in a tile of one family of documents, on average.
-TILE_GRAMS = 250_000
+#: N-grams in a tile of one family of documents, on average.  A family has up to ``FEW_TILES``
+#: such tiles; a larger one has larger tiles, up to ``LARGE_TILES`` times, before it has more.
+TILE_GRAMS, FEW_TILES, LARGE_TILES = 250_000, 8, 16
 #: N-grams in a block of the matrix, on average.
 BLOCK_GRAMS = 500_000
 
@@ -65,18 +68,26 @@ def _entering(size, percent: int):
     return size + (-percent * size) // 100 + 1
 
 
-def _counter(grams: np.ndarray) -> np.ndarray:
-    return (grams >> np.uint64(64 - 20)).astype(np.int64)
+def _counter_bits(docs: DataFrame) -> int:
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return min(max((text_bytes // COUNTER_BYTES).bit_length(), LEAST_COUNTER_BITS), MOST_COUNTER_BITS)
 
 
-def _profiles(words_each: int):
-    """Per document its set size and set hash; per partition, its n-gram counters."""
+def _counter(grams: np.ndarray, bits: int) -> np.ndarray:
+    return (grams >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _profiles(words_each: int, bits: int):
+    """Per document its set size and set hash; per partition, its n-gram counters,
+    which stop at 255 (they only serve to put n-grams in order)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
+        counts = np.zeros(1 << bits, np.uint8)
         for batch in batches:
             sets = shingle_sets(_column(batch, "text"), words_each)
             if sets:
-                counts += np.bincount(_counter(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32)
+                found = np.bincount(_counter(np.concatenate(sets), bits), minlength=1 << bits)
+                found += counts
+                counts = np.minimum(found, 255, out=found).astype(np.uint8)
             n = len(sets)
             yield pa.record_batch([
                 _column(batch, "doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -86,32 +97,36 @@ def _profiles(words_each: int):
             n = COUNTER_ROWS
             yield pa.record_batch([
                 pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.array(range(n), pa.int32()),
-                pa.array([c.tobytes() for c in np.split(counts, n)], pa.binary())],
+                pa.array([pa.compress(c.tobytes(), "zstd", asbytes=True) for c in np.split(counts, n)], pa.binary())],
                 ["doc_id", "n_shingles", "node", "part", "counts"])
     return run
 
 
-def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
-            sums[part] = sums.get(part, 0) + np.frombuffer(counts, np.uint32).astype(np.uint64)
-    if sums:
-        yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-                              ["part", "counts"])
+def _ranks(bits: int):
+    """Adds up the counters of all partitions and ranks them by their logarithm."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
+                counts = np.frombuffer(pa.decompress(counts, (1 << bits) // COUNTER_ROWS, "zstd"), np.uint8)
+                sums[part] = sums.get(part, 0) + counts.astype(np.uint32)
+        if sums:
+            ranks = [np.minimum(np.log2(s + 1.0) * 2000, 65535).astype(np.uint16).tobytes() for s in sums.values()]
+            yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array(ranks, pa.binary())], ["part", "ranks"])
+    return run
 
 
-def _rarity(profiles: DataFrame) -> np.ndarray:
+def _rarity(profiles: DataFrame, bits: int) -> np.ndarray:
     """For every counter a rank of its frequency, 0 the rarest, in 16 bits."""
     parts = (profiles.where("part is not null").select("part", "counts").repartition("part")
-             .mapInArrow(_add_counts, "part int, counts binary"))
-    sums = np.zeros((COUNTER_ROWS, COUNTERS // COUNTER_ROWS), np.uint64)
+             .mapInArrow(_ranks(bits), "part int, ranks binary"))
+    ranks = np.zeros((COUNTER_ROWS, (1 << bits) // COUNTER_ROWS), np.uint16)
     for row in parts.collect():  # COUNTER_ROWS rows
-        sums[row.part] = np.frombuffer(row.counts, np.uint64)
-    return np.minimum(np.log2(sums.ravel() + 1.0) * 1000, 65535).astype(np.uint16)
+        ranks[row.part] = np.frombuffer(row.ranks, np.uint16)
+    return ranks.ravel()
 
 
-def _postings(words_each: int, percent: int, blocks: int, rarity):
+def _postings(words_each: int, percent: int, blocks: int, rarity, bits: int):
     """The thinned matrix, packed by block of n-grams."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +138,7 @@ def _postings(words_each: int, percent: int, blocks: int, rarity):
                     continue
                 seen.add(node)
                 keep = int(_entering(n, percent))
-                grams.append(own[np.argsort(rarity.value[_counter(own)], kind="stable")[:keep]])
+                grams.append(own[np.argsort(rarity.value[_counter(own, bits)], kind="stable")[:keep]])
                 places.append((np.arange(keep) * 255 // keep).astype(np.uint8))
                 nodes.append(node)
                 sizes.append(n)
@@ -301,6 +316,12 @@ def _join_components(percent: int):
     return run
 
 
+def _tiles(grams: str) -> str:
+    """Number of tiles for so many n-grams.  Each document travels once to every tile of its
+    family, so the tiles of a growing family grow before their number does."""
+    return f"greatest(least({grams} div {TILE_GRAMS}, {FEW_TILES}), {grams} div {LARGE_TILES * TILE_GRAMS}) + 1"
+
+
 def _links_apart(product: DataFrame, links: DataFrame, docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Links of documents on one long list that ``links`` leave apart, enough to join
     their components.
@@ -323,8 +344,8 @@ def _links_apart(product: DataFrame, links: DataFrame, docs: DataFrame, words_ea
     largest = (members.groupBy("family", "component").agg(F.sum("size").alias("grams_in"))
                .groupBy("family").agg(F.max(F.struct("grams_in", "component")).alias("main"), F.sum("grams_in").alias("grams_in"))
                .select("family", F.col("main.component").alias("main"),
-                       F.expr(f"main.grams_in div {TILE_GRAMS} + 1").alias("main_tiles"),
-                       F.expr(f"(grams_in - main.grams_in) div {TILE_GRAMS} + 1").alias("other_tiles")))
+                       F.expr(_tiles("main.grams_in")).alias("main_tiles"),
+                       F.expr(_tiles("(grams_in - main.grams_in)")).alias("other_tiles")))
     tile = F.expr("pmod(xxhash64(node), if(component = main, main_tiles, other_tiles))")
     beside_main = "transform(sequence(0, main_tiles - 1), t -> struct(t as low, -1 - tile as high, true as on_left, false as on_right))"
     beside_others = ("transform(sequence(0, other_tiles - 1), t -> struct(least(t, tile) as low, greatest(t, tile) as high, "
@@ -349,13 +370,14 @@ def similar_documents(docs: DataFrame, words_each: int = 5, percent: int = 75) -
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    profiles = stored(docs.mapInArrow(_profiles(words_each), "doc_id long, n_shingles long, node long, part int, counts binary"),
+    bits = _counter_bits(docs)
+    profiles = stored(docs.mapInArrow(_profiles(words_each, bits), "doc_id long, n_shingles long, node long, part int, counts binary"),
                       "ngram-profiles")
-    rarity = spark.sparkContext.broadcast(_rarity(profiles))
+    rarity = spark.sparkContext.broadcast(_rarity(profiles, bits))
     entering = (profiles.agg(F.sum("n_shingles")).first()[0] or 0) * (100 - percent) // 100
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), entering // (2 * BLOCK_GRAMS))
     blocks = 2 * partitions
-    product = stored(docs.mapInArrow(_postings(words_each, percent, blocks, rarity),
+    product = stored(docs.mapInArrow(_postings(words_each, percent, blocks, rarity, bits),
                                      "block int, gram binary, node binary, size binary, place binary")
                      .repartition(partitions, "block").groupBy("block").applyInArrow(_block_product(percent, MANY), _PRODUCT), "ngram-product")
     beside_one = product.where("shared is null and gram is null").select("a", "b").distinct()

@@ -74,3 +74,20 @@ def test_one_row_of_each_class_also_without_ids_or_repeated(spark):
     kept = ngram_join.one_of_each_class(docs).collect()
     assert all(r.row_key == r.doc == "own" for r in kept)
     assert sorted((str(r.doc_id), (r.text or "").lower()) for r in kept) == [("3", "a b c"), ("5", "g h"), ("7", ""), ("8", ""), ("None", "d e f")]
+
+
+def test_counters_grow_with_the_text(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "COUNTER_BYTES", 8)
+    monkeypatch.setattr(ngram_join, "LEAST_COUNTER_BITS", 6)
+    rows = made_up_texts(1)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    text_bytes = sum(len((text or "").encode()) for _, text in rows)
+    assert text_bytes / 8 <= 1 << ngram_join._counter_bits(docs) <= text_bytes / 4
+    assert ngram_join._counter_bits(docs.limit(0)) == 6
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_documents(docs).collect()}
+    assert found == all_pairs(rows)
+
+
+def test_tiles_of_a_family_grow_before_their_number(spark):
+    tiles = lambda grams: spark.sql(f"select {ngram_join._tiles(f'{grams}L')}").first()[0]
+    assert [tiles(n * ngram_join.TILE_GRAMS) for n in (0, 3, 8, 100, 1600)] == [1, 4, 9, 9, 101]
