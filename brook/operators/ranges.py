@@ -66,7 +66,7 @@ class LandedRows(RangedTable):
 
     def add(self, rows: DataFrame, batch_id: int) -> list[int]:
         """Store a micro-batch's ``rows`` (with their ``range``); the ranges they fall in."""
-        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+        (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("compression", "zstd")
          .option("partitionOverwriteMode", "dynamic").partitionBy("range", "batch_id").parquet(self.path))
         return sorted(int(name.split("/")[-2][6:]) for name in
                       matching_names(self.spark, f"{self.path}/range=*/batch_id={batch_id}"))

@@ -32,13 +32,16 @@ from brook.tables import ALARMED_CUSTOMERS, LOST_CARDS, TXN_LINES, read_stream_t
 
 def _run_rules(spark: SparkSession, feed_path: str, output_path: str, checkpoint_path: str,
                rules: Callable[[DataFrame], DataFrame], at: str, span_us: int, max_files_per_trigger: int | None) -> DataFrame:
-    """Keep ``rules(used lines)`` current for every range; ``at`` is the alerts' arrival column."""
+    """Keep ``rules(used lines)`` current for every range; ``at`` is the alerts' arrival column.
+
+    The rules drop copies of a line themselves, after the one shuffle that they need anyway.
+    """
     landed, output = LandedRows(spark, f"{checkpoint_path}/lines"), RangedTable(spark, output_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         touched = landed.add(batch.where(field_count() == 7).withColumn("range", time_range("arrival_ts", span_us)), batch_id)
         if touched:
-            alerts = rules(used_transactions(landed.once(touched, TXN_LINES)))
+            alerts = rules(used_transactions(landed.read(touched, TXN_LINES)))
             output.replace(alerts.withColumn("range", time_range(at, span_us)), touched)
 
     run_batches(read_stream_table(spark, feed_path, "txn_lines", max_files_per_trigger), checkpoint_path, write)

@@ -214,3 +214,17 @@ def test_event_windows_and_late_readings(spark, scratch, per_reading):
     assert {(int(r.window_start.timestamp() * 1000), r.value_sum, r.row_count) for r in got.collect()} == {
         (start, *found) for start, found in sums.items()}
     assert got.count() == len(sums)
+
+
+def test_rules_get_landed_lines_without_a_shuffle(spark, scratch):
+    lines = [(i, T0 + dt.timedelta(seconds=i // 4), "gw", f"T{i},2026-03-02 00:00:00,X,c1,acc,k,10") for i in range(60)]  # made up for the test
+    _land(spark.createDataFrame(lines + lines[:9], TXN_LINES), f"{scratch}/feed", "part0")
+    plans = []
+
+    def rules(used):
+        plans.append(used._jdf.queryExecution().executedPlan().toString())
+        return fraud_plans.fraud_velocity(used)
+
+    found = fraud._run_rules(spark, f"{scratch}/feed", f"{scratch}/alerts", f"{scratch}/checkpoint", rules, "window_start", MINUTE, None)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    assert sorted(r.txn_count for r in found.collect()) == [20, 40]
