@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brook.functions.text import strip_one_cr
-from brook.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, bucket_start, utc_day
+from brook.functions.time import MICROS_PER_DAY, MICROS_PER_SECOND, bucket_start, floor_div, utc_day
 from brook.functions.txn import TXN_FIELDS
 from brook.operators.lookup import as_of_lookup, semi_lookup
 from brook.operators.ranges import RangedTable, time_range
@@ -36,6 +36,8 @@ from brook.tables import ALARMED_CUSTOMERS, LOST_CARDS, TXN_LINES, read_table
 
 VELOCITY_WINDOW = "10 seconds"
 VELOCITY_LIMIT = 10
+#: Sliding windows are counted by customer and the span of time in which they start.
+SLIDING_SPAN_US = 10 * 60 * MICROS_PER_SECOND
 CITY_WINDOW = "1 minute"
 CITY_CHANGES = 2
 
@@ -88,15 +90,26 @@ def velocity_in_minutes(parts: DataFrame, window_s: int = 10, limit: int = VELOC
     return agg.where(F.col("txn_count") > limit)
 
 
-def velocity_windows(used: DataFrame, window: Column, limit: int) -> DataFrame:
-    """Per (customer, any arrival window) with more than ``limit`` rows: the count and
-    the window's first row (arrival, seq, line) in arrival order."""
-    rows = used.withColumn("w", window)
-    once = rows.repartition("customer_id", "w").dropDuplicates(["customer_id", "w", "seq"])
-    agg = (once.groupBy("customer_id", "w")
-           .agg(F.count(F.lit(1)).alias("txn_count"),
-                F.min(F.struct("arrival_ts", "seq", "line")).alias("_first")))
-    return agg.where(F.col("txn_count") > limit)
+def sliding_velocity_windows(used: DataFrame, window: str, slide: str, limit: int) -> DataFrame:
+    """Per (customer, sliding arrival window) with more than ``limit`` rows: the count and
+    the window's first row (arrival, seq) in arrival order.
+
+    Rows travel once, by customer and the span of arrival time in which their windows
+    start; the few near the start of a span also go to the one before.  Only rows
+    with ``limit`` others close enough for one window are then put into their windows.
+    """
+    span = lambda ts: floor_div(F.unix_micros(ts), SLIDING_SPAN_US)
+    earlier = F.expr(f"arrival_ts - interval {window}")
+    rows = (used.select("customer_id", "seq", "arrival_ts", F.explode(F.sequence(span(earlier), span("arrival_ts"))).alias("span"))
+            .repartition("customer_id", "span"))
+    ordered = Window.partitionBy("customer_id", "span").orderBy("arrival_ts", "seq")
+    rows = rows.withColumn("_copy", F.coalesce(F.lag("seq").over(ordered) == F.col("seq"), F.lit(False))).where("not _copy")
+    rows = rows.withColumn("_ends_run", F.lag("arrival_ts", limit).over(ordered) > earlier)
+    crowded = rows.withColumn("_crowded", F.max("_ends_run").over(ordered.rowsBetween(0, limit))).where("_crowded")
+    windows = crowded.withColumn("w", F.window("arrival_ts", window, slide)).where(span("w.start") == F.col("span"))
+    return (windows.groupBy("customer_id", "span", "w")
+            .agg(F.count(F.lit(1)).alias("txn_count"), F.min(F.struct("arrival_ts", "seq")).alias("_first"))
+            .where(F.col("txn_count") > limit))
 
 
 def fraud_velocity(used: DataFrame, window_s: int = 10, limit: int = VELOCITY_LIMIT) -> DataFrame:
@@ -109,7 +122,7 @@ def fraud_velocity(used: DataFrame, window_s: int = 10, limit: int = VELOCITY_LI
 def fraud_velocity_sliding(used: DataFrame, window: str = VELOCITY_WINDOW, slide: str = "1 second",
                            limit: int = VELOCITY_LIMIT) -> DataFrame:
     """The velocity rule over sliding arrival windows (which cross minute boundaries)."""
-    hot = velocity_windows(used, F.window("arrival_ts", window, slide), limit)
+    hot = sliding_velocity_windows(used, window, slide, limit)
     return hot.select("customer_id", F.col("w.start").alias("window_start"), "txn_count",
                       F.col("_first.seq").alias("first_seq"))
 

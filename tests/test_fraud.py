@@ -67,3 +67,22 @@ def test_alert_text_and_daily_counts(spark):
     counts = fraud.alert_counts_daily(details).collect()
     assert [(r.rule, str(r.day), r.alerts, r.customers) for r in counts] == [("velocity", "2026-03-02", 1, 1)]
     assert details.where(F.col("rule") == "velocity").count() == 1
+
+
+def test_sliding_velocity_across_spans_and_copies(spark):
+    # twelve rows around the ten-minute mark, one of them delivered twice, and eleven that never share a window
+    rows = [(i, 594.5 + 0.9 * i, "c1", "X", "k") for i in range(12)] + [(3, 594.5 + 0.9 * 3, "c1", "X", "k")]
+    rows += [(100 + i, 30.0 + i, "c2", "X", "k") for i in range(11)]
+    found = fraud.fraud_velocity_sliding(used_transactions(_feed(spark, rows)))
+    expected = []
+    for start in range(580, 610):
+        inside = [seq for seq, s, cust, *_ in rows[:12] if start <= s < start + 10]
+        if len(inside) > 10:
+            expected.append(("c1", T0 + dt.timedelta(seconds=start), len(inside), min(inside)))
+    got = [(r.customer_id, r.window_start.astimezone(dt.timezone.utc), r.txn_count, r.first_seq) for r in found.collect()]
+    assert expected and sorted(got) == expected
+
+
+def test_sliding_velocity_moves_rows_before_they_are_put_into_windows(spark):
+    plan = fraud.fraud_velocity_sliding(used_transactions(_feed(spark, [(1, 1.0, "c", "X", "k")])))._jdf.queryExecution().sparkPlan().toString()
+    assert "Exchange" in plan[plan.index("Expand"):]
